@@ -69,7 +69,8 @@ def regression_errors(scored: DataFrame, label: str = "label",
     """One row: mse, rmse, mae, and rmsle over rows where both logarithms are defined,
     with the count of rows where one is not (``log1p`` is NULL at or below -1)."""
     err = F.col(prediction) - F.col(label)
-    sq_log = (F.log1p(prediction) - F.log1p(label)) ** 2
+    finite = ~F.isnan(prediction) & (F.abs(prediction) < float("inf"))
+    sq_log = F.when(finite, (F.log1p(prediction) - F.log1p(label)) ** 2)
     return scored.agg(
         F.avg(err ** 2).alias("mse"),
         F.sqrt(F.avg(err ** 2)).alias("rmse"),
@@ -79,6 +80,14 @@ def regression_errors(scored: DataFrame, label: str = "label",
     )
 
 
+def grouped_rmsle(scored: DataFrame, group_cols: Sequence[str], label: str = "label",
+                  prediction: str = "prediction") -> DataFrame:
+    """Per group, root mean squared log error over rows where it is defined."""
+    finite = ~F.isnan(prediction) & (F.abs(prediction) < float("inf"))
+    sq_log = F.when(finite, (F.log1p(prediction) - F.log1p(label)) ** 2)
+    return scored.groupBy(*group_cols).agg(F.sqrt(F.avg(sq_log)).alias("rmsle"))
+
+
 def regression_report(scored: DataFrame, label: str = "label",
                       prediction: str = "prediction") -> dict:
     return regression_errors(scored, label, prediction).first().asDict()

@@ -91,9 +91,10 @@ def _sgd_logistic(df: DataFrame, iterations: int, step: float, reg: float,
 
     arr = df.withColumn("__x", vector_to_array("vec"))
     points = arr.select("label", "__x").rdd.map(
-        lambda r: LabeledPoint(r[0], OldVectors.dense(r[1])))
+        lambda r: LabeledPoint(r[0], OldVectors.dense(r[1]))).cache()
     model = LogisticRegressionWithSGD.train(points, iterations=iterations, step=step,
                                             regParam=reg, regType="l2", intercept=False)
+    points.unpersist()
     margin = _dot(list(model.weights.toArray()), "__x")
     out = arr.select(*keep, "label", (1.0 / (1.0 + F.exp(-margin))).alias("score"))
     return out.withColumn("prediction", (F.col("score") > 0.5).cast("double")), model
@@ -212,11 +213,12 @@ def fit_linear(df: DataFrame, iterations: int = 10, reg: float = 0.0, reg_type:
 
         arr = df.withColumn("__x", vector_to_array("vec"))
         points = arr.select(label, "__x").rdd.map(
-            lambda r: LabeledPoint(r[0], OldVectors.dense(r[1])))
+            lambda r: LabeledPoint(r[0], OldVectors.dense(r[1]))).cache()
         reg_name = None if reg == 0 else reg_type.lower()
         model = LinearRegressionWithSGD.train(points, iterations=iterations, step=step,
                                               regParam=reg, regType=reg_name,
                                               intercept=intercept)
+        points.unpersist()
         weights = list(model.weights.toArray())
         b = float(model.intercept)
 
