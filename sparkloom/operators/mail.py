@@ -130,3 +130,29 @@ def keyword_line_counts(mail: DataFrame, keywords: Sequence[str] = ("a", "b"),
 
 def _sql_string(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# SQL form of the space tokenizer, used inside a saved pipeline so the model carries its
+# own tokenization when it scores new mail.
+SPACE_TOKENS_SQL = ("CASE WHEN body = '' THEN array('') "
+                    "WHEN regexp_replace(body, '[ ]+$', '') = '' THEN CAST(array() AS array<string>) "
+                    "ELSE split(regexp_replace(body, '[ ]+$', ''), '[ ]', -1) END")
+
+
+def labelled_union(spam: DataFrame, ham: DataFrame) -> DataFrame:
+    """Bag union of the two sources with label 1 for spam and 0 for ham."""
+    return (spam.select("msg_id", "body", F.lit(1.0).alias("label"))
+            .unionByName(ham.select("msg_id", "body", F.lit(0.0).alias("label"))))
+
+
+def spam_pipeline(width: int = 10000, iterations: int = 100):
+    """Tokenize on single spaces, hash term counts into ``width`` buckets, then logistic
+    regression; the fitted pipeline scores raw ``body`` text."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import HashingTF, SQLTransformer
+
+    tok = SQLTransformer(statement=f"SELECT *, {SPACE_TOKENS_SQL} AS tokens FROM __THIS__")
+    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=width)
+    lr = LogisticRegression(featuresCol="tf", labelCol="label", maxIter=iterations)
+    return Pipeline(stages=[tok, tf, lr])

@@ -152,3 +152,15 @@ SELECT 'a' AS keyword, CAST(count_if(contains(body, 'a')) AS BIGINT) AS n FROM m
 UNION ALL
 SELECT 'b', CAST(count_if(contains(body, 'b')) AS BIGINT) FROM mail_messages
 """
+
+
+def spam_classifier(spark: SparkSession, base: str, width: int = 10000) -> DataFrame:
+    """Train on labelled mail (spam and ham unioned with labels 1 and 0), keep the fitted
+    pipeline for scoring new mail, and predict every message."""
+    mail = _mail(spark, base)
+    train = ops.labelled_union(mail.where(F.col("folder") == "spam"),
+                               mail.where(F.col("folder") == "ham"))
+    model = ops.spam_pipeline(width).fit(train)
+    folder = work_dir(spark, "spam_classifier")
+    model.write().overwrite().save(folder + "/model")
+    return model.transform(train).select("msg_id", "label", "prediction")
