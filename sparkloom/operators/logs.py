@@ -75,8 +75,15 @@ def document_frequency(tf: DataFrame) -> DataFrame:
 
 
 def document_count(lines: DataFrame) -> int:
-    """N: distinct lines, including lines without any term."""
-    return int(lines.agg(F.count(F.lit(1)).alias("n")).first()["n"])
+    """N: distinct lines, including lines without any term (reads only ``log_id``)."""
+    return int(lines.select("log_id").agg(F.count(F.lit(1)).alias("n")).first()["n"])
+
+
+def persisted_term_counts(lines: DataFrame) -> DataFrame:
+    """:func:`term_counts` kept in memory and on disk for jobs that read it several times;
+    the long form is far smaller than the text it comes from. Lost blocks are recomputed."""
+    from pyspark import StorageLevel
+    return term_counts(lines).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def tfidf_exact(tf: DataFrame, n_docs: int) -> DataFrame:
@@ -96,7 +103,7 @@ def tfidf_smoothed(tf: DataFrame, n_docs: int, min_df: int = 0) -> DataFrame:
         F.when(F.col("df") < min_df, F.lit(0.0)).otherwise(weight).alias("weight"))
 
 
-def anomaly_scores(lines: DataFrame, weights: DataFrame, n_docs: int) -> DataFrame:
+def anomaly_scores(doc_ids: DataFrame, weights: DataFrame, n_docs: int) -> DataFrame:
     """Log density of each line's standardised TF-IDF vector under independent per-term
     normal models, computed without dense vectors.
 
@@ -123,9 +130,8 @@ def anomaly_scores(lines: DataFrame, weights: DataFrame, n_docs: int) -> DataFra
          .groupBy("log_id")
          .agg(F.sum((F.col("weight") ** 2 - 2 * F.col("weight") * F.col("mu")) / F.col("var"))
               .alias("d")))
-    return (lines.select("log_id", "line").join(d, "log_id", "left")
-            .select("log_id", (-(F.lit(base) + F.coalesce("d", F.lit(0.0))) / 2).alias("score"),
-                    "line"))
+    return (doc_ids.select("log_id").join(d, "log_id", "left")
+            .select("log_id", (-(F.lit(base) + F.coalesce("d", F.lit(0.0))) / 2).alias("score")))
 
 
 def least_likely(scores: DataFrame, threshold: float | None = -745.13,
@@ -198,7 +204,7 @@ def cluster_lines(lines: DataFrame, k: int = 3, max_iter: int = 30, seed: int =
 
     spark = lines.sparkSession
     docs = lines.select("log_id", log_terms("line").alias("terms"))
-    tf = term_counts(lines)
+    tf = persisted_term_counts(lines)
     n_docs = document_count(lines)
     dfs = document_frequency(tf)
     vocab_size = int(dfs.count())

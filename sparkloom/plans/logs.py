@@ -48,21 +48,27 @@ def log_term_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def log_tfidf_exact(spark: SparkSession, base: str) -> DataFrame:
     lines = _lines(spark, base)
-    return ops.tfidf_exact(ops.term_counts(lines), ops.document_count(lines))
+    return ops.tfidf_exact(ops.persisted_term_counts(lines), ops.document_count(lines))
 
 
 def log_tfidf_smoothed(spark: SparkSession, base: str, min_df: int = 0) -> DataFrame:
     lines = _lines(spark, base)
-    return ops.tfidf_smoothed(ops.term_counts(lines), ops.document_count(lines), min_df)
+    return ops.tfidf_smoothed(ops.persisted_term_counts(lines), ops.document_count(lines), min_df)
 
 
 def log_anomalies(spark: SparkSession, base: str, threshold: float = -745.13,
                   k: int | None = None) -> DataFrame:
-    """Least likely lines; also written as ``score<TAB>line`` text."""
+    """Least likely lines; also written as ``score<TAB>line`` text.
+
+    Tokens are counted once into the persisted long form; the line text is joined back
+    only for the flagged lines."""
     lines = _lines(spark, base)
     n = ops.document_count(lines)
-    weights = ops.tfidf_exact(ops.term_counts(lines), n)
-    result = ops.least_likely(ops.anomaly_scores(lines, weights, n), threshold, k)
+    weights = ops.tfidf_exact(ops.persisted_term_counts(lines), n)
+    flagged = ops.least_likely(ops.anomaly_scores(lines.select("log_id"), weights, n),
+                               threshold, k)
+    result = flagged.join(lines.select("log_id", "line"), "log_id") \
+        .select("log_id", "score", "line").persist()
     text = result.select(F.concat_ws("\t", F.col("score").cast("string"), "line").alias("t"))
     write_lines(text, "t", work_dir(spark, "log_anomalies") + "/anomalies")
     return result
