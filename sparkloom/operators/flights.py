@@ -7,12 +7,13 @@ Inputs are raw legs with text fields as delivered; a leg redelivered under the s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkloom.functions.parsing import (
     flag_is_one, folded_code, safe_date, strict_int, two_digit_month, unpadded_date_label,
 )
+from sparkloom.operators.relational import previous_in_group
 from sparkloom.operators.sizing import broadcast_if_small
 from sparkloom.sources.tables import one_per_key
 
@@ -145,8 +146,10 @@ def sort_month_weekday(raw: DataFrame) -> DataFrame:
 def consecutive_delays(raw: DataFrame) -> DataFrame:
     """Each late-arriving leg with the previous late-arriving leg at the same destination.
 
-    The filter runs before the shuffle; the window sorts each destination by date, numeric
-    arrival time (non-integers last) and record_id.
+    The filter runs before the shuffle. Legs are ordered within each destination by date,
+    numeric arrival time (non-integers last) and record_id; the predecessor is found over
+    range-partitioned slices, so a destination with a large share of all legs is split
+    across tasks instead of sorted in one.
     """
     late = (legs(raw)
             .select("record_id", "dest",
@@ -154,16 +157,18 @@ def consecutive_delays(raw: DataFrame) -> DataFrame:
                     strict_int("arr_time").alias("arr_time"),
                     strict_int("arr_delay").alias("arr_delay"))
             .where(F.col("arr_delay") > 0))
-    w = Window.partitionBy("dest").orderBy(
-        F.col("flight_date").asc_nulls_last(), F.col("arr_time").asc_nulls_last(),
-        F.col("record_id").asc())
-    return late.select(
-        "record_id", "dest", "flight_date", "arr_time", "arr_delay",
-        F.lag("record_id").over(w).alias("prev_record_id"),
-        F.lag("flight_date").over(w).alias("prev_flight_date"),
-        F.lag("arr_time").over(w).alias("prev_arr_time"),
-        F.lag("arr_delay").over(w).alias("prev_arr_delay"),
-    )
+    # Sort keys with NULLs mapped past every real value, so the order is a plain ascending
+    # one on non-NULL columns.
+    keyed = late.select(
+        "*",
+        F.coalesce("flight_date", F.lit("9999-12-31").cast("date")).alias("__d"),
+        F.coalesce("arr_time", F.lit(2**31 - 1)).alias("__t"),
+        F.col("flight_date").isNull().cast("int").alias("__dn"),
+        F.col("arr_time").isNull().cast("int").alias("__tn"))
+    prev = previous_in_group(keyed, ["dest"], ["__dn", "__d", "__tn", "__t", "record_id"],
+                             ["record_id", "flight_date", "arr_time", "arr_delay"])
+    return prev.select("record_id", "dest", "flight_date", "arr_time", "arr_delay",
+                       "prev_record_id", "prev_flight_date", "prev_arr_time", "prev_arr_delay")
 
 
 def tail_code_count(raw: DataFrame) -> DataFrame:

@@ -20,13 +20,19 @@ def cumulative_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
     (group, order), so one group may span many tasks: each task sums its slice, the small
     table of slice totals is turned into per-slice offsets, and offsets are added back.
     No group is ever gathered into a single task, however large.
+
+    The sliced rows are persisted before their two uses: range bounds come from sampling,
+    so both the slice sums and the slice totals must read one evaluation of the range
+    shuffle. Lost cached blocks are rebuilt from that same shuffle.
     """
+    from pyspark import StorageLevel
+
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     groups = list(group_cols)
     ranged = df.repartitionByRange(n, *[F.col(g) for g in groups], *order_exprs) \
-        .withColumn("__slice", F.spark_partition_id())
+        .withColumn("__slice", F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK)
     w = (Window.partitionBy("__slice", *groups).orderBy(*order_exprs)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.select("*", *[F.sum(c).over(w).alias(f"__l_{c}") for c in sum_cols])
@@ -73,3 +79,39 @@ def random_split(df: DataFrame, weights: Mapping[str, float], seed: int,
                  name: str = "split") -> DataFrame:
     """Assign every row one label with probability proportional to its weight."""
     return df.withColumn(name, weighted_choice(weights, F.rand(seed)))
+
+
+def previous_in_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str],
+                      value_cols: Sequence[str], partitions: int | None = None,
+                      prefix: str = "prev_") -> DataFrame:
+    """For each row, ``value_cols`` of the row just before it in its group, in
+    ``order_cols`` order (which must be unique within a group); NULL for a group's first row.
+
+    Rows are range-partitioned on (group, order) so a group may span many tasks. Each task
+    takes the previous row within its slice; the first row of a slice takes the last row of
+    the nearest earlier slice holding the same group, found from a table of one row per
+    (slice, group).
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    order_names = [c for c in order_cols if isinstance(c, str)]
+    if len(order_names) != len(order_cols):
+        raise ValueError("order_cols must be column names")
+    groups = list(group_cols)
+    ranged = df.repartitionByRange(n, *[F.col(g) for g in groups], *order_exprs) \
+        .withColumn("__slice", F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    w = Window.partitionBy("__slice", *groups).orderBy(*order_exprs)
+    local = ranged.select("*", F.row_number().over(w).alias("__pos"),
+                          *[F.lag(c).over(w).alias(f"__lag_{c}") for c in value_cols])
+    last = ranged.groupBy("__slice", *groups).agg(
+        F.max_by(F.struct(*value_cols), F.struct(*order_names)).alias("__last"))
+    wl = Window.partitionBy(*groups).orderBy("__slice")
+    carry = last.select("__slice", *groups, F.lag("__last").over(wl).alias("__carry"))
+    joined = local.join(broadcast_if_small(carry, 200_000), ["__slice", *groups])
+    return joined.select(
+        *[F.col(c) for c in df.columns],
+        *[F.when(F.col("__pos") == 1, F.col(f"__carry.{c}"))
+          .otherwise(F.col(f"__lag_{c}")).alias(prefix + c) for c in value_cols])

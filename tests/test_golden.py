@@ -214,3 +214,14 @@ def test_cited_by_list_keeps_parallel_edges(spark):
     assert got == {1: ("4,30,30", 3), 7: ("7", 1)}
     hist = {r["n"]: r["nodes"] for r in citations.citation_histogram(edges).collect()}
     assert sum(n * k for n, k in hist.items()) == 4
+
+
+def test_previous_in_group_splits_a_hot_group(spark):
+    from sparkloom.operators.relational import previous_in_group
+    # One group holds most rows, so it spans many slices.
+    rows = [("hot", i, i * 10) for i in range(2000)] + [("cold", i, i) for i in range(3)]
+    df = spark.createDataFrame(rows, "g string, o int, v int")
+    got = {(r["g"], r["o"]): r["prev_v"] for r in previous_in_group(df, ["g"], ["o"], ["v"], 13).collect()}
+    assert got[("hot", 0)] is None and got[("cold", 0)] is None
+    assert all(got[("hot", i)] == (i - 1) * 10 for i in range(1, 2000))
+    assert got[("cold", 2)] == 1
