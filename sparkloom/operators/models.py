@@ -27,6 +27,20 @@ def as_vectors(df: DataFrame, col: str = "features", out: str = "vec") -> DataFr
     return df.withColumn(out, array_to_vector(col))
 
 
+def _training_points(df: DataFrame, label: str, rows_per_partition: int = 200_000):
+    """Labelled points for the gradient-descent trainers, cached, in as many partitions as
+    the data needs (each iteration is one job, so tiny inputs should not fan out)."""
+    from pyspark.mllib.linalg import Vectors as OldVectors
+    from pyspark.mllib.regression import LabeledPoint
+
+    arr = df.select(F.col(label).cast("double").alias("y"), vector_to_array("vec").alias("x"))
+    n = arr.count()
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(parallelism, -(-n // rows_per_partition)))
+    return arr.repartition(parts).rdd.map(
+        lambda r: LabeledPoint(r[0], OldVectors.dense(r[1]))).cache()
+
+
 def _dot(weights: Sequence[float], col: str = "features") -> Column:
     terms = [F.col(col)[i] * F.lit(float(w)) for i, w in enumerate(weights) if w != 0.0]
     return sum(terms[1:], terms[0]) if terms else F.lit(0.0)
@@ -86,12 +100,9 @@ def logistic_classifier(examples: DataFrame, iterations: int = 10, reg: float =
 def _sgd_logistic(df: DataFrame, iterations: int, step: float, reg: float,
                   keep: tuple[str, ...]):
     from pyspark.mllib.classification import LogisticRegressionWithSGD
-    from pyspark.mllib.linalg import Vectors as OldVectors
-    from pyspark.mllib.regression import LabeledPoint
 
     arr = df.withColumn("__x", vector_to_array("vec"))
-    points = arr.select("label", "__x").rdd.map(
-        lambda r: LabeledPoint(r[0], OldVectors.dense(r[1]))).cache()
+    points = _training_points(df, "label")
     model = LogisticRegressionWithSGD.train(points, iterations=iterations, step=step,
                                             regParam=reg, regType="l2", intercept=False)
     points.unpersist()
@@ -208,12 +219,9 @@ def fit_linear(df: DataFrame, iterations: int = 10, reg: float = 0.0, reg_type:
     """Linear regression on ``vec``; ``step`` selects gradient descent with that step size.
     Returns ``(prediction_column_fn, model)`` where the function scores a frame."""
     if step is not None:
-        from pyspark.mllib.linalg import Vectors as OldVectors
-        from pyspark.mllib.regression import LabeledPoint, LinearRegressionWithSGD
+        from pyspark.mllib.regression import LinearRegressionWithSGD
 
-        arr = df.withColumn("__x", vector_to_array("vec"))
-        points = arr.select(label, "__x").rdd.map(
-            lambda r: LabeledPoint(r[0], OldVectors.dense(r[1]))).cache()
+        points = _training_points(df, label)
         reg_name = None if reg == 0 else reg_type.lower()
         model = LinearRegressionWithSGD.train(points, iterations=iterations, step=step,
                                               regParam=reg, regType=reg_name,
