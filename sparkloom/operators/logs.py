@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sparkloom.functions.network import dot_edge_line, endpoints
 from sparkloom.functions.tokens import log_terms, log_tokens
+from sparkloom.operators.relational import weighted_choice
 from sparkloom.operators.sizing import broadcast_if_small
 from sparkloom.sources.tables import one_per_key
 
@@ -164,20 +165,9 @@ def grep(lines: DataFrame, needle: str = "error") -> DataFrame:
 
 def assign_weighted_keys(df: DataFrame, weights: Mapping[str, float], seed: int = 11,
                          key_col: str = "key") -> DataFrame:
-    """Give every row one key drawn independently with probability weight / total.
-
-    Draws are uniform on [0, 1) and mapped by half-open cumulative intervals.
-    """
-    total = float(sum(weights.values()))
-    u = F.rand(seed)
-    items = list(weights.items())
-    expr = None
-    acc = 0.0
-    for i, (key, w) in enumerate(items):
-        acc += w / total
-        cond = u < F.lit(acc) if i < len(items) - 1 else F.lit(True)
-        expr = F.when(cond, F.lit(key)) if expr is None else expr.when(cond, F.lit(key))
-    return df.withColumn(key_col, expr)
+    """Give every row one key drawn independently with probability weight / total;
+    uniform draws on [0, 1) map to keys by half-open cumulative intervals."""
+    return df.withColumn(key_col, weighted_choice(weights, F.rand(seed)))
 
 
 def sum_squared_lengths(keyed: DataFrame, key_col: str = "key",

@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sparkloom.functions.parsing import strict_long
-
 
 # ---------------------------------------------------------------- readers
 
@@ -193,7 +191,3 @@ def stage(df: DataFrame, path: str | None = None) -> DataFrame:
     spark = df.sparkSession
     replace_when_done(spark, path, lambda tmp: df.write.mode("overwrite").parquet(tmp))
     return spark.read.parquet(path)
-
-
-def long_or_null(c: str):
-    return strict_long(c)

@@ -1,6 +1,5 @@
 """Worked examples: small rows built here, with the expected results stated by hand."""
 
-import math
 
 import pytest
 from pyspark.sql import functions as F

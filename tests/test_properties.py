@@ -1,6 +1,5 @@
 """Jobs without a fixed answer: laws, bounds and brute-force checks on the real tables."""
 
-import itertools
 import math
 
 import numpy as np
