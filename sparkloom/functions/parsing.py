@@ -65,3 +65,21 @@ def safe_date(year: str | Column, month: str | Column, day: str | Column) -> Col
     """The calendar date of the parts, or NULL when they form no valid date."""
     return F.try_make_timestamp_ntz(_col(year), _col(month), _col(day),
                                     F.lit(0), F.lit(0), F.lit(0)).cast("date")
+
+
+def normalize_and_join(cols: list[str | Column], sep: str = ",", case: str | None = None,
+                       strip: str = "") -> Column:
+    """Trim each field, optionally change its case and remove the characters in ``strip``,
+    then join with ``sep``. NULL fields become empty text first, since ``concat_ws`` would
+    otherwise skip them and shift the positions."""
+    parts = []
+    for c in cols:
+        v = F.trim(F.coalesce(_col(c).cast("string"), F.lit("")))
+        if case == "upper":
+            v = F.upper(v)
+        elif case == "lower":
+            v = F.lower(v)
+        if strip:
+            v = F.translate(v, strip, "")
+        parts.append(v)
+    return F.concat_ws(sep, *parts)

@@ -115,3 +115,44 @@ def previous_in_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
         *[F.col(c) for c in df.columns],
         *[F.when(F.col("__pos") == 1, F.col(f"__carry.{c}"))
           .otherwise(F.col(f"__lag_{c}")).alias(prefix + c) for c in value_cols])
+
+
+def multi_source_join(sources: Mapping[str, DataFrame], key: str, min_sources: int = 2) -> DataFrame:
+    """Keyed join of several named sources: per key, the cross product of the rows of the
+    sources that hold it, kept when at least ``min_sources`` sources do.
+
+    With two sources and ``min_sources=2`` this is an inner join. Payload columns are
+    prefixed with the source name; a missing source contributes NULLs. No cap applies to
+    large keys (the joins shuffle on the key and adaptive execution splits skew).
+    """
+    names = list(sources)
+    frames = []
+    for name in names:
+        df = sources[name]
+        frames.append(df.select(F.col(key).alias("__key"), F.lit(True).alias(f"__has_{name}"),
+                                *[F.col(c).alias(f"{name}_{c}") for c in df.columns if c != key]))
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.join(frame, "__key", "full")
+    present = sum(F.coalesce(F.col(f"__has_{n}").cast("int"), F.lit(0)) for n in names)
+    return (out.where(F.col("__key").isNotNull() & (present >= min_sources))
+            .withColumnRenamed("__key", key).drop(*[f"__has_{n}" for n in names]))
+
+
+def head_rows(df: DataFrame, n: int, order: Sequence[Column | str]) -> DataFrame:
+    """The first ``n`` rows in ``order`` (a distributed take-ordered, not a global sort)."""
+    return df.orderBy(*order).limit(n)
+
+
+# Header markers of delimited exports: a line containing any of them is not a record.
+HEADER_MARKERS = ("Year", "Code", '"')
+
+
+def drop_marker_lines(df: DataFrame, column: str = "line",
+                      markers: Sequence[str] = HEADER_MARKERS) -> DataFrame:
+    """Rows whose text contains none of ``markers``."""
+    cond = None
+    for m in markers:
+        c = F.col(column).contains(m)
+        cond = c if cond is None else cond | c
+    return df.where(~F.coalesce(cond, F.lit(False))) if cond is not None else df

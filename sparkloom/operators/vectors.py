@@ -2,16 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-
-
-def _norm(a: Column) -> Column:
-    return F.sqrt(F.aggregate(a, F.lit(0.0), lambda s, x: s + x * x))
+from sparkloom.functions.vectors import dot, norm
 
 
 def similar_vectors(vectors: DataFrame, query_id, k: int = 10, include_self: bool = False,
@@ -31,12 +25,12 @@ def similar_vectors(vectors: DataFrame, query_id, k: int = 10, include_self: boo
     q_lit = F.array(*[F.lit(x) for x in q])
     ok = (F.col("v").isNotNull() & (F.size("v") == len(q))
           & ~F.exists("v", lambda x: x.isNull()))
-    cand = v.where(ok).withColumn("norm", _norm(F.col("v"))).where(F.col("norm") > 0)
+    cand = v.where(ok).withColumn("norm", norm(F.col("v"))).where(F.col("norm") > 0)
     if not include_self:
         cand = cand.where(F.col(id_col) != F.lit(query_id))
     if q_norm == 0:
         return cand.limit(0).select(id_col, F.lit(0).alias("rank"), F.lit(0.0).alias("cosine"))
-    scored = cand.select(id_col, (_dot(F.col("v"), q_lit) / (F.col("norm") * q_norm)).alias("cosine"))
+    scored = cand.select(id_col, (dot(F.col("v"), q_lit) / (F.col("norm") * q_norm)).alias("cosine"))
     top = scored.orderBy(F.col("cosine").desc(), F.col(id_col).asc()).limit(k)
     w = Window.orderBy(F.col("cosine").desc(), F.col(id_col).asc())
     return top.select(id_col, F.row_number().over(w).cast("int").alias("rank"), "cosine")

@@ -224,3 +224,32 @@ def test_previous_in_group_splits_a_hot_group(spark):
     assert got[("hot", 0)] is None and got[("cold", 0)] is None
     assert all(got[("hot", i)] == (i - 1) * 10 for i in range(1, 2000))
     assert got[("cold", 2)] == 1
+
+
+def test_multi_source_join_any_two_sources(spark):
+    from sparkloom.operators.relational import multi_source_join
+    a = spark.createDataFrame([(1, "a1"), (1, "a2"), (2, "a3"), (None, "an")], "k int, v string")
+    b = spark.createDataFrame([(1, "b1"), (3, "b2")], "k int, v string")
+    c = spark.createDataFrame([(2, "c1"), (3, "c2"), (4, "c3")], "k int, v string")
+    two = multi_source_join({"a": a, "b": b}, "k").collect()
+    assert sorted((r["k"], r["a_v"], r["b_v"]) for r in two) == [(1, "a1", "b1"), (1, "a2", "b1")]
+    three = multi_source_join({"a": a, "b": b, "c": c}, "k").collect()
+    got = sorted((r["k"], r["a_v"], r["b_v"], r["c_v"]) for r in three)
+    assert got == [(1, "a1", "b1", None), (1, "a2", "b1", None), (2, "a3", None, "c1"),
+                   (3, None, "b2", "c2")]
+
+
+def test_marker_lines_normalize_and_vector_math(spark):
+    from sparkloom.functions.parsing import normalize_and_join
+    from sparkloom.functions.vectors import cosine, dot, norm
+    from sparkloom.operators.relational import drop_marker_lines, head_rows
+    lines = spark.createDataFrame([("Year,Month",), ("1987,10",), ('"Code","Description"',),
+                                   ("AA,American",)], "line string")
+    assert [r[0] for r in drop_marker_lines(lines).collect()] == ["1987,10", "AA,American"]
+    row = spark.createDataFrame([(" aa ", None, '"x,y"')], "a string, b string, c string") \
+        .select(normalize_and_join(["a", "b", "c"], "|", "upper", '",')).first()[0]
+    assert row == "AA||XY"
+    v = spark.createDataFrame([([3.0, 4.0], [4.0, 3.0], [0.0, 0.0])], "a array<double>, b array<double>, z array<double>")
+    r = v.select(dot("a", "b"), norm("a"), cosine("a", "b"), cosine("a", "z")).first()
+    assert tuple(r) == (24.0, 5.0, pytest.approx(0.96), None)
+    assert [x[0] for x in head_rows(spark.range(100), 3, [F.col("id").desc()]).collect()] == [99, 98, 97]
