@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkloom.llm import packing, tokenfile
+from sparkloom.llm import neardup, packing, tokenfile
 from sparkloom.session import work_dir
 from sparkloom.sources.tables import read_table
 
@@ -25,3 +25,8 @@ def token_files(spark: SparkSession, base: str) -> DataFrame:
     path = f"{work_dir(spark, 'token-files')}/ids"
     tokenfile.write_token_files(read_table(spark, base, "documents"), path, _tokenizer())
     return tokenfile.read_token_files(spark, path)
+
+
+def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Group documents that share at least 80 % of their word pairs."""
+    return neardup.near_duplicates(read_table(spark, base, "documents"), words=2)
