@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,21 +147,31 @@ def _beyond_centre(checked: DataFrame, percent: int) -> DataFrame:
 
     Let d(x) be the shingles in which x and the centre c differ. If a and b are similar and a
     and c are not, d(a) and d(b) share more elements than half of d(b), give or take the sizes
-    of b and c. So a must hit any selection of d(b) that leaves fewer than that out. Elements
-    that only b has come first in the selection, as they are rare among the members.
+    of b and c. So the rarest elements of both, all but that many, have one in common, and
+    after the first such element enough of both must be left.
     """
     near, far = 100 - percent, 100 + percent
-    added, lost = F.array_except("set_a", "set_b"), F.array_except("set_b", "set_a")
-    differing = F.size("added") + F.size("lost")
-    shared = F.ceil((far * differing + near * (F.size("set_b") - F.size("set_a")) + 1) / (2 * far))
-    differences = (checked.withColumn("added", added).withColumn("lost", lost)
-                   .select("b", "a", "linked", F.concat("added", "lost").alias("differences"),
-                           (differing - F.greatest(shared, F.lit(1)) + 1).cast("int").alias("enough")))
-    probes = differences.where("not linked").select("b", "a", F.explode("differences").alias("shingle"))
-    index = differences.select("b", F.col("a").alias("other"), F.explode(
-        F.slice("differences", F.lit(1), F.greatest("enough", F.lit(0)))).alias("shingle"))
-    return (probes.join(index, ["b", "shingle"]).where("a != other")
-            .select(F.greatest("a", "other").alias("a"), F.least("a", "other").alias("b")).distinct())
+    differing, size_a, size_b = F.size("differences"), F.size("set_a"), F.size("set_b")
+    shared = F.ceil((far * differing + near * (size_b - size_a) + 1) / (2 * far))
+    shared_at_least = F.ceil((far * differing - near * (size_a + F.ceil(100 * size_a / percent))) / (2 * far))
+    differences = (
+        checked.withColumn("differences", F.concat(F.array_except("set_a", "set_b"), F.array_except("set_b", "set_a")))
+        .select("b", "a", "linked", F.explode("differences").alias("shingle"),
+                differing.alias("differing"), size_a.alias("size"),
+                (differing - F.greatest(shared, F.lit(1)) + 1).alias("indexed"),
+                (differing - F.greatest(shared_at_least, F.lit(1)) + 1).alias("probed")))
+    members = differences.groupBy("b", "shingle").agg(F.count("*").alias("members"))
+    rarest = Window.partitionBy("b", "a").orderBy("members", "shingle")
+    ranked = staged(differences.join(members.where("members > 1"), ["b", "shingle"], "left")
+                    .withColumn("rank", F.row_number().over(rarest)).where("members > 1"), "differences")
+    probes = ranked.where("not linked and rank <= probed")
+    index = ranked.where("rank <= indexed").select("b", "shingle", *[
+        F.col(c).alias(f"other_{c}") for c in ("a", "rank", "differing", "size")])
+    common_at_most = 1 + F.least(F.expr("differing - rank"), F.expr("other_differing - other_rank"))
+    possible = 2 * far * common_at_most >= F.expr(
+        f"{far} * (differing + other_differing) - {near} * (size + other_size)")
+    alike = probes.alias("p").join(index.alias("i"), F.expr("p.b = i.b and p.shingle = i.shingle and a != other_a") & possible)
+    return alike.select(F.greatest("a", "other_a").alias("a"), F.least("a", "other_a").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
