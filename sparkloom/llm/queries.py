@@ -5,8 +5,21 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sparkloom.llm import neardup, packing, tokenfile
+from sparkloom.llm import (
+    decontaminate,
+    hamming,
+    language,
+    linededup,
+    neardup,
+    packing,
+    quality,
+    secretscan,
+    tokenfile,
+    urlrules,
+)
+from sparkloom.llm.sampling import fold
 from sparkloom.session import work_dir
 from sparkloom.sources.tables import read_table
 
@@ -30,3 +43,46 @@ def token_files(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Group documents that share at least 80 % of their word pairs."""
     return neardup.near_duplicates(read_table(spark, base, "documents"), words=2)
+
+
+def similar_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The ten nearest vectors, by their sign codes, of every vector whose id is a multiple of 50."""
+    codes = read_table(spark, base, "embeddings").select(
+        F.col("vec_id").alias("id"), hamming.sign_code("embedding").alias("code"))
+    return hamming.hamming_top_k(codes, codes.where("id % 50 = 0"))
+
+
+def document_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets in all documents, plain or encoded."""
+    return secretscan.scan_documents(read_table(spark, base, "documents"))
+
+
+def without_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """All documents without the passages that an earlier one has."""
+    return linededup.remove_repeated_lines(read_table(spark, base, "documents"))
+
+
+def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return urlrules.judge_urls(read_table(spark, base, "pages"))
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Score all documents with a model trained on four fifths of the labels."""
+    docs = read_table(spark, base, "documents")
+    labels = read_table(spark, base, "labels").where(fold("doc_id", 5) != 0)
+    model = quality.train(docs, labels.withColumnRenamed("quality", "label"))
+    return quality.score(docs, model).select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Identify the language of all documents with a model trained on three quarters of them."""
+    docs = read_table(spark, base, "documents")
+    model = language.train(docs.where(fold("doc_id", 4) != 2))
+    return language.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Benchmark passages in all documents."""
+    return decontaminate.contamination(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))

@@ -50,7 +50,7 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def text_chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_chunks(texts: pa.Array, most_rows: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Split a string column into (first row, end row, bytes, offsets); null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -62,6 +62,7 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
     first = 0
     while first < len(texts):
         end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right")) - 1)
+        end = min(end, first + most_rows)
         yield first, end, data[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first]
         first = end
 
@@ -113,3 +114,15 @@ def shingle_hashes(words: np.ndarray, by_document: np.ndarray, size: int) -> tup
     for i in range(size):
         hashes = np.where(i < length, mix(hashes * np.uint64(_BASE) + padded[first + i]), hashes)
     return hashes, offsets
+
+
+def gram_buckets(data: np.ndarray, offsets: np.ndarray, size: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every run of ``size`` bytes within a document into 2**bits buckets: (document, bucket)."""
+    if len(data) < size:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    grams = np.full(len(data) - size + 1, size, np.uint64)
+    for i in range(size):
+        grams = grams << np.uint64(8) | data[i : len(data) - size + 1 + i]
+    document = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    inside = document[: len(grams)] == document[size - 1 :]
+    return document[: len(grams)][inside], (grams[inside] * np.uint64(_BASE) >> np.uint64(64 - bits)).astype(np.int64)
