@@ -3,7 +3,8 @@
 A benchmark item is a set of windows of ten words. A window can only occur where all of its
 words do, so looking for the rarest one is enough: documents are joined with the windows on
 that word alone, its place must leave room for the whole window, and what remains is compared
-word by word.
+word by word. The tables of wanted words are written first, so that Spark knows their size and
+broadcasts them if they are small, as they are unless a benchmark is very large.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkloom.llm.staging import staged
+
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: ASCII characters that are neither letters nor digits stand between words.
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -44,17 +47,18 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Data
     id match nothing.
     """
     loose = docs.select("doc_id", words(F.lower("text")).alias("all"))
-    windows = item_windows(benchmark, size)
-    places = windows.select("window", "items", F.posexplode(F.transform("window", F.lower)).alias("at", "word"))
-    common = (loose.select(F.explode("all").alias("word")).join(places.select("word").distinct(), "word", "left_semi")
-              .groupBy("word").count())
-    rarest = (places.join(common, "word").groupBy("window", "items")
+    windows = staged(item_windows(benchmark, size).withColumn("key", F.xxhash64("window")), "windows")
+    places = windows.select("key", F.size("window").alias("length"),
+                            F.posexplode(F.transform("window", F.lower)).alias("at", "word"))
+    wanted = staged(places.select("word").distinct(), "wanted-words")
+    common = loose.select(F.explode("all").alias("word")).join(wanted, "word", "left_semi").groupBy("word").count()
+    rarest = (places.join(common, "word").groupBy("key", "length")
               .agg(F.count("*").alias("known"), F.min(F.struct("count", "word", "at")).alias("least"))
-              .where("known = size(window)").select("window", "items", "least.word", "least.at"))
+              .where("known = length").select("key", "length", "least.word", "least.at"))
     met = (loose.select("doc_id", F.size("all").alias("n"), F.posexplode("all").alias("position", "word"))
-           .join(rarest, "word").where("position >= at and position - at + size(window) <= n")
-           .groupBy("doc_id").agg(F.collect_set(F.struct(
-               (F.col("position") - F.col("at")).alias("start"), "window", "items")).alias("met")))
+           .join(staged(rarest, "rarest-words"), "word").where("position >= at and position - at + length <= n")
+           .select("doc_id", "key", (F.col("position") - F.col("at")).alias("start")).join(windows, "key")
+           .groupBy("doc_id").agg(F.collect_set(F.struct("start", "window", "items")).alias("met")))
     own = words(lowered(F.col("text")))
     joined = docs.select("doc_id", "text").alias("d").join(met.alias("m"), F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")), "left")
     checked = joined.select("d.doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"), "met",
