@@ -25,8 +25,9 @@ def words(text: str | Column) -> Column:
 
 
 def lowered(text: str | Column) -> Column:
-    """The text with A-Z in lower case."""
-    return F.translate(text, _LETTERS, _LETTERS.lower())
+    """The text with A-Z in lower case; the much faster ``lower`` does that where all is ASCII."""
+    ascii_only = F.octet_length(text) == F.length(text)
+    return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, _LETTERS, _LETTERS.lower()))
 
 
 def item_windows(benchmark: DataFrame, size: int) -> DataFrame:
@@ -61,8 +62,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Data
            .groupBy("doc_id").agg(F.collect_set(F.struct("start", "window", "items")).alias("met")))
     own = words(lowered(F.col("text")))
     joined = docs.select("doc_id", "text").alias("d").join(met.alias("m"), F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")), "left")
+    # The generator keeps the optimizer from splitting the text again for each place compared.
     checked = joined.select("d.doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"), "met",
-                            F.when(F.col("met").isNotNull(), own).alias("own"))
+                            F.explode(F.array(F.when(F.col("met").isNotNull(), own))).alias("own"))
     hits = F.array_sort(F.filter("met", lambda m: F.slice("own", m["start"] + 1, F.size(m["window"])) == m["window"]))
     found = checked.select("doc_id", "n_words", F.coalesce(hits, F.array()).alias("hits"))
     covered = F.aggregate(
