@@ -36,7 +36,7 @@ def split_keep_inner(c: str | Column, separator_class: str) -> Column:
     input made only of separators gives none.
     """
     c = _col(c)
-    stripped = F.regexp_replace(c, separator_class + "+$", "")
+    stripped = F.regexp_replace(c, separator_class + r"+\z", "")
     return (F.when(c == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, separator_class, -1)))

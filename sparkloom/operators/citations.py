@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkloom.operators.relational import hash_uniform
+
 from sparkloom.functions.parsing import DIGITS_PATTERN
-from sparkloom.operators.sizing import broadcast_if_small
 
 
 def cited_by_list(edges: DataFrame) -> DataFrame:
@@ -49,10 +50,10 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
     return df.select(column).distinct()
 
 
-def percent_sample(df: DataFrame, percent: float = 10.0, seed: int = 7) -> DataFrame:
+def percent_sample(df: DataFrame, row_key: str, percent: float = 10.0, seed: int = 7) -> DataFrame:
     """Independent Bernoulli sample: each row, repeats included, kept with probability
-    ``percent / 100``; the same seed over the same input gives the same rows."""
-    return df.sample(withReplacement=False, fraction=percent / 100.0, seed=seed)
+    ``percent / 100``. The draw is hashed from ``row_key``, which is dropped."""
+    return df.where(hash_uniform(row_key, seed=seed) < percent / 100.0).drop(row_key)
 
 
 def max_plain_number(df: DataFrame, column: str, alias: str) -> DataFrame:
@@ -70,7 +71,6 @@ def keyed_join(left: DataFrame, left_key: str, right: DataFrame, right_key: str,
     otherwise a shuffle join runs and adaptive execution splits skewed keys.
     """
     dim = right.select(F.col(right_key).alias("__key"), *right_columns)
-    dim = broadcast_if_small(dim)
     return left.join(dim, left[left_key] == dim["__key"], "inner").drop("__key")
 
 

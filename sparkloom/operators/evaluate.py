@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkloom.operators.relational import cumulative_sums
-from sparkloom.operators.sizing import broadcast_if_small
 
 
 def areas_under_curves(scored: DataFrame, label: str = "label", score: str = "score",
@@ -28,19 +27,19 @@ def areas_under_curves(scored: DataFrame, label: str = "label", score: str = "sc
     cum = cumulative_sums(counts, groups, [F.col("__s").desc()], ["p", "n"])
     totals = counts.groupBy(*groups).agg(F.sum("p").alias("tot_p"), F.sum("n").alias("tot_n"))
     if groups:
-        cum = cum.join(broadcast_if_small(totals), groups)
+        cum = cum.join(totals, groups)
     else:
         t = totals.first()
         cum = (cum.withColumn("tot_p", F.lit(t["tot_p"] if t else 0))
                .withColumn("tot_n", F.lit(t["tot_n"] if t else 0)))
     tp, fp = F.col("cum_p"), F.col("cum_n")
     prev_tp, prev_fp = tp - F.col("p"), fp - F.col("n")
-    prec = tp / (tp + fp)
-    prev_prec = F.when(prev_tp + prev_fp == 0, prec).otherwise(prev_tp / (prev_tp + prev_fp))
+    prec = F.try_divide(tp, tp + fp)
+    prev_prec = F.coalesce(F.try_divide(prev_tp, prev_tp + prev_fp), prec)
     terms = cum.select(
         *groups, "tot_p", "tot_n",
         (F.col("p") * (F.col("tot_n") - fp + 0.5 * F.col("n"))).alias("roc"),
-        (F.col("p") / F.col("tot_p") * (prec + prev_prec) / 2).alias("pr"))
+        (F.try_divide(F.col("p"), F.col("tot_p")) * (prec + prev_prec) / 2).alias("pr"))
     agg = terms.groupBy(*groups).agg(F.first("tot_p").alias("tot_p"),
                                      F.first("tot_n").alias("tot_n"),
                                      F.sum("roc").alias("roc"), F.sum("pr").alias("pr"))

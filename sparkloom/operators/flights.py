@@ -14,7 +14,6 @@ from sparkloom.functions.parsing import (
     flag_is_one, folded_code, safe_date, strict_int, two_digit_month, unpadded_date_label,
 )
 from sparkloom.operators.relational import previous_in_group
-from sparkloom.operators.sizing import broadcast_if_small
 from sparkloom.sources.tables import one_per_key
 
 SELECT_COLUMNS = ["dep_time", "arr_time", "origin", "dest", "distance"]
@@ -40,11 +39,10 @@ def flight_select(raw: DataFrame) -> DataFrame:
 
 def flight_delay_filter(raw: DataFrame, minutes: int = 1) -> DataFrame:
     """Legs delayed by at least ``minutes`` at departure or arrival, tagged B, O or D."""
-    selected = flight_select(raw)
     dep_late = F.coalesce(strict_int("dep_delay"), F.lit(0)) >= minutes
     arr_late = F.coalesce(strict_int("arr_delay"), F.lit(0)) >= minutes
     tag = (F.when(dep_late & arr_late, "B").when(dep_late, "O").when(arr_late, "D"))
-    return selected.withColumn("tag", tag).where(F.col("tag").isNotNull())
+    return flight_select(raw.where(dep_late | arr_late)).withColumn("tag", tag)
 
 
 def monthly_delay_profile(raw: DataFrame) -> DataFrame:
@@ -98,7 +96,6 @@ def carrier_join(raw: DataFrame, carriers: DataFrame) -> DataFrame:
     dim = _one_description_per_code(
         carriers.withColumn("description_n", F.upper(F.trim("description"))),
         folded_code("code"))
-    dim = broadcast_if_small(dim)
     one = legs(raw).select("record_id", "year", "month", "day_of_month", "day_of_week",
                            "unique_carrier")
     joined = one.join(dim, folded_code(one["unique_carrier"]) == dim["code_key"], "left")
@@ -111,10 +108,9 @@ def carrier_join(raw: DataFrame, carriers: DataFrame) -> DataFrame:
 
 def flight_enrich(raw: DataFrame, airports: DataFrame, carriers: DataFrame) -> DataFrame:
     """Origin, destination and carrier names by exact code lookups; a miss gives ''."""
-    carrier_dim = broadcast_if_small(_one_description_per_code(
-        carriers.withColumn("description_n", F.col("description")), F.col("code")))
-    airport_dim = broadcast_if_small(
-        airports.groupBy("iata").agg(F.max("airport").alias("airport")))
+    carrier_dim = _one_description_per_code(
+        carriers.withColumn("description_n", F.col("description")), F.col("code"))
+    airport_dim = airports.groupBy("iata").agg(F.max("airport").alias("airport"))
     origin = airport_dim.select(F.col("iata").alias("o_iata"), F.col("airport").alias("origin_name"))
     dest = airport_dim.select(F.col("iata").alias("d_iata"), F.col("airport").alias("dest_name"))
     one = legs(raw).select("record_id", "year", "month", "day_of_month", "day_of_week",
@@ -173,10 +169,10 @@ def consecutive_delays(raw: DataFrame) -> DataFrame:
 
 def tail_code_count(raw: DataFrame) -> DataFrame:
     """Occurrences of each tail number made of letters and digits with at least one digit."""
-    one = legs(raw).select("tail_num")
     qualifies = (F.col("tail_num").rlike(r"^[\p{L}\p{Nd}]+\z")
                  & F.col("tail_num").rlike(r"\p{Nd}"))
-    return (one.where(qualifies).groupBy(F.col("tail_num").alias("value"))
+    one = raw.where(qualifies).select("record_id", "tail_num").distinct()
+    return (one.groupBy(F.col("tail_num").alias("value"))
             .agg(F.count(F.lit(1)).alias("n")))
 
 

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from sparkloom.functions.network import dot_edge_line, endpoints
 from sparkloom.functions.tokens import log_terms, log_tokens
-from sparkloom.operators.relational import weighted_choice
-from sparkloom.operators.sizing import broadcast_if_small
+from sparkloom.operators.relational import hash_uniform, weighted_choice
 from sparkloom.sources.tables import one_per_key
 
 
@@ -89,7 +88,7 @@ def persisted_term_counts(lines: DataFrame) -> DataFrame:
 
 def tfidf_exact(tf: DataFrame, n_docs: int) -> DataFrame:
     """``tf * ln(N / df)``: unsmoothed, unnormalised; a term in every line weighs 0."""
-    dfs = broadcast_if_small(document_frequency(tf))
+    dfs = document_frequency(tf)
     return tf.join(dfs, "term").select(
         "log_id", "term",
         (F.col("tf") * F.log(F.lit(float(n_docs)) / F.col("df"))).alias("weight"))
@@ -97,7 +96,7 @@ def tfidf_exact(tf: DataFrame, n_docs: int) -> DataFrame:
 
 def tfidf_smoothed(tf: DataFrame, n_docs: int, min_df: int = 0) -> DataFrame:
     """``tf * ln((N + 1) / (df + 1))``, and 0 for terms in fewer than ``min_df`` lines."""
-    dfs = broadcast_if_small(document_frequency(tf))
+    dfs = document_frequency(tf)
     weight = F.col("tf") * F.log(F.lit(float(n_docs + 1)) / (F.col("df") + 1))
     return tf.join(dfs, "term").select(
         "log_id", "term",
@@ -115,7 +114,7 @@ def anomaly_scores(doc_ids: DataFrame, weights: DataFrame, n_docs: int) -> DataF
     line has weight 0 everywhere, hence zero variance, and is skipped.
     """
     if n_docs < 2:
-        return lines.select("log_id", F.lit(None).cast("double").alias("score"), "line")
+        return doc_ids.select("log_id", F.lit(0.0).alias("score"))
     n = float(n_docs)
     stats = (weights.groupBy("term")
              .agg(F.sum("weight").alias("s1"), F.sum(F.col("weight") ** 2).alias("s2"))
@@ -126,7 +125,7 @@ def anomaly_scores(doc_ids: DataFrame, weights: DataFrame, n_docs: int) -> DataF
                        F.sum(F.col("mu") ** 2 / F.col("var")).alias("c")).first()
     v, c = int(consts["v"]), float(consts["c"] or 0.0)
     base = v * math.log(2 * math.pi) + c
-    per_term = broadcast_if_small(stats.select("term", "mu", "var"))
+    per_term = stats.select("term", "mu", "var")
     d = (weights.join(per_term, "term")
          .groupBy("log_id")
          .agg(F.sum((F.col("weight") ** 2 - 2 * F.col("weight") * F.col("mu")) / F.col("var"))
@@ -163,11 +162,12 @@ def grep(lines: DataFrame, needle: str = "error") -> DataFrame:
     return lines.where(F.col("line").contains(needle))
 
 
-def assign_weighted_keys(df: DataFrame, weights: Mapping[str, float], seed: int = 11,
-                         key_col: str = "key") -> DataFrame:
+def assign_weighted_keys(df: DataFrame, weights: Mapping[str, float], row_key: str,
+                         seed: int = 11, key_col: str = "key") -> DataFrame:
     """Give every row one key drawn independently with probability weight / total;
-    uniform draws on [0, 1) map to keys by half-open cumulative intervals."""
-    return df.withColumn(key_col, weighted_choice(weights, F.rand(seed)))
+    uniform draws on [0, 1), hashed from ``row_key``, map to keys by half-open cumulative
+    intervals."""
+    return df.withColumn(key_col, weighted_choice(weights, hash_uniform(row_key, seed=seed)))
 
 
 def sum_squared_lengths(keyed: DataFrame, key_col: str = "key",
@@ -217,7 +217,7 @@ def cluster_lines(lines: DataFrame, k: int = 3, max_iter: int = 30, seed: int =
     w = tfidf_exact(tf, n_docs)
     xx = w.groupBy("log_id").agg(F.sum(F.col("weight") ** 2).alias("xx"))
     xc = (w.join(assign, "log_id")
-          .join(broadcast_if_small(centre_long), ["cluster", "term"])
+          .join(centre_long, ["cluster", "term"])
           .groupBy("log_id").agg(F.sum(F.col("weight") * F.col("c")).alias("xc")))
     result = (assign.join(xx, "log_id", "left").join(xc, "log_id", "left")
               .join(F.broadcast(centre_norm), "cluster")

@@ -69,7 +69,7 @@ def class_word_ppm(table: DataFrame) -> DataFrame:
     def ppm(col, total):
         if not total:
             return F.lit(None).cast("bigint")
-        return F.floor(F.col(col).cast("decimal(38,0)") * 1000000 / F.lit(total)).cast("bigint")
+        return F.expr(f"({col} * 1000000L) div {total}L")
 
     return table.select("word", ppm("ham_n", ham_total).alias("ham_ppm"),
                         ppm("spam_n", spam_total).alias("spam_ppm"))
@@ -135,8 +135,8 @@ def _sql_string(s: str) -> str:
 # SQL form of the space tokenizer, used inside a saved pipeline so the model carries its
 # own tokenization when it scores new mail.
 SPACE_TOKENS_SQL = ("CASE WHEN body = '' THEN array('') "
-                    "WHEN regexp_replace(body, '[ ]+$', '') = '' THEN CAST(array() AS array<string>) "
-                    "ELSE split(regexp_replace(body, '[ ]+$', ''), '[ ]', -1) END")
+                    "WHEN regexp_replace(body, '[ ]+\\\\z', '') = '' THEN CAST(array() AS array<string>) "
+                    "ELSE split(regexp_replace(body, '[ ]+\\\\z', ''), '[ ]', -1) END")
 
 
 def labelled_union(spam: DataFrame, ham: DataFrame) -> DataFrame:

@@ -35,8 +35,7 @@ def _training_points(df: DataFrame, label: str, rows_per_partition: int = 200_00
 
     arr = df.select(F.col(label).cast("double").alias("y"), vector_to_array("vec").alias("x"))
     n = arr.count()
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(parallelism, -(-n // rows_per_partition)))
+    parts = max(1, -(-n // rows_per_partition))
     return arr.repartition(parts).rdd.map(
         lambda r: LabeledPoint(r[0], OldVectors.dense(r[1]))).cache()
 
@@ -55,7 +54,7 @@ def _probability_of_one(col: str = "probability") -> Column:
 def category_block(df: DataFrame, category: str, out: str = "cat_vec") -> DataFrame:
     """Full-width indicator block (no category dropped) for one text column."""
     idx = StringIndexer(inputCol=category, outputCol="__cat_idx", stringOrderType="alphabetAsc",
-                        handleInvalid="keep")
+                        handleInvalid="error")
     enc = OneHotEncoder(inputCol="__cat_idx", outputCol=out, dropLast=False)
     return Pipeline(stages=[idx, enc]).fit(df).transform(df).drop("__cat_idx")
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkloom.operators.relational import cumulative_sums
-from sparkloom.operators.sizing import broadcast_if_small
 
 
 def latest_valid(feed: DataFrame) -> DataFrame:
@@ -45,7 +44,7 @@ def top_rated_items(current: DataFrame, titles: DataFrame, k: int = 10,
         current = current.join(users.select("user_id").distinct(), "user_id", "left_semi")
     w = Window.partitionBy("user_id").orderBy(F.col("rating").desc(), F.col("item_id").asc())
     ranked = current.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    names = broadcast_if_small(titles.select("item_id", "title"))
+    names = titles.select("item_id", "title")
     return ranked.join(names, "item_id", "left").select(
         "user_id", F.col("rank").cast("int"), "item_id", "rating", "title")
 
@@ -75,7 +74,7 @@ def recommend_top_k(model, titles: DataFrame, k: int = 10,
     recs = (model.recommendForUserSubset(users.select("user_id").distinct(), k)
             if users is not None else model.recommendForAllUsers(k))
     exploded = recs.select("user_id", F.posexplode("recommendations").alias("pos", "r"))
-    names = broadcast_if_small(titles.select("item_id", "title"))
+    names = titles.select("item_id", "title")
     return (exploded.select(F.col("user_id").cast("bigint"), (F.col("pos") + 1).cast("int").alias("rank"),
                             F.col("r.item_id").cast("bigint").alias("item_id"),
                             F.col("r.rating").cast("double").alias("score"))

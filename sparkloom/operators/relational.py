@@ -8,7 +8,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkloom.operators.sizing import broadcast_if_small
 
 
 def cumulative_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str],
@@ -41,7 +40,7 @@ def cumulative_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
           .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select("__slice", *groups, *[
         F.coalesce(F.sum(f"__t_{c}").over(wo), F.lit(0)).alias(f"__o_{c}") for c in sum_cols])
-    joined = local.join(broadcast_if_small(offsets, 200_000), ["__slice", *groups])
+    joined = local.join(offsets, ["__slice", *groups])
     return joined.select(
         *[F.col(c) for c in df.columns],
         *[(F.col(f"__l_{c}") + F.col(f"__o_{c}")).alias(prefix + c) for c in sum_cols])
@@ -75,10 +74,12 @@ def hash_uniform(*cols: Column | str, seed: int = 42) -> Column:
     return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
 
 
-def random_split(df: DataFrame, weights: Mapping[str, float], seed: int,
+def random_split(df: DataFrame, weights: Mapping[str, float], seed: int, key: str,
                  name: str = "split") -> DataFrame:
-    """Assign every row one label with probability proportional to its weight."""
-    return df.withColumn(name, weighted_choice(weights, F.rand(seed)))
+    """Assign every row one label with probability proportional to its weight.
+
+    The draw is hashed from ``key``, so it doesn't depend on how the input is split."""
+    return df.withColumn(name, weighted_choice(weights, hash_uniform(key, seed=seed)))
 
 
 def previous_in_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str],
@@ -110,7 +111,7 @@ def previous_in_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
         F.max_by(F.struct(*value_cols), F.struct(*order_names)).alias("__last"))
     wl = Window.partitionBy(*groups).orderBy("__slice")
     carry = last.select("__slice", *groups, F.lag("__last").over(wl).alias("__carry"))
-    joined = local.join(broadcast_if_small(carry, 200_000), ["__slice", *groups])
+    joined = local.join(carry, ["__slice", *groups])
     return joined.select(
         *[F.col(c) for c in df.columns],
         *[F.when(F.col("__pos") == 1, F.col(f"__carry.{c}"))

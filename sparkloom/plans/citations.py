@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkloom.operators import citations as ops
 from sparkloom.session import work_dir
 from sparkloom.sources.files import write_key_value
-from sparkloom.sources.tables import read_table
+from sparkloom.sources.tables import read_table, with_row_key
 
 
 def _edges(spark: SparkSession, base: str) -> DataFrame:
@@ -36,7 +36,7 @@ def distinct_cited(spark: SparkSession, base: str) -> DataFrame:
 
 def citation_sample(spark: SparkSession, base: str, percent: float = 10.0,
                     seed: int = 7) -> DataFrame:
-    return ops.percent_sample(_edges(spark, base), percent, seed)
+    return ops.percent_sample(with_row_key(read_table(spark, base, "patent_citations")), "row_key", percent, seed)
 
 
 def adjacency_list(spark: SparkSession, base: str) -> DataFrame:

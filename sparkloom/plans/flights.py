@@ -25,7 +25,7 @@ def monthly_delay_profile(spark: SparkSession, base: str) -> DataFrame:
     """
     result = ops.monthly_delay_profile(read_table(spark, base, "flight_legs"))
     out = work_dir(spark, "monthly_delay_profile") + "/profile"
-    write_delimited(result.orderBy("month"), out, header=True, single_file=True)
+    write_delimited(result.repartition(1).sortWithinPartitions("month"), out, header=True)
     return read_delimited(spark, out, MONTHLY_PROFILE_SCHEMA, header=True)
 
 

@@ -11,7 +11,7 @@ from sparkloom.session import work_dir
 from sparkloom.sources.files import (
     compact_files, list_data_files, stage, write_lines, write_partitioned,
 )
-from sparkloom.sources.tables import read_table
+from sparkloom.sources.tables import read_table, with_row_key
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -19,11 +19,11 @@ def _lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def distinct_token_count(spark: SparkSession, base: str) -> DataFrame:
-    return ops.distinct_token_count(_lines(spark, base))
+    return ops.distinct_token_count(read_table(spark, base, "netlog"))
 
 
 def approx_distinct_token_count(spark: SparkSession, base: str) -> DataFrame:
-    return ops.approx_distinct_token_count(_lines(spark, base))
+    return ops.approx_distinct_token_count(read_table(spark, base, "netlog"))
 
 
 def log_keyword_counts(spark: SparkSession, base: str,
@@ -35,7 +35,7 @@ def log_keyword_counts(spark: SparkSession, base: str,
 
 
 def log_vocabulary(spark: SparkSession, base: str) -> DataFrame:
-    return ops.vocabulary(ops.term_counts(_lines(spark, base)))
+    return ops.vocabulary(ops.term_counts(read_table(spark, base, "netlog")))
 
 
 def log_document_frequency(spark: SparkSession, base: str) -> DataFrame:
@@ -100,7 +100,7 @@ def ip_edges_dot(spark: SparkSession, base: str, above: int = 1500) -> DataFrame
 
 
 def grep_lines(spark: SparkSession, base: str, needle: str = "error") -> DataFrame:
-    return ops.grep(_lines(spark, base), needle).select("log_id", "line")
+    return ops.grep(read_table(spark, base, "netlog"), needle).select("log_id", "line").distinct()
 
 
 def compact_log_files(spark: SparkSession, base: str, n_files: int = 4) -> DataFrame:
@@ -115,8 +115,8 @@ def compact_log_files(spark: SparkSession, base: str, n_files: int = 4) -> DataF
 
 def skewed_sum_squares(spark: SparkSession, base: str,
                        weights: dict[str, float] | None = None, seed: int = 11) -> DataFrame:
-    keyed = ops.assign_weighted_keys(read_table(spark, base, "netlog"),
-                                     weights or {"a": 9.0, "b": 1.0}, seed)
+    keyed = ops.assign_weighted_keys(with_row_key(read_table(spark, base, "netlog")),
+                                     weights or {"a": 9.0, "b": 1.0}, "row_key", seed)
     return ops.sum_squared_lengths(keyed)
 
 

@@ -49,7 +49,7 @@ def feature_auc(spark: SparkSession, base: str) -> DataFrame:
 def page_train_test_split(spark: SparkSession, base: str, weights: dict | None = None,
                           seed: int = 123) -> DataFrame:
     pages = _examples(spark, base).select("urlid")
-    return random_split(pages, weights or {"train": 0.6, "test": 0.4}, seed)
+    return random_split(pages, weights or {"train": 0.6, "test": 0.4}, seed, "urlid")
 
 
 def pca_project(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
@@ -109,7 +109,7 @@ def tree_classifier(spark: SparkSession, base: str, depth: int = 5,
 
 def classifier_sweep(spark: SparkSession, base: str) -> DataFrame:
     examples = _examples(spark, base)
-    split = random_split(examples, {"train": 0.6, "test": 0.4}, 123).cache()
+    split = random_split(examples, {"train": 0.6, "test": 0.4}, 123, "urlid").cache()
     result = models.classifier_sweep(split).cache()
     result.count()
     split.unpersist()

@@ -112,7 +112,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Fal
                     single_file: bool = False) -> str:
     """Delimited text output; ``single_file`` is for small results only."""
     spark = df.sparkSession
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     return replace_when_done(spark, path, lambda tmp: out.write.mode("overwrite")
                              .option("sep", sep).option("header", header).csv(tmp))
 
@@ -121,7 +121,7 @@ def write_lines(df: DataFrame, column: str, path: str, single_file: bool = False
     """One text line per row from a string column."""
     spark = df.sparkSession
     out = df.select(F.col(column).alias("value"))
-    out = out.coalesce(1) if single_file else out
+    out = out.repartition(1) if single_file else out
     return replace_when_done(spark, path, lambda tmp: out.write.mode("overwrite").text(tmp))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -18,3 +19,8 @@ def one_per_key(df: DataFrame, key: str | list[str]) -> DataFrame:
     """
     keys = [key] if isinstance(key, str) else list(key)
     return df.dropDuplicates(keys)
+
+
+def with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
+    """Add a hash of each row's place in its Parquet file: the same however files are split."""
+    return df.withColumn(name, F.xxhash64("_metadata.file_name", "_metadata.row_index"))

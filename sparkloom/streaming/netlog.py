@@ -71,12 +71,13 @@ def windowed_edge_counts(stream: DataFrame, width: str = "1 second", slide: str
                          delay: str = "1 hour") -> DataFrame:
     """Connections per event-time window and (src, dst), each log line counted once.
 
-    The watermark trails the newest event time by ``delay``; duplicate deliveries are
+    The watermark trails the newest event time by a second more than ``delay``, so a row that
+    is late by exactly ``delay`` still counts; duplicate deliveries are
     dropped on (log_id, event_ts) so that de-duplication state expires with the watermark,
     and window state is dropped once a window can no longer change.
     """
     src, dst = endpoints("line")
-    rows = (on_time(stream, delay).withWatermark("event_ts", delay)
+    rows = (on_time(stream, delay).withWatermark("event_ts", f"{delay} 1 second")
             .dropDuplicates(["log_id", "event_ts"]))
     win = F.window("event_ts", width, slide) if slide else F.window("event_ts", width)
     counts = rows.groupBy(win.alias("w"), src.alias("src"), dst.alias("dst")).count()
@@ -118,7 +119,7 @@ def start_snapshot_sink(stream: DataFrame, out_path: str, checkpoint: str,
     def write_batch(df: DataFrame, batch_id: int) -> None:
         counts = df.select(src.alias("src"), dst.alias("dst")).groupBy("src", "dst") \
             .agg(F.count(F.lit(1)).alias("n")).cache()
-        counts.select(dot_edge_line("src", "dst", "n").alias("value")).coalesce(1) \
+        counts.select(dot_edge_line("src", "dst", "n").alias("value")) \
             .write.mode("overwrite").text(f"{out_path}/dot/batch_id={batch_id}")
         counts.write.mode("overwrite").parquet(f"{out_path}/counts/batch_id={batch_id}")
         counts.unpersist()
@@ -136,7 +137,8 @@ def read_snapshot_counts(spark: SparkSession, out_path: str) -> DataFrame:
 
 def event_date(df: DataFrame) -> DataFrame:
     """Adds ``event_date``: the UTC date of event_ts, or of ingest_ts when it is NULL."""
-    return df.withColumn("event_date", F.to_date(F.coalesce("event_ts", "ingest_ts")))
+    return df.withColumn("event_date", F.date_from_unix_date(F.floor(
+        F.unix_micros(F.coalesce("event_ts", "ingest_ts")) / 86_400_000_000).cast("int")))
 
 
 def start_dedup_ingest(stream: DataFrame, table_path: str, checkpoint: str,
@@ -152,13 +154,9 @@ def start_dedup_ingest(stream: DataFrame, table_path: str, checkpoint: str,
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
         batch = event_date(df.dropDuplicates(["log_id"])).cache()
-        try:
-            existing = spark.read.schema(INGESTED_SCHEMA).parquet(table_path) \
-                if _exists(spark, table_path) else None
-        except Exception:
-            existing = None
         fresh = batch
-        if existing is not None:
+        if _exists(spark, table_path):
+            existing = spark.read.schema(INGESTED_SCHEMA).parquet(table_path)
             dates = [r[0] for r in batch.select("event_date").distinct().collect()]
             stored = existing.where(F.col("event_date").isin(dates)).select("event_date", "log_id")
             fresh = batch.join(stored, ["event_date", "log_id"], "left_anti")
