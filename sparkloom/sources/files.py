@@ -136,12 +136,14 @@ def write_partitioned(df: DataFrame, by: str | list[str], path: str,
                       fmt: str = "parquet") -> str:
     """Rows unchanged, one sub-folder per value of ``by``; rerunning replaces the output.
 
-    Rows are first clustered by the partition columns so each task writes few folders.
+    The files keep all columns: folders are named after copies, ``in_<column>``. Rows are
+    gathered by those columns first, and Spark splits a value that is large for one task.
     """
     cols = [by] if isinstance(by, str) else list(by)
     spark = df.sparkSession
-    return replace_when_done(spark, path, lambda tmp: df.repartition(*cols).write
-                             .mode("overwrite").partitionBy(*cols).format(fmt).save(tmp))
+    placed = df.withColumns({f"in_{c}": F.col(c) for c in cols}).hint("rebalance", *[F.col(c) for c in cols])
+    return replace_when_done(spark, path, lambda tmp: placed.write.mode("overwrite")
+                             .partitionBy(*[f"in_{c}" for c in cols]).format(fmt).save(tmp))
 
 
 def write_xml(df: DataFrame, path: str, root_tag: str, row_tag: str) -> str:

@@ -72,3 +72,15 @@ def test_replace_when_done_swaps_only_completed_output(spark):
     assert spark.read.parquet(target).count() == 5
     files.replace_when_done(spark, target, lambda tmp: spark.range(7).write.parquet(tmp))
     assert spark.read.parquet(target).count() == 7
+
+
+def test_partitioned_files_keep_every_column(spark):
+    from sparkloom.session import work_dir
+    from sparkloom.sources.files import write_partitioned
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c")], "month int, leg string")
+    path = work_dir(spark, "test") + "/by_month"
+    for _ in range(2):
+        write_partitioned(rows, "month", path)
+    inside = spark.read.parquet(path + "/in_month=2")
+    assert inside.columns == ["month", "leg"] and sorted(map(tuple, inside.collect())) == [(2, "b"), (2, "c")]
+    assert spark.read.parquet(path).count() == 3
