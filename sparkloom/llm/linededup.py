@@ -1,8 +1,8 @@
 """Remove passages that repeat across or within documents, found as windows of three lines.
 
-A line is a sentence or what a newline ends; very long ones are also cut after words chosen by
-their hash, so a passage falls into the same lines wherever it stands. Each three consecutive
-lines are hashed. A window seen before, in doc_id order, marks its lines, and marked stretches
+A line is a sentence or what a newline ends; long ones are also cut after words whose hash is
+the least around, so a passage falls into the same lines wherever it stands, and one of 50
+words almost always spans three of them. Each three consecutive lines are hashed. A window seen before, in doc_id order, marks its lines, and marked stretches
 are removed, so the first occurrence stays.
 """
 
@@ -20,9 +20,9 @@ from sparkloom.llm.staging import staged
 from sparkloom.llm.textarrays import WHITESPACE, mix, span_hashes, spans, text_chunks
 
 WINDOW = 3
-#: Lines of more words are cut; each word ends a line with a chance of one in eight there.
-LONG_LINE = 32
-#: A repeated window of fewer words may be chance.
+#: Lines of more words are cut, after each word whose hash is below those of so many on both sides.
+LONG_LINE, AROUND = 12, 3
+#: A repeated stretch of fewer words may be chance.
 LEAST_WORDS = 10
 _STOPS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 
@@ -44,7 +44,13 @@ def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
         return first, np.diff(np.concatenate((first, [len(starts)])))
 
     first, counts = cut()
-    last |= (words & np.uint64(7) == 0) & np.repeat(counts > LONG_LINE, counts)
+    least = np.repeat(counts > LONG_LINE, counts)
+    document = np.repeat(np.arange(len(offsets) - 1), np.diff(by_document))
+    for i in range(1, AROUND + 1):
+        apart = document[i:] != document[:-i]
+        least[i:] &= (words[i:] < words[:-i]) | apart
+        least[:-i] &= (words[:-i] <= words[i:]) | apart
+    last |= least
     first, counts = cut()
     place = np.arange(len(starts)) - np.repeat(first, counts)
     hashes = np.add.reduceat(mix(words + place.astype(np.uint64)), first)
@@ -57,13 +63,13 @@ def line_windows(docs: DataFrame) -> DataFrame:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, offsets in text_chunks(batch.column(1)):
-                _, lines, words, by_document = line_spans(data, offsets)
+                _, lines, _, by_document = line_spans(data, offsets)
                 document = np.repeat(np.arange(len(offsets) - 1), np.diff(by_document))
                 n = max(len(lines) - WINDOW + 1, 0)
-                hashes, total = np.full(n, WINDOW, np.uint64), np.zeros(n, np.int64)
+                hashes = np.full(n, WINDOW, np.uint64)
                 for i in range(WINDOW):
-                    hashes, total = mix(hashes * np.uint64(31) + lines[i : n + i]), total + words[i : n + i]
-                whole = np.flatnonzero((document[:n] == document[WINDOW - 1 :][:n]) & (total >= LEAST_WORDS))
+                    hashes = mix(hashes * np.uint64(31) + lines[i : n + i])
+                whole = np.flatnonzero(document[:n] == document[WINDOW - 1 :][:n])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes[whole].view(np.int64)), batch.column(0).take(pa.array(first + document[whole])),
                      pa.array((whole - by_document[document[whole]]).astype(np.int32))], ["hash", "doc_id", "position"])
@@ -72,6 +78,17 @@ def line_windows(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(windows, schema)
 
 
+def covered_lines(positions: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Which lines lie in repeated windows, given each line's words; short stretches don't count."""
+    covered = np.zeros(len(words), bool)
+    for i in range(WINDOW):
+        covered[positions + i] = True
+    edges = np.flatnonzero(np.diff(covered, prepend=False, append=False))
+    for start, end in edges.reshape(-1, 2):
+        covered[start:end] = words[start:end].sum() >= LEAST_WORDS
+    return covered
+
+
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with each repeated passage of ``text`` removed but for its first occurrence.
 
@@ -93,16 +110,15 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
             repeated = batch.column(batch.num_columns - 1)
             texts, lines, removed = batch.column(at).to_pylist(), np.zeros(len(repeated), int), np.zeros(len(repeated), int)
             for first, end, data, offsets in text_chunks(batch.column(at)):
-                starts, _, _, by_document = line_spans(data, offsets)
+                starts, _, words, by_document = line_spans(data, offsets)
                 lines[first:end] = np.diff(by_document)
                 for i in range(first, end):
                     if repeated[i].as_py():
-                        own = np.concatenate((starts[by_document[i - first] : by_document[i - first + 1]], [offsets[i - first + 1]]))
-                        gone = np.zeros(len(own), bool)
-                        for j in range(WINDOW):
-                            gone[np.array(repeated[i].as_py()) + j] = True
+                        at_lines = slice(*by_document[i - first : i - first + 2])
+                        own = np.concatenate((starts[at_lines], [offsets[i - first + 1]]))
+                        gone = covered_lines(repeated[i].values.to_numpy(), words[at_lines])
                         removed[i] = gone.sum()
-                        texts[i] = b"".join(data[a:b].tobytes() for a, b, g in zip(own[:-1], own[1:], gone, strict=False) if not g).decode()
+                        texts[i] = b"".join(data[a:b].tobytes() for a, b, g in zip(own[:-1], own[1:], gone, strict=True) if not g).decode()
             columns = [*batch.columns[:-1], pa.array(lines), pa.array(removed)]
             columns[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns, names)

@@ -65,6 +65,17 @@ def test_repeated_passages_go_but_for_the_first(spark):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_passages_of_fifty_words_go_whatever_their_sentences(spark):
+    rng = np.random.default_rng(1)
+    words = lambda n: [f"word{i}" for i in rng.integers(0, 9000, n)]
+    for length in (1, 5, 12, 17, 26, 60):
+        passages = [" ".join(w + "." * (i % length == length - 1) for i, w in enumerate(words(55))) for _ in range(20)]
+        rows = [(2 * i + j, " ".join((*words(40), p, *words(40)))) for i, p in enumerate(passages) for j in (0, 1)]
+        cut = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed > 0").collect()
+        assert all(r.doc_id % 2 for r in cut) and len(cut) >= 19
+        assert all(len(r.text.split()) >= 80 for r in cut)
+
+
 def test_url_rules(spark):
     urls = ["http://WWW.Example.com/en/a?x", "https://a.example.com/en/", "http://x.com", "http://x.com/#/", None, "x.com/en/",
             "http://notexample.com/en/", "http://a.net/es/x/://b", "ftp://net/fr/", "http://a.net/de/", "http://x.com/", "http://x.com/"]
