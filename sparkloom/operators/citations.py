@@ -159,3 +159,20 @@ def pagerank(edges: DataFrame, iterations: int = 2, keep_all_nodes: bool = False
         ranks = nodes.join(ranks, "node", "left") \
             .select("node", F.coalesce("rank", F.lit(0.15)).alias("rank"))
     return ranks
+
+
+def co_cited(edges: DataFrame, at_least: int = 3) -> DataFrame:
+    """Pairs of patents ``a < b`` that at least ``at_least`` patents cite together: ``n`` and
+    the cosine ``similarity`` of their sets of citing patents.
+
+    A patent with fewer citations than that can't be in such a pair, so those go before
+    the pairs are made; pairs are counted map-side.
+    """
+    one = edges.where("citing IS NOT NULL AND cited IS NOT NULL").select("citing", "cited").distinct()
+    cites = one.groupBy("cited").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= at_least)
+    known = one.join(cites, "cited")
+    pairs = known.select("citing", F.col("cited").alias("a"), F.col("c").alias("ca")).join(
+        known.select("citing", F.col("cited").alias("b"), F.col("c").alias("cb")), "citing").where("a < b")
+    counted = pairs.groupBy("a", "b", "ca", "cb").agg(F.count(F.lit(1)).alias("n"))
+    return counted.where(F.col("n") >= at_least).select(
+        "a", "b", "n", (F.col("n") / F.sqrt(F.col("ca").cast("double") * F.col("cb"))).alias("similarity"))

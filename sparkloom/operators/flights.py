@@ -7,11 +7,11 @@ Inputs are raw legs with text fields as delivered; a leg redelivered under the s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkloom.functions.parsing import (
-    flag_is_one, folded_code, safe_date, strict_int, two_digit_month, unpadded_date_label,
+    INTEGER_PATTERN, flag_is_one, folded_code, safe_date, strict_int, two_digit_month, unpadded_date_label,
 )
 from sparkloom.operators.relational import previous_in_group
 from sparkloom.sources.tables import one_per_key
@@ -218,3 +218,23 @@ def typed_flight_load(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     quarantined = checked.where(F.col("reason").isNotNull()).select("record_id", "reason")
     return accepted, quarantined
+
+
+def carrier_delay_ranking(raw: DataFrame, carriers: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` carriers that arrive latest on average: rank, carrier, name, legs, mean_delay.
+
+    Codes are compared trimmed and in upper case. Legs without a whole number as arrival
+    delay don't count, and repeated records count once. Only the few ranked carriers
+    are numbered in one task.
+    """
+    clean = lambda c: F.upper(F.trim(c))
+    one = (raw.where(F.col("arr_delay").rlike(INTEGER_PATTERN))
+           .select("record_id", clean("unique_carrier").alias("carrier"), "arr_delay").distinct())
+    ranked = (one.groupBy("carrier").agg(F.count(F.lit(1)).alias("legs"),
+                                         F.avg(F.col("arr_delay").cast("double")).alias("mean_delay"))
+              .orderBy(F.col("mean_delay").desc(), "carrier").limit(n)
+              .withColumn("rank", F.row_number().over(Window.orderBy(F.col("mean_delay").desc(), "carrier"))))
+    names = (carriers.select(clean("code").alias("carrier"), clean("description").alias("name"))
+             .where("name != ''").groupBy("carrier").agg(F.max("name").alias("name")))
+    return ranked.join(names, "carrier", "left").select(
+        "rank", "carrier", F.coalesce("name", F.lit("UNKNOWN")).alias("name"), "legs", "mean_delay")

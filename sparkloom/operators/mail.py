@@ -156,3 +156,38 @@ def spam_pipeline(width: int = 10000, iterations: int = 100):
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=width)
     lr = LogisticRegression(featuresCol="tf", labelCol="label", maxIter=iterations)
     return Pipeline(stages=[tok, tf, lr])
+
+
+def parse_mail_lines(lines: DataFrame) -> DataFrame:
+    """``msg_id, label, body`` from (file_name, line): an id, a tab and the escaped body.
+
+    Files named ``spam-...`` hold spam (label 1), ``ham-...`` ham (0). In bodies ``\\\\`` stands
+    for a backslash, ``\\n`` for a line feed and ``\\r`` for a carriage return.
+    """
+    tab = F.instr("line", "\t")
+    between_backslashes = F.split(F.expr("substring(line, instr(line, '\t') + 1)"), r"\\\\")
+    plain = F.transform(between_backslashes, lambda x: F.replace(
+        F.replace(x, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    kind = F.substring_index("file_name", "-", 1)
+    return lines.where(tab > 0).select(
+        F.substring_index("line", "\t", 1).cast("bigint").alias("msg_id"),
+        F.when(kind == "spam", 1).when(kind == "ham", 0).alias("label"),
+        F.array_join(plain, "\\").alias("body"))
+
+
+def train_spam_model(mail: DataFrame, path: str, width: int = 10000) -> None:
+    """Fit the spam pipeline to mail filed as ham or spam and keep it at ``path``."""
+    known = mail.withColumn("body", F.coalesce("body", F.lit("")))
+    train = labelled_union(known.where("folder = 'spam'"), known.where("folder = 'ham'"))
+    spam_pipeline(width).fit(train).write().overwrite().save(path)
+
+
+def score_mail(mail: DataFrame, path: str) -> DataFrame:
+    """``msg_id``, spam ``probability`` and ``prediction`` by the model kept at ``path``."""
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.functions import vector_to_array
+
+    bodies = mail.select("msg_id", F.coalesce("body", F.lit("")).alias("body"))
+    chance = vector_to_array("probability")[1]
+    scored = PipelineModel.load(path).transform(bodies).select("msg_id", chance.alias("probability"))
+    return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("double"))

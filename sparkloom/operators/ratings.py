@@ -125,3 +125,37 @@ def mean_average_precision(current: DataFrame) -> DataFrame:
     ap = running.groupBy("user_id").agg(
         (F.sum(F.col("cum_one") / F.col("pos")) / F.count(F.lit(1))).alias("ap"))
     return ap.agg(F.avg("ap").alias("mean_ap"))
+
+
+def recommend_unseen(model, seen: DataFrame, k: int = 10) -> DataFrame:
+    """``user_id, rank, item_id, score``: each user's ``k`` best items outside ``seen``.
+
+    The best ``k + n`` items of a user who has seen ``n`` hold ``k`` unseen ones. Users are
+    grouped by that number, rounded up to a power of four, so that few heavy users
+    don't lengthen the lists of all others.
+    """
+    wanted = seen.groupBy("user_id").agg((F.count(F.lit(1)) + k).alias("wanted"))
+    most = wanted.agg(F.max("wanted")).first()[0] or 0
+    found, low, high = None, 0, 16
+    while low < most:
+        users = wanted.where((F.col("wanted") > low) & (F.col("wanted") <= high)).select("user_id")
+        lists = model.recommendForUserSubset(users, high).select("user_id", F.explode("recommendations").alias("r"))
+        found = lists if found is None else found.unionByName(lists)
+        low, high = high, 4 * high
+    if found is None:
+        return seen.sparkSession.createDataFrame([], "user_id bigint, rank int, item_id bigint, score double")
+    best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "item_id")
+    return (found.select(F.col("user_id").cast("bigint"), F.col("r.item_id").cast("bigint").alias("item_id"),
+                         F.col("r.rating").cast("double").alias("score"))
+            .join(seen.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("user_id", "rank", "item_id", "score"))
+
+
+def ranked_precision(ranked: DataFrame, relevant: DataFrame, k: int = 10) -> DataFrame:
+    """``map_at_k`` of (user_id, rank, hit) over the users of ``relevant`` (user_id, item_id)."""
+    running = Window.partitionBy("user_id").orderBy("rank")
+    hits = (ranked.where("hit").withColumn("precision", F.row_number().over(running) / F.col("rank"))
+            .groupBy("user_id").agg(F.sum("precision").alias("gained")))
+    return (relevant.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).join(hits, "user_id", "left")
+            .agg(F.avg(F.coalesce("gained", F.lit(0.0)) / F.least("n", F.lit(k))).alias("map_at_k")))

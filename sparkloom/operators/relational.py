@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def cumulative_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str],
                     sum_cols: Sequence[str], partitions: int | None = None,
                     prefix: str = "cum_") -> DataFrame:
@@ -119,25 +118,25 @@ def previous_in_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
 
 
 def multi_source_join(sources: Mapping[str, DataFrame], key: str, min_sources: int = 2) -> DataFrame:
-    """Keyed join of several named sources: per key, the cross product of the rows of the
-    sources that hold it, kept when at least ``min_sources`` sources do.
+    """Keyed join of several named sources: per key, every combination of one row from each
+    source that holds it, kept when at least ``min_sources`` sources do.
 
-    With two sources and ``min_sources=2`` this is an inner join. Payload columns are
-    prefixed with the source name; a missing source contributes NULLs. No cap applies to
-    large keys (the joins shuffle on the key and adaptive execution splits skew).
+    Payload columns are prefixed with the source name; a missing source contributes NULLs,
+    and NULL keys match nothing. A kept key gets a row of NULLs in each source that lacks it,
+    so that all joins are inner ones, whose large keys adaptive execution can split.
     """
-    names = list(sources)
-    frames = []
-    for name in names:
-        df = sources[name]
-        frames.append(df.select(F.col(key).alias("__key"), F.lit(True).alias(f"__has_{name}"),
-                                *[F.col(c).alias(f"{name}_{c}") for c in df.columns if c != key]))
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.join(frame, "__key", "full")
-    present = sum(F.coalesce(F.col(f"__has_{n}").cast("int"), F.lit(0)) for n in names)
-    return (out.where(F.col("__key").isNotNull() & (present >= min_sources))
-            .withColumnRenamed("__key", key).drop(*[f"__has_{n}" for n in names]))
+    held = None
+    for name, df in sources.items():
+        one = df.where(F.col(key).isNotNull()).select(key, F.lit(name).alias("__source")).distinct()
+        held = one if held is None else held.unionByName(one)
+    held = held.groupBy(key).agg(F.collect_set("__source").alias("__in")).where(F.size("__in") >= min_sources)
+    out = None
+    for name, df in sources.items():
+        named = df.select(key, *[F.col(c).alias(f"{name}_{c}") for c in df.columns if c != key])
+        lacking = held.where(~F.array_contains("__in", name)).select(key)
+        filled = named.unionByName(lacking, allowMissingColumns=True)
+        out = filled if out is None else out.join(filled, key)
+    return out
 
 
 def head_rows(df: DataFrame, n: int, order: Sequence[Column | str]) -> DataFrame:

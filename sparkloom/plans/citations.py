@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkloom.operators import citations as ops
+from sparkloom.operators import relational
 from sparkloom.session import work_dir
 from sparkloom.sources.files import write_key_value
 from sparkloom.sources.tables import read_table, with_row_key
@@ -123,3 +124,40 @@ MAX_CLAIMS_SQL = """
 SELECT CAST(coalesce(max(CASE WHEN regexp_full_match(claims, '[0-9]+') THEN TRY_CAST(claims AS BIGINT) END), 0) AS BIGINT) AS max_claims
 FROM patents
 """
+
+
+def co_cited_patents(spark: SparkSession, base: str, at_least: int = 3) -> DataFrame:
+    """Related patents: pairs that at least ``at_least`` patents cite together."""
+    return ops.co_cited(read_table(spark, base, "patent_citations"), at_least)
+
+
+def multi_source_join(spark: SparkSession, base: str) -> DataFrame:
+    """Patents, citations made and citations received, combined for each patent number that
+    at least two of these sources hold."""
+    edges = read_table(spark, base, "patent_citations")
+    joined = relational.multi_source_join({
+        "grant": read_table(spark, base, "patents").select("patent", "gyear", "country"),
+        "made": edges.select(F.col("citing").alias("patent"), F.col("cited").alias("cites")),
+        "received": edges.select(F.col("cited").alias("patent"), F.col("citing").alias("cited_by")),
+    }, "patent")
+    return joined.select("patent", F.col("grant_gyear").alias("gyear"), F.col("grant_country").alias("country"),
+                         F.col("made_cites").alias("cites"), F.col("received_cited_by").alias("cited_by"))
+
+
+CO_CITED_PATENTS_SQL = """
+WITH e AS (SELECT DISTINCT citing, cited FROM patent_citations WHERE citing IS NOT NULL AND cited IS NOT NULL),
+c AS (SELECT cited, count(*) AS c FROM e GROUP BY cited),
+p AS (SELECT x.cited AS a, y.cited AS b, count(*) AS n
+      FROM e x JOIN e y ON x.citing = y.citing AND x.cited < y.cited GROUP BY ALL HAVING count(*) >= 3)
+SELECT a, b, n, n / sqrt(ca.c::DOUBLE * cb.c) AS similarity
+FROM p JOIN c ca ON ca.cited = a JOIN c cb ON cb.cited = b
+"""
+
+MULTI_SOURCE_JOIN_SQL = """
+WITH p AS (SELECT patent, gyear, country, 1 AS in_p FROM patents WHERE patent IS NOT NULL),
+m AS (SELECT citing AS patent, cited AS cites, 1 AS in_m FROM patent_citations WHERE citing IS NOT NULL),
+r AS (SELECT cited AS patent, citing AS cited_by, 1 AS in_r FROM patent_citations WHERE cited IS NOT NULL)
+SELECT patent, gyear, country, cites, cited_by
+FROM p FULL JOIN m USING (patent) FULL JOIN r USING (patent)
+WHERE coalesce(in_p, 0) + coalesce(in_m, 0) + coalesce(in_r, 0) >= 2
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkloom.operators import flights as ops
 from sparkloom.session import work_dir
 from sparkloom.sources.files import (
-    read_delimited, read_xml, write_delimited, write_partitioned, write_xml,
+    read_delimited, read_xml, replace_when_done, write_delimited, write_partitioned, write_xml,
 )
 from sparkloom.sources.tables import read_table
 
@@ -16,6 +16,17 @@ MONTHLY_PROFILE_SCHEMA = ("month string, flights bigint, arr_on_time double, "
                           "arr_delayed double, dep_on_time double, dep_delayed double, "
                           "cancelled double, diverted double")
 
+# The fields of a raw airline leg, in the order in which its files hold them.
+LEG_FILE_SCHEMA = """
+record_id bigint, year int, month int, day_of_month int, day_of_week int, dep_time string, crs_dep_time int,
+arr_time string, crs_arr_time int, unique_carrier string, flight_num int, tail_num string,
+actual_elapsed_time string, crs_elapsed_time string, air_time string, arr_delay string, dep_delay string,
+origin string, dest string, distance string, taxi_in string, taxi_out string, cancelled string,
+cancellation_code string, diverted string, carrier_delay string, weather_delay string, nas_delay string,
+security_delay string, late_aircraft_delay string
+"""
+CARRIER_FILE_SCHEMA = "code string, description string"
+
 
 def monthly_delay_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per calendar month: legs and shares late / on time, cancelled, diverted.
@@ -77,9 +88,9 @@ def typed_flight_load(spark: SparkSession, base: str) -> DataFrame:
     Both tables are written as Parquet; the accepted legs are returned from the written
     table.
     """
-    accepted, quarantined = ops.typed_flight_load(read_table(spark, base, "flight_legs"))
+    raw = spark.read.schema(LEG_FILE_SCHEMA).parquet(f"{base.rstrip('/')}/flight_legs.parquet")
+    accepted, quarantined = ops.typed_flight_load(raw)
     out = work_dir(spark, "typed_flight_load")
-    from sparkloom.sources.files import replace_when_done
     replace_when_done(spark, out + "/legs",
                       lambda tmp: accepted.write.mode("overwrite").parquet(tmp))
     replace_when_done(spark, out + "/quarantine",
@@ -87,11 +98,19 @@ def typed_flight_load(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out + "/legs")
 
 
-def flights_by_month_export(spark: SparkSession, base: str) -> DataFrame:
-    """Raw legs written unchanged into one folder per month; returns rows per month read
-    back from the written folders."""
+def carrier_delay_ranking(spark: SparkSession, legs: str, carriers: str, n: int = 10) -> DataFrame:
+    """The ``n`` carriers that arrive latest on average, from comma-separated files with header
+    lines: airline legs at ``legs`` and carrier descriptions at ``carriers``."""
+    text = {"multiLine": True, "escape": '"', "null_value": r"\N"}
+    return ops.carrier_delay_ranking(read_delimited(spark, legs, LEG_FILE_SCHEMA, **text),
+                                     read_delimited(spark, carriers, CARRIER_FILE_SCHEMA, **text), n)
+
+
+def flights_by_month_export(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Raw legs written unchanged into one folder per month under ``target``; returns rows per
+    month read back from the written folders."""
     raw = read_table(spark, base, "flight_legs")
-    out = work_dir(spark, "flights_by_month_export") + "/by_month"
+    out = target or work_dir(spark, "flights_by_month_export") + "/by_month"
     write_partitioned(raw, "month", out)
     written = spark.read.parquet(out)
     return written.groupBy(F.col("month").cast("int").alias("month")) \

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkloom.operators import logs as ops
+from sparkloom.operators.sessions import parse_sessions
 from sparkloom.reporting import report
 from sparkloom.session import work_dir
 from sparkloom.sources.files import (
@@ -213,3 +214,14 @@ SELECT log_id, line FROM lines WHERE contains(line, 'error')
 """
 
 COMPACT_LOG_FILES_SQL = "SELECT log_id, collector, event_ts, ingest_ts, line FROM netlog"
+
+
+def log_sessions(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Write log lines as typed sessions to ``<folder>/sessions`` and the ids of lines that
+    aren't sound, each with a reason, to ``<folder>/set_aside``; return the sessions."""
+    folder = folder or work_dir(spark, "log_sessions")
+    parsed = stage(parse_sessions(read_table(spark, base, "netlog")))
+    sessions = stage(parsed.where("reason IS NULL").drop("reason"), folder + "/sessions")
+    stage(parsed.where("reason IS NOT NULL").select("log_id", "reason"), folder + "/set_aside")
+    parsed.unpersist()
+    return sessions

@@ -154,13 +154,30 @@ SELECT 'b', CAST(count_if(contains(body, 'b')) AS BIGINT) FROM mail_messages
 """
 
 
-def spam_classifier(spark: SparkSession, base: str, width: int = 10000) -> DataFrame:
+def spam_classifier(spark: SparkSession, base: str, width: int = 10000,
+                    model_path: str | None = None) -> DataFrame:
     """Train on labelled mail (spam and ham unioned with labels 1 and 0), keep the fitted
-    pipeline for scoring new mail, and predict every message."""
+    pipeline at ``model_path`` for scoring new mail, and predict every message."""
     mail = _mail(spark, base)
     train = ops.labelled_union(mail.where(F.col("folder") == "spam"),
                                mail.where(F.col("folder") == "ham"))
     model = ops.spam_pipeline(width).fit(train)
-    folder = work_dir(spark, "spam_classifier")
-    model.write().overwrite().save(folder + "/model")
+    model.write().overwrite().save(model_path or work_dir(spark, "spam_classifier") + "/model")
     return model.transform(train).select("msg_id", "label", "prediction")
+
+
+def load_mail_files(spark: SparkSession, path: str) -> DataFrame:
+    """One labelled row per message of the ``ham-*.txt`` and ``spam-*.txt`` files at ``path``."""
+    lines = spark.read.option("lineSep", "\n").text(path, pathGlobFilter="{ham,spam}-*.txt")
+    return ops.parse_mail_lines(lines.select(F.col("_metadata.file_name"), F.col("value").alias("line")))
+
+
+def score_new_mail(spark: SparkSession, base: str, cutoff: str = "2026-01-01 00:00:00Z",
+                   model_path: str | None = None) -> DataFrame:
+    """Train a spam model on mail received before ``cutoff``, keep it at ``model_path``, and
+    score all other mail with the kept model."""
+    mail = _mail(spark, base)
+    model_path = model_path or work_dir(spark, "score_new_mail") + "/model"
+    earlier = F.coalesce(F.col("received_at") < F.lit(cutoff).cast("timestamp"), F.lit(False))
+    ops.train_spam_model(mail.where(earlier), model_path)
+    return ops.score_mail(mail.where(~earlier), model_path)

@@ -10,7 +10,7 @@ from sparkloom.operators import evaluate, features, models
 from sparkloom.operators.relational import random_split
 from sparkloom.reporting import report
 from sparkloom.session import work_dir
-from sparkloom.sources.files import read_delimited, write_delimited
+from sparkloom.sources.files import read_delimited, write_lines
 from sparkloom.sources.tables import read_table
 
 
@@ -57,12 +57,10 @@ def pca_project(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     comma-separated text."""
     proj, comps = features.pca_project(_examples(spark, base), k)
     folder = work_dir(spark, "pca_project")
-    comp_df = spark.createDataFrame([(j, ",".join(repr(x) for x in c)) for j, c in enumerate(comps)],
-                                    "component int, values string")
-    write_delimited(comp_df, folder + "/components", sep="\t", single_file=True)
-    write_delimited(proj.select("urlid", F.array_join(F.transform(
-        "projection", lambda x: x.cast("string")), ",").alias("projection")),
-        folder + "/projections", sep="\t")
+    comp_df = spark.createDataFrame([(",".join(map(repr, (j, *map(float, c)))),) for j, c in enumerate(comps)], "line string")
+    write_lines(comp_df, "line", folder + "/components", single_file=True)
+    write_lines(proj.select(F.concat_ws(",", F.col("urlid").cast("string"), F.col("projection").cast("array<string>"))
+                            .alias("line")), "line", folder + "/projections")
     return proj
 
 

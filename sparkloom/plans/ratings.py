@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from sparkloom.operators import ratings as ops
 from sparkloom.operators.evaluate import regression_report
-from sparkloom.operators.relational import hash_uniform
 from sparkloom.operators.vectors import similar_vectors
 from sparkloom.reporting import report
 from sparkloom.session import work_dir
-from sparkloom.sources.files import replace_when_done
+from sparkloom.sources.files import path_exists, replace_when_done, stage
 from sparkloom.sources.tables import read_table
 
 
@@ -27,18 +26,12 @@ def upsert_into(spark: SparkSession, target_path: str, feed: DataFrame, exists:
     replace_when_done(spark, target_path, lambda tmp: merged.write.mode("overwrite").parquet(tmp))
 
 
-def ratings_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the rating feed into a current-ratings table.
-
-    The feed is merged in two batches (split by a hash of the user), then merged again
-    whole; the second merge leaves the table unchanged. Returns the table as stored.
-    """
-    feed = read_table(spark, base, "movie_ratings")
-    path = work_dir(spark, "ratings_upsert") + "/current"
-    half = hash_uniform("user_id", seed=5) < 0.5
-    upsert_into(spark, path, feed.where(half), exists=False)
-    upsert_into(spark, path, feed.where(~half), exists=True)
-    upsert_into(spark, path, feed, exists=True)
+def ratings_upsert(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Merge the rating feed into the current-ratings table at ``target``: changed pairs are
+    updated and new ones inserted. Returns the table as stored; merging a feed again
+    changes nothing."""
+    path = target or work_dir(spark, "ratings_upsert") + "/current"
+    upsert_into(spark, path, read_table(spark, base, "movie_ratings"), exists=path_exists(spark, path))
     return spark.read.parquet(path)
 
 
@@ -134,3 +127,23 @@ c AS (SELECT vec_id, list_dot_product(e, qe) / (sqrt(list_dot_product(e, e)) * s
 SELECT vec_id, CAST(row_number() OVER (ORDER BY cosine DESC, vec_id) AS INTEGER) AS rank, cosine
 FROM c ORDER BY cosine DESC, vec_id LIMIT 10
 """
+
+
+def recommender_holdout(spark: SparkSession, base: str, cutoff: str = "2026-01-01 00:00:00Z", k: int = 10,
+                        rank: int = 50, iterations: int = 10, reg: float = 0.01) -> DataFrame:
+    """Recommend titles that users hadn't rated before ``cutoff`` and mark those that they
+    rated later; the mean average precision is reported beside the recommendations."""
+    feed = read_table(spark, base, "movie_ratings")
+    before = F.col("rated_at") < F.lit(cutoff).cast("timestamp")
+    folder = work_dir(spark, "recommender_holdout")
+    earlier = stage(ops.latest_valid(feed.where(before)), folder + "/earlier")
+    later = ops.latest_valid(feed.where(~before)).select("user_id", "item_id", F.lit(True).alias("rated"))
+    model = ops.fit_als(earlier, rank, iterations, reg)
+    ranked = ops.recommend_unseen(model, earlier, k).join(later, ["user_id", "item_id"], "left").select(
+        "user_id", "rank", "item_id", "score", F.coalesce("rated", F.lit(False)).alias("hit"))
+    ranked = stage(ranked, folder + "/recommendations")
+    new = (later.join(earlier, ["user_id", "item_id"], "left_anti")
+           .join(earlier.select("user_id").distinct(), "user_id", "left_semi"))
+    score = ops.ranked_precision(ranked, new, k).first()["map_at_k"]
+    report(spark, folder, "recommender_holdout", {"map_at_k": score})
+    return ranked

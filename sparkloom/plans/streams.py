@@ -1,8 +1,9 @@
 """Streaming jobs over the ``netlog`` table read as a file stream.
 
 Each job runs its stream until all available input is processed (``availableNow``), then
-returns the sink's contents as a batch DataFrame. The same functions run continuously with
-``available_now=False`` and a one-second trigger.
+returns the sink's contents as a batch DataFrame. Output and checkpoint lie in ``folder``: a
+later call with the same folder goes on where the last one stopped. Without one each call
+starts afresh in the session's working folder.
 """
 
 from __future__ import annotations
@@ -24,43 +25,54 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def stream_grep(spark: SparkSession, base: str, needle: str = "error") -> DataFrame:
-    folder = work_dir(spark, "stream_grep")
+def stream_grep(spark: SparkSession, base: str, needle: str = "error",
+                folder: str | None = None) -> DataFrame:
+    folder = folder or work_dir(spark, "stream_grep")
     _run(ns.start_grep(_source(spark, base), folder + "/out", folder + "/checkpoint", needle,
                        available_now=True))
     return spark.read.schema("log_id bigint, ingest_ts timestamp, line string").parquet(folder + "/out")
 
 
 def stream_edge_counts(spark: SparkSession, base: str, width: str = "1 second",
-                       delay: str = "1 hour") -> DataFrame:
-    folder = work_dir(spark, "stream_edge_counts")
+                       delay: str = "1 hour", folder: str | None = None) -> DataFrame:
+    folder = folder or work_dir(spark, "stream_edge_counts")
     counts = ns.windowed_edge_counts(_source(spark, base), width, None, delay)
     _run(ns.start_window_counts(counts, folder + "/out", folder + "/checkpoint", available_now=True))
     return ns.read_window_counts(spark, folder + "/out")
 
 
 def stream_recent_edges(spark: SparkSession, base: str, width: str = "10 minutes",
-                        slide: str = "1 minute", delay: str = "1 hour") -> DataFrame:
-    folder = work_dir(spark, "stream_recent_edges")
+                        slide: str = "1 minute", delay: str = "1 hour",
+                        folder: str | None = None) -> DataFrame:
+    folder = folder or work_dir(spark, "stream_recent_edges")
     counts = ns.windowed_edge_counts(_source(spark, base), width, slide, delay)
     _run(ns.start_window_counts(counts, folder + "/out", folder + "/checkpoint", available_now=True))
     return ns.read_window_counts(spark, folder + "/out")
 
 
-def stream_snapshot_sink(spark: SparkSession, base: str) -> DataFrame:
-    folder = work_dir(spark, "stream_snapshot_sink")
+def stream_snapshot_sink(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    folder = folder or work_dir(spark, "stream_snapshot_sink")
     _run(ns.start_snapshot_sink(_source(spark, base), folder + "/out", folder + "/checkpoint",
                                 available_now=True))
     return ns.read_snapshot_counts(spark, folder + "/out")
 
 
-def log_dedup_ingest(spark: SparkSession, base: str) -> DataFrame:
-    folder = work_dir(spark, "log_dedup_ingest")
+def log_dedup_ingest(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    folder = folder or work_dir(spark, "log_dedup_ingest")
     _run(ns.start_dedup_ingest(_source(spark, base), folder + "/table", folder + "/checkpoint",
                                available_now=True))
     return ns.read_ingested(spark, folder + "/table")
 
 
+def stream_scan_alerts(spark: SparkSession, base: str, width: str = "1 day", at_least: int = 20,
+                       delay: str = "1 hour", folder: str | None = None) -> DataFrame:
+    """Sources that contacted at least ``at_least`` different targets within a window."""
+    folder = folder or work_dir(spark, "stream_scan_alerts")
+    alerts = ns.scan_alerts(_source(spark, base), width, at_least, delay)
+    _run(ns.start_window_counts(alerts, folder + "/out", folder + "/checkpoint", available_now=True))
+    return ns.read_scan_alerts(spark, folder + "/out")
+
+
 _LINES = "lines AS (SELECT DISTINCT ON (log_id) * FROM netlog)"
 
 STREAM_GREP_SQL = "SELECT log_id, ingest_ts, line FROM netlog WHERE contains(line, 'error')"
@@ -97,3 +109,15 @@ w AS (SELECT time_bucket(INTERVAL '1 minute', event_ts) - r.i * INTERVAL '1 minu
 SELECT ws AS window_start, ws + INTERVAL '10 minutes' AS window_end, src, dst, CAST(count(*) AS BIGINT) AS n
 FROM w GROUP BY ws, src, dst
 """
+
+STREAM_SCAN_ALERTS_SQL = """
+WITH f AS (
+  SELECT time_bucket(INTERVAL '1 day', event_ts) AS ws,
+         list_filter(string_split(line, ','), lambda x: starts_with(x, 'srcip='))[1][7:] AS src,
+         list_filter(string_split(line, ','), lambda x: starts_with(x, 'dstip='))[1][7:] AS address,
+         list_filter(string_split(line, ','), lambda x: starts_with(x, 'dstport='))[1][9:] AS port
+  FROM netlog WHERE event_ts IS NOT NULL AND ingest_ts <= event_ts + INTERVAL 1 HOUR)
+SELECT ws AS window_start, ws + INTERVAL '1 day' AS window_end, src, count(DISTINCT (address, port)) AS targets
+FROM f WHERE src IS NOT NULL AND address IS NOT NULL AND port IS NOT NULL
+GROUP BY ws, src HAVING count(DISTINCT (address, port)) >= 20
+"""

@@ -2,13 +2,15 @@
 sequence files, partitioned and compacted output.
 
 Writers go to a temporary sibling folder and rename it over the target only after the
-write has committed, so a failed or killed job never leaves a half-written target.
+write has committed, so a failed or killed job never leaves a half-written target. Earlier
+output isn't deleted: it stays beside the target under a dated name.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +26,13 @@ def read_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def read_delimited(spark: SparkSession, path: str | list[str], schema: StructType | str,
                    sep: str = ",", header: bool = True, null_value: str | None = None,
-                   quote: str = '"') -> DataFrame:
-    """Delimited records under a declared schema (never inferred); header lines skipped."""
+                   quote: str = '"', **options: str | bool) -> DataFrame:
+    """Delimited records under a declared schema (never inferred); header lines skipped.
+
+    Further ``options`` go to Spark's CSV reader, such as ``multiLine`` and ``escape``.
+    """
     reader = spark.read.schema(schema).option("sep", sep).option("header", header) \
-        .option("quote", quote).option("mode", "PERMISSIVE")
+        .option("quote", quote).option("mode", "PERMISSIVE").options(**options)
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     return reader.csv(path)
@@ -70,21 +75,24 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _fs(spark, path)
+    return fs.exists(jpath)
+
+
 def replace_when_done(spark: SparkSession, target: str, write) -> str:
-    """Run ``write(tmp_path)`` and then move the result over ``target``.
+    """Run ``write(tmp_path)`` and then put the result in the place of ``target``.
 
-    The temporary folder is a sibling made by this call; the old target is removed only
-    after the new output exists.
+    What stood there is kept as ``<target>.before-<UTC time>``, to be removed by its owner.
     """
     tmp = f"{target.rstrip('/')}.__writing_{uuid.uuid4().hex}"
     write(tmp)
     fs, jtarget, jvm = _fs(spark, target)
     jtmp = jvm.org.apache.hadoop.fs.Path(tmp)
     if fs.exists(jtarget):
-        old = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}.__old_{uuid.uuid4().hex}")
-        fs.rename(jtarget, old)
+        now = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
+        fs.rename(jtarget, jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}.before-{now}"))
         fs.rename(jtmp, jtarget)
-        fs.delete(old, True)
     else:
         parent = jtarget.getParent()
         if parent is not None and not fs.exists(parent):

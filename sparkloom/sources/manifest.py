@@ -1,8 +1,8 @@
 """Parallel fetch of a URL manifest into a target folder.
 
 The manifest is a DataFrame of URLs, spread over tasks; each task fetches its URLs and
-writes ``<dest>/<basename>`` through a temporary name that is renamed once complete, so a
-lost task never leaves a partial file. Files already present are skipped, which makes a
+writes ``<dest>/<host>/<path>`` through a temporary name that is renamed once complete, so
+files of one name from different places stay apart and a lost task never leaves a partial file. Files already present are skipped, which makes a
 rerun resume where the last one stopped.
 """
 
@@ -22,17 +22,22 @@ from pyspark.sql import functions as F
 RESULT_SCHEMA = "url string, path string, bytes bigint, status string"
 
 
-def _basename(url: str) -> str:
-    name = os.path.basename(urllib.parse.urlparse(url).path.rstrip("/"))
-    return name or "index"
+def _place(url: str) -> str:
+    """Where a URL's file goes below the target folder; a query is part of the file's name."""
+    parts = urllib.parse.urlsplit(url)
+    folders = [p for p in urllib.parse.unquote(parts.path).split("/") if p not in ("", ".", "..")] or ["index"]
+    if parts.query:
+        folders[-1] += "?" + parts.query.replace("/", "%2F")
+    return os.path.join(parts.netloc or "local", *folders)
 
 
 def _fetch_one(url: str, dest: str, timeout: float) -> tuple[str, str, int | None, str]:
-    target = os.path.join(dest, _basename(url))
+    target = os.path.join(dest, _place(url))
     if os.path.exists(target):
         return url, target, os.path.getsize(target), "skipped"
     tmp = f"{target}.part-{uuid.uuid4().hex}"
     try:
+        os.makedirs(os.path.dirname(target), exist_ok=True)
         with urllib.request.urlopen(url, timeout=timeout) as src, open(tmp, "wb") as out:
             shutil.copyfileobj(src, out)
         os.replace(tmp, target)
@@ -53,7 +58,6 @@ def ingest_manifest(manifest: DataFrame, dest: str, url_col: str = "url",
         .distinct().repartition(n)
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.makedirs(local_dest, exist_ok=True)
         for pdf in batches:
             rows = [_fetch_one(u, local_dest, timeout) for u in pdf["url"]]
             yield pd.DataFrame(rows, columns=["url", "path", "bytes", "status"]) \

@@ -16,6 +16,7 @@ from pyspark.sql.types import (
 )
 
 from sparkloom.functions.network import dot_edge_line, endpoints
+from sparkloom.sources.files import path_exists
 
 # Declared schema of a log stream.
 NETLOG_SCHEMA = StructType([
@@ -107,6 +108,35 @@ def read_window_counts(spark: SparkSession, out_path: str) -> DataFrame:
     return latest.select("window_start", "window_end", "src", "dst", F.col("n").cast("bigint"))
 
 
+# ------------------------------------------------------------------ scan alerts
+
+def scan_alerts(stream: DataFrame, width: str = "1 day", at_least: int = 20,
+                delay: str = "1 hour") -> DataFrame:
+    """Per window, sources with at least ``at_least`` different (address, port) targets.
+
+    Each target is kept once per window and source, so repeated lines and connections add
+    neither counts nor state, and the state goes once a window can no longer change.
+    """
+    def field(key: str):
+        found = F.filter(F.split("line", ","), lambda f: f.startswith(f"{key}="))
+        return F.substring(F.get(found, F.lit(0)), len(key) + 2, 1 << 30)
+
+    targets = (on_time(stream, delay).withWatermark("event_ts", f"{delay} 1 second")
+               .select(F.window("event_ts", width).alias("w"), field("srcip").alias("src"),
+                       field("dstip").alias("address"), field("dstport").alias("port"))
+               .where("src IS NOT NULL AND address IS NOT NULL AND port IS NOT NULL")
+               .dropDuplicates(["w", "src", "address", "port"]))
+    return targets.groupBy("w", "src").count().where(F.col("count") >= at_least).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        "src", F.col("count").alias("targets"))
+
+
+def read_scan_alerts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The final number of targets of every alert; it only grows from batch to batch."""
+    return spark.read.parquet(out_path).groupBy("window_start", "window_end", "src").agg(
+        F.max("targets").alias("targets"))
+
+
 # ------------------------------------------------------------------ per-batch snapshots
 
 def start_snapshot_sink(stream: DataFrame, out_path: str, checkpoint: str,
@@ -155,7 +185,7 @@ def start_dedup_ingest(stream: DataFrame, table_path: str, checkpoint: str,
     def write_batch(df: DataFrame, batch_id: int) -> None:
         batch = event_date(df.dropDuplicates(["log_id"])).cache()
         fresh = batch
-        if _exists(spark, table_path):
+        if path_exists(spark, table_path):
             existing = spark.read.schema(INGESTED_SCHEMA).parquet(table_path)
             dates = [r[0] for r in batch.select("event_date").distinct().collect()]
             stored = existing.where(F.col("event_date").isin(dates)).select("event_date", "log_id")
@@ -167,13 +197,6 @@ def start_dedup_ingest(stream: DataFrame, table_path: str, checkpoint: str,
     return _trigger(writer, available_now, interval).start()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(
         "log_id", "collector", "event_ts", "ingest_ts", "line", "event_date")
