@@ -15,8 +15,8 @@ import pyarrow as pa
 
 from sparkloom.llm.textarrays import text_chunks
 
-#: Words a worker remembers before it starts afresh: some 200 MB.
-REMEMBERED_WORDS = 1_000_000
+#: Words a worker remembers before it starts afresh: some 100 MB.
+REMEMBERED_WORDS = 500_000
 _encoders: dict[tuple[str, int], Encoder] = {}
 
 
