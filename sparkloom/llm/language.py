@@ -1,7 +1,8 @@
 """Language identification with string kernels.
 
 Two texts are alike as far as they have the same short byte sequences (a blended-spectrum
-presence kernel, normalised by length). Kernel ridge regression, one language against the
+presence kernel, normalised by length). Long texts are compared piece by piece, and the values
+of all their pieces averaged. Kernel ridge regression, one language against the
 rest, is fitted on the kernel's values at landmark documents (the Nyström approximation). As
 everything after the presence of sequences is linear, the fitted model is one matrix, and
 texts are scored by multiplying batches of presence vectors with it.
@@ -23,6 +24,8 @@ from sparkloom.llm.textarrays import gram_buckets, lower_ascii, text_chunks
 
 GRAM_SIZES = (1, 2, 3, 4)
 BITS = 13
+#: Most bytes of text in one presence vector, as more would fill its buckets, and most vectors at once.
+PIECE, PIECES = 4096, 512
 UNKNOWN = "und"
 
 
@@ -40,13 +43,27 @@ class LanguageModel:
 
 
 def presence_rows(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-    """(first row, unit vectors of the sequences present) for runs of texts."""
+    """(first row, mean of the unit vectors of the sequences present in each piece) for runs of texts."""
     for first, end, data, offsets in text_chunks(texts, most_rows=512):
+        data, sizes = lower_ascii(data), np.diff(offsets)
+        pieces = np.maximum(-(-sizes // PIECE), 1)
+        text = np.repeat(np.arange(end - first), pieces)
+        place = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        starts = offsets[text] + sizes[text] * place // pieces[text]
+        # Sequences that begin in a piece may end in the next.
+        ends = np.minimum(offsets[text] + sizes[text] * (place + 1) // pieces[text] + max(GRAM_SIZES) - 1, offsets[text + 1])
         rows = np.zeros((end - first, 1 << BITS), np.float32)
-        data = lower_ascii(data)
-        for size in GRAM_SIZES:
-            rows[gram_buckets(data, offsets, size, BITS)] = 1
-        yield first, rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+        for i in range(0, len(text), PIECES):
+            run = slice(i, i + PIECES)
+            part = np.concatenate([data[a:b] for a, b in zip(starts[run], ends[run], strict=True)])
+            bounds = np.concatenate(([0], np.cumsum(ends[run] - starts[run])))
+            present = np.zeros((len(bounds) - 1, 1 << BITS), np.float32)
+            for size in GRAM_SIZES:
+                present[gram_buckets(part, bounds, size, BITS)] = 1
+            present /= np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
+            owners, firsts = np.unique(text[run], return_index=True)
+            rows[owners] += np.add.reduceat(present, firsts)
+        yield first, rows / pieces[:, None].astype(np.float32)
 
 
 def fit(texts: pa.Array, languages: list[str], landmarks: int = 256, ridge: float = 1e-3) -> LanguageModel:

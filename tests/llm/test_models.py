@@ -22,6 +22,33 @@ def test_language_of_held_out_texts(documents):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_language_of_long_held_out_texts(spark, documents):
+    model = language.train(documents.where(fold("doc_id", 4) != 2))
+    held_out = documents.where((fold("doc_id", 4) == 2) & F.col("lang").isNotNull()).select("lang", "text").toPandas()
+    joined = {lang: "\n".join(texts) for lang, texts in held_out.groupby("lang")["text"]}
+    rows = [(lang, (text * (500_000 // len(text) + 1))[:500_000]) for lang, text in joined.items()]
+    found = language.identify(spark.createDataFrame(rows, "lang string, text string"), model).collect()
+    assert all(r.lang == r.lang_pred and r.score > 0.9 for r in found)
+
+
+def test_language_of_long_texts_with_many_sequences(spark):
+    # Made-up languages of the same letters, each with its own frequencies.
+    rng = np.random.default_rng(2)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz"))
+    shares = {lang: rng.dirichlet(np.full(26, 4.0)) for lang in ("aa", "bb", "cc", "dd")}
+
+    def prose(lang, n):
+        drawn = rng.choice(letters, n, p=shares[lang])
+        drawn[rng.random(n) < 0.17] = " "
+        return "".join(drawn)
+
+    labelled = [(prose(lang, int(n)), lang) for n in rng.integers(500, 6000, 60) for lang in shares]
+    model = language.fit(pa.array([t for t, _ in labelled]), [lang for _, lang in labelled])
+    rows = [(lang, prose(lang, n)) for lang in shares for n in (3000, 50_000, 500_000, 3_000_000)]
+    found = language.identify(spark.createDataFrame(rows, "lang string, text string"), model).collect()
+    assert all(r.lang == r.lang_pred and r.score > 0.5 for r in found)
+
+
 def test_odd_texts_have_no_language(spark):
     model = language.fit(pa.array(["the cat and the dog", "der Hund und die Katze"]), ["en", "de"])
     docs = spark.createDataFrame([(1, None, 3, "x"), (None, "", 3, "x"), (3, "12 + 4 !", 3, "x"), (4, "und die", 3, "x")],
