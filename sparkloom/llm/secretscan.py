@@ -1,8 +1,8 @@
 """Find secrets in texts, also where they hide in encoded layers.
 
-A text is scanned as it stands. Then its URL escapes, Unicode escapes, base64 runs and
-compressed data are unwrapped in place and the result is scanned again, layer by layer, until
-nothing changes or a layer comes back. Every find is mapped to the characters of the original
+A text is scanned as it stands. Then its URL escapes, its Unicode escapes, and its base64 runs
+with compressed data in them are unwrapped in place, one kind after the other, and the text is
+scanned again after each, until nothing changes or a layer comes back. Every find is mapped to the characters of the original
 text that it came from.
 """
 
@@ -124,17 +124,18 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
         changed = False
         for decoder in _DECODERS:
             text, parts = _unwrap(text, *decoder)
-            if parts:
-                changed = True
-                steps.append((parts, [p[0] for p in parts]))
-        layer = hashlib.sha256(text.encode("utf-8", "replace")).digest() if changed else b""
+            if not parts:
+                continue
+            changed = True
+            steps.append((parts, [p[0] for p in parts]))
+            for span in scan(text):
+                for parts, starts in reversed(steps):
+                    span = _back(span, parts, starts)
+                found.add(span)
+        layer = hashlib.sha256(text.encode("utf-8", "replace")).digest()
         if not changed or layer in seen:
             return base, sorted(found)
         seen.add(layer)
-        for span in scan(text):
-            for parts, starts in reversed(steps):
-                span = _back(span, parts, starts)
-            found.add(span)
 
 
 def _listed(spans: list[Span]) -> str:

@@ -40,6 +40,11 @@ def test_secrets_in_layers():
     assert found("100%25 sure, \\u0041 %zz thehetionthatonthesh")[1] == []
 
 
+def test_secrets_that_the_next_layer_would_hide():
+    assert found("token%3DdXNlcjpwYXNzd29yZA==")[1] == ["token%3DdXNlcjpwYXNzd29yZA=="]
+    assert found("token\\u003ddXNlcjpwYXNzd29yZA==")[1] == ["token\\u003ddXNlcjpwYXNzd29yZA=="]
+
+
 def test_secret_rows(spark):
     docs = spark.createDataFrame([(1, None, 0), (None, "token=abcdef", 0), (1, "", 0)], "doc_id long, text string, spans int")
     rows = sorted(map(tuple, scan_documents(docs).collect()), key=str)
