@@ -40,13 +40,20 @@ def scan(text: str) -> list[Span]:
     return sorted(found + [(m.start(), 2, m.end()) for m in _HEX.finditer(text)])
 
 
+def _is_packed(raw: bytes) -> bool:
+    """Whether bytes begin like gzip or zlib data; text that begins with an x does so too."""
+    return raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78"
+
+
 def _readable(raw: bytes) -> str | None:
-    """The text in some bytes, unwrapped if they are compressed; None if they aren't text."""
-    if raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78":
+    """The text in some bytes, unwrapped as often as they are compressed; None if they aren't text."""
+    seen: set[bytes] = set()
+    while _is_packed(raw) and (layer := hashlib.sha256(raw).digest()) not in seen:
+        seen.add(layer)
         try:
             raw = zlib.decompress(raw, 47)
         except zlib.error:
-            return None
+            break
     try:
         text = raw.decode()
     except UnicodeDecodeError:

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import re
+import zlib
 
 import numpy as np
 
@@ -45,6 +46,12 @@ def test_secrets_that_the_next_layer_would_hide():
     assert found("token\\u003ddXNlcjpwYXNzd29yZA==")[1] == ["token\\u003ddXNlcjpwYXNzd29yZA=="]
 
 
+def test_secrets_in_text_that_looks_compressed_and_in_data_compressed_twice():
+    for raw in (b"x-api_key: abcdef123456", gzip.compress(zlib.compress(gzip.compress(PLAIN.encode()))), zlib.compress(b"x-" + PLAIN.encode())):
+        run = base64.b64encode(raw).decode()
+        assert found(f"see {run} ok")[1] == [run]
+
+
 def test_secret_rows(spark):
     docs = spark.createDataFrame([(1, None, 0), (None, "token=abcdef", 0), (1, "", 0)], "doc_id long, text string, spans int")
     rows = sorted(map(tuple, scan_documents(docs).collect()), key=str)
