@@ -8,12 +8,11 @@ text that it came from.
 
 from __future__ import annotations
 
-import base64
 import binascii
 import hashlib
 import re
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -27,7 +26,12 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+LEAST_BASE64 = 16
+_BASE64 = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{LEAST_BASE64},}}={{0,2}}")
+_STANDARD = str.maketrans("-_", "+/")
+
+#: Decoded texts and the characters that each came from; None for characters that stay.
+Pieces = list[tuple[str | None, int]]
 
 Span = tuple[int, int, int]
 
@@ -61,32 +65,75 @@ def _readable(raw: bytes) -> str | None:
     return text if text and all(c.isprintable() or c.isspace() for c in text) else None
 
 
-def _url(run: str) -> list[tuple[str, int]] | None:
+def _url(run: str) -> Pieces | None:
     raw = bytes.fromhex(run.replace("%", ""))
     text = raw.decode("utf-8", "ignore")
     return [(c, 3 * len(c.encode())) for c in text] if text.encode() == raw else None
 
 
-def _unicode(run: str) -> list[tuple[str, int]] | None:
+def _unicode(run: str) -> Pieces | None:
     units = b"".join(bytes.fromhex(u) for u in run.split("\\u")[1:])
     text = units.decode("utf-16-be", "ignore")
     return [(c, 3 * len(c.encode("utf-16-be"))) for c in text] if text.encode("utf-16-be") == units else None
 
 
-def _base64(run: str) -> list[tuple[str, int]] | None:
-    try:
-        text = _readable(base64.b64decode(run.rstrip("=") + "=" * (-len(run.rstrip("=")) % 4), b"-_" if re.search("[-_]", run) else None))
-    except (binascii.Error, ValueError):
-        return None
-    return [(text, len(run))] if text else None
-
+def _part(run: str, start: int, ends: list[int]) -> tuple[str, int] | None:
+    """The text in the longest part of a base64 run from ``start`` to one of ``ends``, and that end.
 
-_DECODERS: tuple[tuple[str, re.Pattern[str], Callable[[str], list[tuple[str, int]] | None]], ...] = (
+    Only as much is decoded as may be text or compressed data, so many parts take no longer than one.
+    """
+    size = 64
+    while True:
+        chars = run[start : start + size]
+        chars = chars[: len(chars) - (len(chars) % 4 == 1)]
+        raw = binascii.a2b_base64(chars + "=" * (-len(chars) % 4))
+        more = start + size < len(run)
+        size *= 4
+        if _is_packed(raw):
+            stream = zlib.decompressobj(47)
+            try:
+                stream.decompress(raw)
+            except zlib.error:
+                pass
+            else:
+                if stream.eof:
+                    text = _readable(raw)
+                    used = -(-4 * (len(raw) - len(stream.unused_data)) // 3)
+                    return (text, ends[bisect_left(ends, start + used)]) if text else None
+                if more:
+                    continue
+        text = raw.decode("utf-8", "replace")
+        bad = next((i for i, c in enumerate(text) if c == "\ufffd" or not (c.isprintable() or c.isspace())), len(text))
+        length = len(text[:bad].encode())
+        if not more or length < len(raw) - 3:
+            break
+    for end in reversed(ends[bisect_left(ends, start + LEAST_BASE64) : bisect_right(ends, start + (4 * length + 3) // 3)]):
+        n = (end - start) * 3 // 4
+        if (end - start) % 4 != 1 and n <= length and (n == len(raw) or raw[n] & 0xC0 != 0x80):
+            return raw[:n].decode(), end
+    return None
+
+
+def _base64(run: str) -> Pieces | None:
+    """Decode a run, or those parts of it that hold text, as "+", "/", "-" and "_" also join base64 to other text."""
+    plain = run.rstrip("=").translate(_STANDARD)
+    ends = [*(m.start() for m in re.finditer("[+/]", plain)), len(plain)]
+    pieces: Pieces = []
+    done = 0
+    for start in (0, *(end + 1 for end in ends[:-1])):
+        if start >= done and len(plain) - start >= LEAST_BASE64 and (part := _part(plain, start, ends)):
+            end = part[1] if part[1] < len(plain) else len(run)
+            pieces += [(None, start - done), (part[0], end - start)]
+            done = end
+    return [*pieces, (None, len(run) - done)] if pieces else None
+
+
+_DECODERS: tuple[tuple[str, re.Pattern[str], Callable[[str], Pieces | None]], ...] = (
     ("%", _URL, _url), ("\\u", _UNICODE, _unicode), ("", _BASE64, _base64))
 
 
 def _unwrap(text: str, mark: str, pattern: re.Pattern[str],
-            decode: Callable[[str], list[tuple[str, int]] | None]) -> tuple[str, list[tuple[int, int, int, int]]]:
+            decode: Callable[[str], Pieces | None]) -> tuple[str, list[tuple[int, int, int, int]]]:
     """The text with all runs decoded, and (start, end, old start, old end) of each decoded part."""
     if mark not in text:
         return text, []
@@ -101,8 +148,11 @@ def _unwrap(text: str, mark: str, pattern: re.Pattern[str],
         length += match.start() - done
         old = match.start()
         for piece, width in pieces:
+            if piece is None:
+                piece = text[old : old + width]
+            else:
+                parts.append((length, length + len(piece), old, old + width))
             made.append(piece)
-            parts.append((length, length + len(piece), old, old + width))
             length, old = length + len(piece), old + width
         done = match.end()
     return "".join((*made, text[done:])), parts

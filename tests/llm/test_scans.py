@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import re
+import time
 import zlib
 
 import numpy as np
@@ -52,6 +53,24 @@ def test_secrets_in_text_that_looks_compressed_and_in_data_compressed_twice():
         assert found(f"see {run} ok")[1] == [run]
 
 
+def test_secrets_in_base64_joined_to_other_text():
+    plain = base64.b64encode(b"password=hunter2hunter>>>??").decode()
+    packed = base64.b64encode(gzip.compress(PLAIN.encode(), mtime=0)).decode().rstrip("=")
+    for run in (plain, packed):
+        for before, after in (("https://example.io/", ""), ("id-", ""), ("key_", ""), ("https://example.io/a/", "/download-now"), ("", "/x")):
+            (secret,) = found(f"{before}{run}{after} ok")[1]
+            assert secret in run + after and secret.startswith(run), (before, after)
+    assert found(f"a/{plain}/{packed}/{plain}/b")[1] == [plain, packed, plain]
+
+
+def test_long_runs_with_many_joints_are_read_quickly():
+    segment = base64.b64encode(b"nothing to see in this segment of a path").decode().rstrip("=")
+    noise = base64.b64encode(np.random.default_rng(0).bytes(1_000_000)).decode()
+    began = time.process_time()
+    assert found(f"{'/'.join([segment] * 20_000)} {noise}") == ([], [])
+    assert time.process_time() - began < 20
+
+
 def test_secret_rows(spark):
     docs = spark.createDataFrame([(1, None, 0), (None, "token=abcdef", 0), (1, "", 0)], "doc_id long, text string, spans int")
     rows = sorted(map(tuple, scan_documents(docs).collect()), key=str)
