@@ -3,7 +3,8 @@
 A line is a sentence or what a newline ends; long ones are also cut after words whose hash is
 the least around, so a passage falls into the same lines wherever it stands, and one of 50
 words almost always spans three of them. Each three consecutive lines are hashed. A window seen before, in doc_id order, marks its lines, and marked stretches
-are removed, so the first occurrence stays.
+are removed, so the first occurrence stays. Stretches of few words may repeat by chance and stay,
+except for windows whose lines all end in newlines, such as those of a menu.
 """
 
 from __future__ import annotations
@@ -22,22 +23,23 @@ from sparkloom.llm.textarrays import WHITESPACE, mix, span_hashes, spans, text_c
 WINDOW = 3
 #: Lines of more words are cut, after each word whose hash is below those of so many on both sides.
 LONG_LINE, AROUND = 12, 3
-#: A repeated stretch of fewer words may be chance.
+#: A repeated stretch of fewer words may be chance if its lines don't end in newlines.
 LEAST_WORDS = 10
 _STOPS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 
 
-def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Lines with words: first byte, line hash, number of words, and line offsets by document."""
+def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Lines with words: first byte, line hash, number of words, whether a newline or the text's end ends them, and line offsets by document."""
     starts, ends, by_document = spans(~WHITESPACE[data], offsets)
     if not len(starts):
-        return starts, starts.astype(np.uint64), starts, np.zeros(len(offsets), np.int64)
+        return starts, starts.astype(np.uint64), starts, starts.astype(bool), np.zeros(len(offsets), np.int64)
     words = span_hashes(data, starts, ends)
     newlines = np.concatenate(([0], np.cumsum(data == 10)))
     last = np.zeros(len(starts), bool)
     last[:-1] = newlines[starts[1:]] > newlines[ends[:-1]]
-    last |= _STOPS[data[ends - 1]]
     last[by_document[1:][np.diff(by_document) > 0] - 1] = True
+    broken = last.copy()
+    last |= _STOPS[data[ends - 1]]
 
     def cut() -> tuple[np.ndarray, np.ndarray]:
         first = np.concatenate(([0], np.flatnonzero(last[:-1]) + 1))
@@ -54,7 +56,7 @@ def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     first, counts = cut()
     place = np.arange(len(starts)) - np.repeat(first, counts)
     hashes = np.add.reduceat(mix(words + place.astype(np.uint64)), first)
-    return starts[first], hashes, counts, np.searchsorted(first, by_document)
+    return starts[first], hashes, counts, broken[first + counts - 1], np.searchsorted(first, by_document)
 
 
 def line_windows(docs: DataFrame) -> DataFrame:
@@ -63,7 +65,7 @@ def line_windows(docs: DataFrame) -> DataFrame:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, offsets in text_chunks(batch.column(1)):
-                _, lines, _, by_document = line_spans(data, offsets)
+                _, lines, _, _, by_document = line_spans(data, offsets)
                 document = np.repeat(np.arange(len(offsets) - 1), np.diff(by_document))
                 n = max(len(lines) - WINDOW + 1, 0)
                 hashes = np.full(n, WINDOW, np.uint64)
@@ -78,15 +80,20 @@ def line_windows(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(windows, schema)
 
 
-def covered_lines(positions: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Which lines lie in repeated windows, given each line's words; short stretches don't count."""
-    covered = np.zeros(len(words), bool)
+def covered_lines(positions: np.ndarray, words: np.ndarray, broken: np.ndarray) -> np.ndarray:
+    """Which lines lie in repeated windows, given each line's words and whether a newline ends it.
+
+    Stretches of few words don't count, but for windows whose lines all end in newlines.
+    """
+    covered, always = np.zeros((2, len(words)), bool)
+    whole = positions[np.all([broken[positions + i] for i in range(WINDOW)], axis=0)]
     for i in range(WINDOW):
         covered[positions + i] = True
+        always[whole + i] = True
     edges = np.flatnonzero(np.diff(covered, prepend=False, append=False))
     for start, end in edges.reshape(-1, 2):
         covered[start:end] = words[start:end].sum() >= LEAST_WORDS
-    return covered
+    return covered | always
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -94,7 +101,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Adds n_lines and n_removed. The other columns stay. Documents are ordered by doc_id, then
     lines by position. Texts of fewer than three lines, null texts and rows without a doc_id
-    are unchanged. Of rows with the same doc_id each loses the lines that repeat in any.
+    are unchanged, and so are repeated stretches of fewer than ten words, unless three lines in a
+    row end in newlines. Of rows with the same doc_id each loses the lines that repeat in any.
     """
     windows = line_windows(docs)
     firsts = (windows.groupBy("hash").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "position")).alias("first"))
@@ -110,13 +118,13 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
             repeated = batch.column(batch.num_columns - 1)
             texts, lines, removed = batch.column(at).to_pylist(), np.zeros(len(repeated), int), np.zeros(len(repeated), int)
             for first, end, data, offsets in text_chunks(batch.column(at)):
-                starts, _, words, by_document = line_spans(data, offsets)
+                starts, _, words, broken, by_document = line_spans(data, offsets)
                 lines[first:end] = np.diff(by_document)
                 for i in range(first, end):
                     if repeated[i].as_py():
                         at_lines = slice(*by_document[i - first : i - first + 2])
                         own = np.concatenate((starts[at_lines], [offsets[i - first + 1]]))
-                        gone = covered_lines(repeated[i].values.to_numpy(), words[at_lines])
+                        gone = covered_lines(repeated[i].values.to_numpy(), words[at_lines], broken[at_lines])
                         removed[i] = gone.sum()
                         texts[i] = b"".join(data[a:b].tobytes() for a, b, g in zip(own[:-1], own[1:], gone, strict=True) if not g).decode()
             columns = [*batch.columns[:-1], pa.array(lines), pa.array(removed)]

@@ -96,6 +96,13 @@ def test_repeated_passages_go_but_for_the_first(spark):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_of_a_menu_go(spark):
+    menu = "Home\nAbout us\nContact\nLog in\n"
+    rows = [(1, menu + "One text."), (2, menu + "Another text."), (3, "A third text.\n" + menu.strip()), (4, "Yes. No. Yes. No. Yes. No.\n")]
+    kept = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept == {1: (rows[0][1], 0), 2: ("Another text.", 4), 3: ("A third text.\n", 4), 4: (rows[3][1], 0)}
+
+
 def test_passages_of_fifty_words_go_whatever_their_sentences(spark):
     rng = np.random.default_rng(1)
     words = lambda n: [f"word{i}" for i in rng.integers(0, 9000, n)]
