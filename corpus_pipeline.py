@@ -29,15 +29,24 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that of the smallest doc_id, of each group that shares most of its five-word runs."""
+    """One document, that of the smallest doc_id, of each group that shares most of its five-word runs.
+
+    Of rows with the same doc_id the one with the least text in sort order stays; rows without one all stay.
+    """
     copies = neardup.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select("doc_id", F.struct(*docs.columns).alias("row"))
+    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    one = kept.groupBy("doc_id", unnamed.alias("unnamed")).agg(F.min_by("row", F.coalesce("row.text", F.lit(""))).alias("row"))
+    return one.select("row.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no ten-word passage of a benchmark item."""
-    found = decontaminate.contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    # With the text's hash, rows without a doc_id or with the same one are told apart.
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    found = decontaminate.contamination(docs.select(key.alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    leaks = found.where("contaminated").select(F.col("doc_id").alias("_leak"))
+    return docs.join(leaks, key.eqNullSafe(F.col("_leak")), "left_anti")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,3 +14,13 @@ def test_each_stage_keeps_clean_documents_and_columns(spark, small):
         docs = kept
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, small)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_rows_that_share_or_lack_a_doc_id(spark, small):
+    leak = read_table(spark, small, "benchmark").where("size(split(text, ' ')) > 12").first().text
+    rows = [(1, "one text of a few words"), (1, "one text of a few words"), (None, "a text without id"), (None, "another text without id"),
+            (None, leak), (2, leak), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = lambda stage: sorted(map(tuple, stage(spark, docs, small).collect()), key=str)
+    assert found(corpus_pipeline.without_near_duplicates) == sorted(rows[1:], key=str)
+    assert found(corpus_pipeline.without_benchmarks) == sorted((r for r in rows if r[1] != leak), key=str)
