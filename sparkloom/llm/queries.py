@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkloom.llm import (
+    alignment,
+    conversations,
     decontaminate,
     hamming,
     language,
     linededup,
+    mixing,
     neardup,
     packing,
     quality,
@@ -24,8 +27,8 @@ from sparkloom.session import work_dir
 from sparkloom.sources.tables import read_table
 
 
-def _tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def _tokenizer(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def pack_corpus(spark: SparkSession, base: str) -> DataFrame:
@@ -86,3 +89,23 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     """Benchmark passages in all documents."""
     return decontaminate.contamination(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
+    """Mix all documents to half as many words again, with weights 5, 2 and 1 in turn for their sources."""
+    return mixing.mix_sources(read_table(spark, base, "documents"))
+
+
+def conversation_tree(spark: SparkSession, base: str) -> DataFrame:
+    """The tree of shared beginnings of all conversations, after each is given the start of a neighbour.
+
+    Conversation c begins with the first crc32(c) modulo 6 turns of the conversation c - c % 100.
+    """
+    turns = conversations.numbered_turns(read_table(spark, base, "conversations"))
+    h = F.pmod(F.crc32(F.col("conv_id").cast("string").cast("binary")), F.lit(6))
+    return conversations.prefix_tree(conversations.with_start_of(turns, F.expr("conv_id - conv_id % 100"), h, 5))
+
+
+def tokenizer_alignment(spark: SparkSession, base: str) -> DataFrame:
+    """Align the tokens of all documents between a byte-level and a sentencepiece vocabulary."""
+    return alignment.align_tokens(read_table(spark, base, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))

@@ -8,50 +8,86 @@ every text whole.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 
 from sparkloom.llm.textarrays import text_chunks
 
-#: Words a worker remembers before it starts afresh: some 100 MB.
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
+#: Words a worker remembers before it drops the rare ones: some 100 MB.
 REMEMBERED_WORDS = 500_000
 _encoders: dict[tuple[str, int], Encoder] = {}
 
 
-class _Words(dict):
-    """Word to number; a new word gets the next number and waits to be encoded."""
+class Remembered(dict):
+    """Piece of text to number, from 1 on; a new piece gets the next number and waits to be worked out."""
 
     def __init__(self) -> None:
         super().__init__()
-        self.waiting: list[bytes] = []
+        self.waiting: list = []
+        self.uses = np.zeros(1, np.int64)
 
-    def __missing__(self, word: bytes) -> int:
-        number = self[word] = len(self) + 1
-        self.waiting.append(word)
+    def __missing__(self, piece: bytes | str) -> int:
+        number = self[piece] = len(self) + 1
+        self.waiting.append(piece)
         return number
 
+    def count(self, numbers: np.ndarray) -> None:
+        """Note which pieces were used, once nothing waits."""
+        uses = np.bincount(numbers, minlength=len(self) + 1)
+        uses[: len(self.uses)] += self.uses
+        self.uses = uses
+
+    def drop_rare(self, most: int) -> np.ndarray | None:
+        """If there are over ``most`` pieces, keep the half used most, but none used once, and number
+        them anew. Returns the old numbers of those kept, or None if nothing changed."""
+        if len(self) <= most:
+            return None
+        uses = self.uses[1:]
+        least = max(2, int(np.partition(uses, -most // 2)[-most // 2]) + 1)
+        kept = np.flatnonzero(uses >= least) + 1
+        pieces = list(self)
+        self.clear()
+        self.update((pieces[old - 1], new) for new, old in enumerate(kept.tolist(), 1))
+        self.uses = np.concatenate(([0], self.uses[kept] // 2))
+        return kept
+
+
+def gathered(values: np.ndarray, starts: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs ``values[starts[n] : starts[n + 1]]`` of all numbers n in a row, and where each begins."""
+    sizes = starts[numbers + 1] - starts[numbers]
+    total = np.concatenate(([0], np.cumsum(sizes)))
+    return values[np.repeat(starts[numbers] - total[:-1], sizes) + np.arange(total[-1])], total
+
+
+def load_tokenizer(path: str) -> Tokenizer:
+    """A tokenizer of the ``tokenizers`` library that uses one thread, as Spark gives each task one core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
 
 class Encoder:
     """Encodes documents to ids, each document followed by ``end_id``."""
 
     def __init__(self, path: str, end_id: int) -> None:
-        from tokenizers import Tokenizer
-
-        self.tokenizer, self.end_id = Tokenizer.from_file(path), end_id
+        self.tokenizer, self.end_id = load_tokenizer(path), end_id
         both, one, two = self._ids([" \n a b,\tc ", "a", "b,"])
         self.by_word = both == one + two + self._ids(["c"])[0] and self._ids(["\n \t"]) == [[]]
-        self._forget()
+        self.words = Remembered()
+        self.ids = np.array([end_id], np.uint32)
+        self.starts = np.array([0, 1], np.int64)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _forget(self) -> None:
-        self.words = _Words()
-        self.ids = np.array([self.end_id], np.uint32)
-        self.starts = np.array([0, 1], np.int64)
-
     def _learn(self) -> None:
         """Encode the waiting words and append their ids."""
         waiting, self.words.waiting = self.words.waiting, []
@@ -68,8 +104,9 @@ class Encoder:
             found = [ids + [self.end_id] for ids in self._ids([t.decode("utf-8", "replace") for t in texts])]
             sizes = np.fromiter(map(len, found), np.int64, len(found))
             return np.concatenate([np.array(x, np.uint32) for x in found]), np.concatenate(([0], np.cumsum(sizes)))
-        if len(self.words) > REMEMBERED_WORDS:
-            self._forget()
+        kept = self.words.drop_rare(REMEMBERED_WORDS)
+        if kept is not None:
+            self.ids, self.starts = gathered(self.ids, self.starts, np.concatenate(([0], kept)))
         numbers: list[int] = []
         ends = []
         for text in texts:
@@ -79,10 +116,9 @@ class Encoder:
         if self.words.waiting:
             self._learn()
         number = np.array(numbers, np.int64)
-        sizes = self.starts[number + 1] - self.starts[number]
-        total = np.concatenate(([0], np.cumsum(sizes)))
-        where = np.repeat(self.starts[number] - total[:-1], sizes) + np.arange(total[-1])
-        return self.ids[where], total[np.concatenate(([0], ends))]
+        self.words.count(number)
+        ids, total = gathered(self.ids, self.starts, number)
+        return ids, total[np.concatenate(([0], ends))]
 
 
 def encoder(path: str, end_id: int) -> Encoder:
