@@ -47,7 +47,8 @@ def log_tokens(line: str | Column) -> Column:
 
 
 def log_terms(line: str | Column) -> Column:
-    return F.filter(log_tokens(line), lambda t: t.rlike(r"^[A-Za-z]+\z"))
+    """Runs of letters with a separator or the line's end on both sides, found in one pass."""
+    return F.regexp_extract_all(_col(line), F.lit(r"(?<![^ =,.\"])([A-Za-z]+)(?![^ =,.\"])"), 1)
 
 
 def space_tokens(text: str | Column) -> Column:

@@ -105,19 +105,22 @@ def pipe_through(lines: DataFrame, column: str, mapper: str, reducer: str | None
 
     Between the two, mapper output is hash-partitioned on its key (the text before the
     first tab) and sorted within each partition, so the reducer sees every key's lines
-    together and in key order.
+    together and in key order. The JVM feeds the programs; NULL is an empty line.
     """
     spark = lines.sparkSession
-    mapped = lines.select(column).rdd.map(lambda r: r[0] if r[0] is not None else "") \
-        .pipe(mapper)
-    out = spark.createDataFrame(mapped.map(lambda s: (s,)), "line string")
+
+    def through(rows: DataFrame, program: str) -> DataFrame:
+        command = program.replace("\\", "\\\\").replace("'", "\\'")
+        # With a field mark that text lines don't hold, lines with tabs stay whole.
+        marks = "ROW FORMAT DELIMITED FIELDS TERMINATED BY '\\001'"
+        return spark.sql(f"SELECT TRANSFORM (line) {marks} USING '{command}' AS (line STRING) {marks} FROM {{rows}}", rows=rows)
+
+    out = through(lines.select(F.coalesce(column, F.lit("")).alias("line")), mapper)
     if reducer is None:
         return out
-    keyed = out.withColumn("__key", F.split("line", "\t", 2)[0])
     n = partitions or spark.sparkContext.defaultParallelism
-    shuffled = keyed.repartition(n, "__key").sortWithinPartitions("__key", "line")
-    reduced = shuffled.select("line").rdd.map(lambda r: r[0]).pipe(reducer)
-    return spark.createDataFrame(reduced.map(lambda s: (s,)), "line string")
+    key = F.split("line", "\t", 2)[0]
+    return through(out.repartition(n, key).sortWithinPartitions(key, "line"), reducer)
 
 
 def pagerank(edges: DataFrame, iterations: int = 2, keep_all_nodes: bool = False,

@@ -147,12 +147,11 @@ def consecutive_delays(raw: DataFrame) -> DataFrame:
     range-partitioned slices, so a destination with a large share of all legs is split
     across tasks instead of sorted in one.
     """
-    late = (legs(raw)
+    late = (legs(raw.where(strict_int("arr_delay") > 0))
             .select("record_id", "dest",
                     safe_date("year", "month", "day_of_month").alias("flight_date"),
                     strict_int("arr_time").alias("arr_time"),
-                    strict_int("arr_delay").alias("arr_delay"))
-            .where(F.col("arr_delay") > 0))
+                    strict_int("arr_delay").alias("arr_delay")))
     # Sort keys with NULLs mapped past every real value, so the order is a plain ascending
     # one on non-NULL columns.
     keyed = late.select(

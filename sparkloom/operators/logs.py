@@ -3,21 +3,21 @@ k-means clusters, connection graphs, keyword counts, grep and a skewed aggregati
 
 A line delivered twice repeats its ``log_id``; each distinct ``log_id`` is one document.
 Tokenizing happens once per job into the long form ``(log_id, term, tf)``; everything
-after that is joins and aggregates, with no collected vocabulary or dense vectors except
-the k-means model itself.
+after that is joins and aggregates, with no collected vocabulary or dense vectors.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sparkloom.functions.network import dot_edge_line, endpoints
 from sparkloom.functions.tokens import log_terms, log_tokens
 from sparkloom.operators.relational import hash_uniform, weighted_choice
+from sparkloom.sources.files import stage
 from sparkloom.sources.tables import one_per_key
 
 
@@ -44,14 +44,14 @@ def approx_distinct_token_count(lines: DataFrame, rsd: float = 0.01) -> DataFram
         F.approx_count_distinct("token", rsd=rsd).cast("bigint").alias("n_approx"))
 
 
-def keyword_token_counts(token_set: DataFrame, keywords: Sequence[str]) -> DataFrame:
+def keyword_token_counts(token_counts: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """Per keyword, the number of token occurrences containing it; one pass over the
-    materialised tokens serves every keyword."""
-    aggs = [F.count_if(F.col("token").contains(k)).cast("bigint").alias(f"k{i}")
+    materialised distinct tokens ``(token, n)`` serves every keyword."""
+    aggs = [F.coalesce(F.sum(F.when(F.col("token").contains(k), F.col("n"))), F.lit(0)).cast("bigint").alias(f"k{i}")
             for i, k in enumerate(keywords)]
     pairs = ", ".join(f"'{k.replace(chr(39), chr(92) + chr(39))}', k{i}"
                       for i, k in enumerate(keywords))
-    return token_set.agg(*aggs).select(
+    return token_counts.agg(*aggs).select(
         F.expr(f"stack({len(keywords)}, {pairs}) AS (keyword, n)"))
 
 
@@ -103,35 +103,52 @@ def tfidf_smoothed(tf: DataFrame, n_docs: int, min_df: int = 0) -> DataFrame:
         F.when(F.col("df") < min_df, F.lit(0.0)).otherwise(weight).alias("weight"))
 
 
-def anomaly_scores(doc_ids: DataFrame, weights: DataFrame, n_docs: int) -> DataFrame:
-    """Log density of each line's standardised TF-IDF vector under independent per-term
-    normal models, computed without dense vectors.
+def term_profiles(raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Lines and weighted terms by profile: the sorted alphabetic terms that a line holds.
+
+    Machines write most lines from few templates, so far fewer profiles than lines need to be
+    compared. Returns ``(log_id, profile)`` for each distinct ``log_id``, and ``(profile, n, term,
+    weight)`` with the number of lines that have the profile and the weights of :func:`tfidf_exact`.
+    A profile without terms has one row with a null term. The log is read once.
+    """
+    split = raw.select("log_id", F.sort_array(log_terms("line")).alias("terms"))
+    read = stage(split.select("log_id", F.md5(F.array_join("terms", " ")).alias("profile"), "terms"), f"{folder}/terms")
+    lines = stage(read.select("log_id", "profile").distinct(), f"{folder}/lines")
+    sizes = lines.groupBy("profile").agg(F.count(F.lit(1)).alias("n"))
+    counted = (read.groupBy("profile").agg(F.first("terms").alias("terms")).join(sizes, "profile")
+               .select("profile", "n", F.explode_outer("terms").alias("term"))
+               .groupBy("profile", "n", "term").agg(F.count("term").alias("tf")))
+    counted = stage(counted, f"{folder}/counts")
+    dfs = counted.where("term is not null").groupBy("term").agg(F.sum("n").alias("df"))
+    weight = F.coalesce(F.col("tf") * F.log(F.lit(float(max(lines.count(), 1))) / F.col("df")), F.lit(0.0))
+    return lines, counted.join(dfs, "term", "left").select("profile", "n", "term", weight.alias("weight"))
+
+
+def anomaly_scores(weights: DataFrame) -> DataFrame:
+    """``(profile, score)``: log density of each profile's standardised TF-IDF vector under
+    independent per-term normal models of all lines, computed without dense vectors.
 
     Per term: ``mu = S1/N`` and ``var = (S2 - S1*mu)/(N-1)`` from the sums over the lines
     that hold it (absent terms are 0). Over the V terms with positive variance,
     ``score = -(V ln 2pi + C + D)/2`` with ``C = sum mu^2/var`` (a constant) and
-    ``D = sum over the line's own terms of (x^2 - 2 x mu)/var``. A term present in every
+    ``D = sum over the profile's own terms of (x^2 - 2 x mu)/var``. A term present in every
     line has weight 0 everywhere, hence zero variance, and is skipped.
     """
-    if n_docs < 2:
-        return doc_ids.select("log_id", F.lit(0.0).alias("score"))
-    n = float(n_docs)
-    stats = (weights.groupBy("term")
-             .agg(F.sum("weight").alias("s1"), F.sum(F.col("weight") ** 2).alias("s2"))
+    profiles = weights.groupBy("profile").agg(F.first("n").alias("n"))
+    n = float(profiles.agg(F.sum("n")).first()[0] or 0)
+    if n < 2:
+        return profiles.select("profile", F.lit(0.0).alias("score"))
+    x = F.col("weight")
+    stats = (weights.where("term is not null").groupBy("term")
+             .agg(F.sum(x * F.col("n")).alias("s1"), F.sum(x * x * F.col("n")).alias("s2"))
              .withColumn("mu", F.col("s1") / n)
              .withColumn("var", (F.col("s2") - F.col("s1") * F.col("mu")) / (n - 1))
              .where(F.col("var") > 0))
-    consts = stats.agg(F.count(F.lit(1)).alias("v"),
-                       F.sum(F.col("mu") ** 2 / F.col("var")).alias("c")).first()
-    v, c = int(consts["v"]), float(consts["c"] or 0.0)
-    base = v * math.log(2 * math.pi) + c
-    per_term = stats.select("term", "mu", "var")
-    d = (weights.join(per_term, "term")
-         .groupBy("log_id")
-         .agg(F.sum((F.col("weight") ** 2 - 2 * F.col("weight") * F.col("mu")) / F.col("var"))
-              .alias("d")))
-    return (doc_ids.select("log_id").join(d, "log_id", "left")
-            .select("log_id", (-(F.lit(base) + F.coalesce("d", F.lit(0.0))) / 2).alias("score")))
+    v, c = stats.agg(F.count(F.lit(1)), F.sum(F.col("mu") ** 2 / F.col("var"))).first()
+    d = weights.join(stats, "term", "left").groupBy("profile").agg(
+        F.sum((x * x - 2 * x * F.col("mu")) / F.col("var")).alias("d"))
+    base = v * math.log(2 * math.pi) + (c or 0.0)
+    return d.select("profile", (-(F.lit(base) + F.coalesce("d", F.lit(0.0))) / 2).alias("score"))
 
 
 def least_likely(scores: DataFrame, threshold: float | None = -745.13,
@@ -142,13 +159,15 @@ def least_likely(scores: DataFrame, threshold: float | None = -745.13,
     return scores.where(F.col("score") < threshold)
 
 
-def edge_counts(lines: DataFrame) -> DataFrame:
-    """Connection count per (src, dst); the (NULL, NULL) pair holds lines lacking a field.
+def edge_counts(raw: DataFrame) -> DataFrame:
+    """Connection count per (src, dst) over distinct ``log_id``; the (NULL, NULL) pair holds lines
+    lacking a field.
 
-    Hot sources and DNS destinations are combined map-side by the partial aggregate.
+    Only ids and addresses are shuffled to drop repeated lines; hot sources and DNS
+    destinations are then combined map-side by the partial aggregate.
     """
     src, dst = endpoints("line")
-    return (lines.select(src.alias("src"), dst.alias("dst"))
+    return (raw.select("log_id", src.alias("src"), dst.alias("dst")).distinct()
             .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -179,50 +198,72 @@ def sum_squared_lengths(keyed: DataFrame, key_col: str = "key",
         F.sum(F.length(text_col).cast("double") ** 2).alias("total"))
 
 
-def cluster_lines(lines: DataFrame, k: int = 3, max_iter: int = 30, seed: int = 1):
-    """K-means over the lines' unsmoothed TF-IDF vectors.
+def _each(expression: str, width: int) -> Column:
+    """An array of one SQL expression for each ``{i}`` below ``width``."""
+    return F.expr(f"array({', '.join(expression.format(i=i) for i in range(width))})")
+
+
+def _doubles(values: Iterable[float]) -> Column:
+    """A constant array. Spark keeps it out of generated code, which thus serves every pass."""
+    return F.expr(f"array({', '.join(f'{float(v)!r}D' for v in values)})")
 
-    Term counts come from ``CountVectorizer`` over the full vocabulary (its size is counted
-    first, so no term is cut), scaled per term by ``ln(N/df)`` with ``ElementwiseProduct``;
-    vectors stay sparse and all of it runs on the JVM. Returns ``(assignments, model)``
-    where assignments hold ``log_id, cluster, sqdist`` and ``sqdist`` is computed in long
-    form as ``|x|^2 - 2 x.c + |c|^2`` against the final centre.
+
+def cluster_profiles(weights: DataFrame, folder: str, k: int = 3, max_iter: int = 30,
+                     seed: int = 1, starts: int = 8, tol: float = 1e-4) -> tuple[DataFrame, float]:
+    """K-means over all lines' TF-IDF vectors, given the weighted terms of their profiles.
+
+    Centres are rows of (term, coordinates) that join the weights by term, so neither the
+    vocabulary nor a centre has to fit in one machine; the driver sees only norms and sizes.
+    Several starts, each from ``k`` lines drawn by their squared distance from those drawn before, share every
+    pass over the data, and the one of the least cost wins. Passes end when no cost falls by more than ``tol`` of it.
+    Returns ``(profile, cluster, sqdist)`` for the last centres, and the cost.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import CountVectorizer, ElementwiseProduct
-    from pyspark.ml.linalg import Vectors
-
-    spark = lines.sparkSession
-    docs = lines.select("log_id", log_terms("line").alias("terms"))
-    tf = persisted_term_counts(lines)
-    n_docs = document_count(lines)
-    dfs = document_frequency(tf)
-    vocab_size = int(dfs.count())
-    cv = CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=max(vocab_size, 1),
-                         minDF=1.0).fit(docs)
-    df_of = dict(dfs.rdd.map(lambda r: (r["term"], r["df"])).collect())
-    idf = [math.log(n_docs / df_of[t]) for t in cv.vocabulary]
-    scaled = ElementwiseProduct(scalingVec=Vectors.dense(idf or [0.0]), inputCol="tf",
-                                outputCol="features").transform(cv.transform(docs))
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features",
-                   predictionCol="cluster").fit(scaled)
-    assign = model.transform(scaled).select("log_id", F.col("cluster").cast("int"))
-    centres = model.clusterCenters()
-    rows = [(ci, term, float(c[j])) for ci, c in enumerate(centres)
-            for j, term in enumerate(cv.vocabulary) if c[j] != 0.0]
-    centre_long = spark.createDataFrame(rows, "cluster int, term string, c double")
-    centre_norm = spark.createDataFrame(
-        [(ci, float(sum(x * x for x in c))) for ci, c in enumerate(centres)],
-        "cluster int, cc double")
-    w = tfidf_exact(tf, n_docs)
-    xx = w.groupBy("log_id").agg(F.sum(F.col("weight") ** 2).alias("xx"))
-    xc = (w.join(assign, "log_id")
-          .join(centre_long, ["cluster", "term"])
-          .groupBy("log_id").agg(F.sum(F.col("weight") * F.col("c")).alias("xc")))
-    result = (assign.join(xx, "log_id", "left").join(xc, "log_id", "left")
-              .join(F.broadcast(centre_norm), "cluster")
-              .select("log_id", "cluster",
-                      F.greatest(F.lit(0.0), F.coalesce("xx", F.lit(0.0))
-                                 - 2 * F.coalesce("xc", F.lit(0.0)) + F.col("cc"))
-                      .alias("sqdist")))
-    return result, model
+    x = F.col("weight")
+    weights = stage(weights, f"{folder}/weights")
+    profiles = stage(weights.groupBy("profile").agg(F.first("n").alias("n"), F.sum(x * x).alias("xx")), f"{folder}/profiles")
+
+    def assign(centres: DataFrame, name: str, width: int) -> tuple[DataFrame, list[float], list[int]]:
+        """Each profile's nearest centre in every start (``near``), each start's cost and each cluster's lines."""
+        norms = Observation()
+        centres = stage(centres.observe(norms, *[F.expr(f"sum(c[{i}] * c[{i}]) AS n{i}") for i in range(width * starts)]),
+                        f"{folder}/centres-{name}")
+        dots = weights.join(centres, "term").groupBy("profile").agg(
+            _each("sum(weight * c[{i}])", width * starts).alias("xc"))
+
+        squares = F.zip_with(F.coalesce("xc", F.array_repeat(F.lit(0.0), width * starts)), _doubles(norms.get[f"n{i}"] or 0.0 for i in range(width * starts)),
+                             lambda dot, norm: F.greatest(F.lit(0.0), F.col("xx") - 2 * dot + norm))
+        marked = F.transform(squares, lambda d, i: F.struct(d.alias("sqdist"), i.alias("cluster")))
+        near = F.transform(F.sequence(F.lit(0), F.lit(starts - 1)), lambda s: F.array_min(F.slice("marked", s * width + 1, width)))
+        sums = Observation()
+        placed = profiles.join(dots, "profile", "left").withColumn("marked", marked).select("profile", "n", near.alias("near")).observe(
+            sums, *[F.expr(f"sum(n * near[{s}].sqdist) AS cost{s}") for s in range(starts)],
+            *[F.expr(f"sum(if(near[{i // width}].cluster = {i}, n, NULL)) AS s{i}") for i in range(width * starts)])
+        placed = stage(placed, f"{folder}/assigned-{name}")
+        return (placed, [sums.get[f"cost{s}"] or 0.0 for s in range(starts)],
+                [sums.get[f"s{i}"] or 1 for i in range(width * starts)])
+
+    def draw(s: int, distance: Column | float) -> Column:
+        """Smallest for a line drawn with a chance in proportion to its squared distance."""
+        return F.min_by("profile", -F.log(1 - hash_uniform("profile", seed=seed * starts + s)) / (F.col("n") * (distance + 1e-9)))
+
+    chosen = [[p] for p in profiles.agg(*[draw(s, F.lit(1.0)).alias(f"p{s}") for s in range(starts)]).first()]
+    if chosen[0][0] is None:
+        return profiles.select("profile", F.lit(0).alias("cluster"), F.lit(0.0).alias("sqdist")), 0.0
+    for i in range(1, k + 1):
+        marks = [p for start in chosen for p in start]
+        first = weights.where(F.col("profile").isin(marks)).groupBy("term").agg(
+            F.expr(f"""array({", ".join(f"coalesce(sum(if(profile = '{p}', weight, NULL)), 0D)" for p in marks)}) AS c"""))
+        placed, costs, sizes = assign(first, f"start-{i}", i)
+        if i < k:
+            drawn = placed.agg(*[draw(s, F.col("near")[s]["sqdist"]).alias(f"p{s}") for s in range(starts)]).first()
+            chosen = [[*start, p] for start, p in zip(chosen, drawn, strict=True)]
+    for i in range(max_iter):
+        means = weights.join(placed.select("profile", "near"), "profile").groupBy("term").agg(
+            _each("coalesce(sum(if(near[{i} div %d].cluster = {i}, weight * n, NULL)), 0D)" % k, k * starts).alias("sums")).select("term", F.zip_with("sums", _doubles(sizes), lambda a, b: a / b).alias("c"))
+        before = costs
+        placed, costs, sizes = assign(means, str(i), k)
+        if all(now >= then * (1 - tol) for now, then in zip(costs, before, strict=True)):
+            break
+    best = costs.index(min(costs))
+    near = F.col("near")[best]
+    return placed.select("profile", (near["cluster"] - best * k).alias("cluster"), near["sqdist"].alias("sqdist")), costs[best]

@@ -1,9 +1,8 @@
 """Classifiers and regressors on ``pyspark.ml``, and the parameter sweeps around them.
 
 Examples are ``array<double>`` features turned into ML vectors on the JVM
-(``array_to_vector``). Linear models fit without an intercept. Gradient-descent variants
-with an explicit step size go through ``pyspark.mllib``'s SGD trainers, the one place that
-still exposes a step; their weights are applied back as a JVM expression.
+(``array_to_vector``). Linear models fit without an intercept. Variants with an explicit step
+size are descended by :mod:`sparkloom.operators.grids`.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkloom.operators import grids
 from sparkloom.operators.evaluate import areas_under_curves
 
 
@@ -27,24 +27,6 @@ def as_vectors(df: DataFrame, col: str = "features", out: str = "vec") -> DataFr
     return df.withColumn(out, array_to_vector(col))
 
 
-def _training_points(df: DataFrame, label: str, rows_per_partition: int = 200_000):
-    """Labelled points for the gradient-descent trainers, cached, in as many partitions as
-    the data needs (each iteration is one job, so tiny inputs should not fan out)."""
-    from pyspark.mllib.linalg import Vectors as OldVectors
-    from pyspark.mllib.regression import LabeledPoint
-
-    arr = df.select(F.col(label).cast("double").alias("y"), vector_to_array("vec").alias("x"))
-    n = arr.count()
-    parts = max(1, -(-n // rows_per_partition))
-    return arr.repartition(parts).rdd.map(
-        lambda r: LabeledPoint(r[0], OldVectors.dense(r[1]))).cache()
-
-
-def _dot(weights: Sequence[float], col: str = "features") -> Column:
-    terms = [F.col(col)[i] * F.lit(float(w)) for i, w in enumerate(weights) if w != 0.0]
-    return sum(terms[1:], terms[0]) if terms else F.lit(0.0)
-
-
 def _probability_of_one(col: str = "probability") -> Column:
     return vector_to_array(col)[1]
 
@@ -98,16 +80,10 @@ def logistic_classifier(examples: DataFrame, iterations: int = 10, reg: float =
 
 def _sgd_logistic(df: DataFrame, iterations: int, step: float, reg: float,
                   keep: tuple[str, ...]):
-    from pyspark.mllib.classification import LogisticRegressionWithSGD
-
-    arr = df.withColumn("__x", vector_to_array("vec"))
-    points = _training_points(df, "label")
-    model = LogisticRegressionWithSGD.train(points, iterations=iterations, step=step,
-                                            regParam=reg, regType="l2", intercept=False)
-    points.unpersist()
-    margin = _dot(list(model.weights.toArray()), "__x")
-    out = arr.select(*keep, "label", (1.0 / (1.0 + F.exp(-margin))).alias("score"))
-    return out.withColumn("prediction", (F.col("score") > 0.5).cast("double")), model
+    weights = grids.descend_logistic(df, iterations, [step], reg)
+    out = grids.margins(df, weights, [*keep, "label"]).select(
+        *keep, "label", (1.0 / (1.0 + F.exp(-F.col("margin")))).alias("score"))
+    return out.withColumn("prediction", (F.col("score") > 0.5).cast("double")), weights[0]
 
 
 def svm_classifier(examples: DataFrame, iterations: int = 10, reg: float = 0.0,
@@ -143,41 +119,44 @@ def tree_classifier(examples: DataFrame, depth: int = 5, impurity: str = "entrop
     return out, model
 
 
-def classifier_sweep(examples: DataFrame, split_col: str = "split",
-                     keep: tuple[str, ...] = ("urlid",)) -> DataFrame:
+def classifier_sweep(examples: DataFrame, folder: str, split_col: str = "split") -> DataFrame:
     """Area under ROC as one parameter varies at a time over fixed grids.
 
-    One row per grid point (``model, parameter, value, scored_on, auc``); every grid point
-    is its own fit. The first four grids train and score on all examples; the last trains
-    on the rows whose ``split_col`` is ``train`` and scores the ``test`` rows. The scored
-    tables of all grid points are unioned and their areas computed in one grouped job.
+    One row per grid point (``model, parameter, value, scored_on, auc``). The first four grids
+    train and score on all examples; the last trains on the rows whose ``split_col`` is ``train``
+    and scores the ``test`` rows. All step sizes are descended in the same passes, one tree gives
+    all depths, and one grouped job computes all areas. ``folder`` takes the tree.
     """
+    depths, steps = (1, 2, 3, 4, 5, 10, 20), (0.001, 0.01, 0.1, 1.0, 10.0)
+    data = as_vectors(examples, "features", "vec")
+    everyone = data.select("vec", "label")
+    train, test = (data.where(F.col(split_col) == part).select("vec", "label") for part in ("train", "test"))
     scored_all = []
 
     def add(model, parameter, value, scored_on, scored):
         scored_all.append(scored.select(
             F.lit(model).alias("model"), F.lit(parameter).alias("parameter"),
-            F.lit(float(value)).alias("value"), F.lit(scored_on).alias("scored_on"),
-            "label", "score"))
+            (value if isinstance(value, Column) else F.lit(float(value))).alias("value"),
+            F.lit(scored_on).alias("scored_on"), "label", "score"))
+
+    def logistic(parameter, value, fit_on, score_on, scored_on, **params):
+        model = LogisticRegression(featuresCol="vec", labelCol="label", fitIntercept=False,
+                                   **{"maxIter": 10, **params}).fit(fit_on)
+        add("logistic", parameter, value, scored_on, model.transform(score_on)
+            .select("label", _probability_of_one().alias("score")))
 
     for it in (1, 5, 10, 50):
-        add("logistic", "iterations", it, "train",
-            logistic_classifier(examples, iterations=it, keep=keep)[0])
-    for step in (0.001, 0.01, 0.1, 1.0, 10.0):
-        add("logistic", "step", step, "train",
-            logistic_classifier(examples, iterations=10, step=step, keep=keep)[0])
+        logistic("iterations", it, everyone, everyone, "train", maxIter=it)
     for reg in (0.001, 0.01, 0.1, 1.0, 10.0):
-        add("logistic", "l2", reg, "train",
-            logistic_classifier(examples, iterations=10, reg=reg, keep=keep)[0])
-    for depth in (1, 2, 3, 4, 5, 10, 20):
-        add("tree", "depth", depth, "train", tree_classifier(examples, depth=depth, keep=keep)[0])
-    fit_part = as_vectors(examples.where(F.col(split_col) == "train"), "features", "vec")
-    score_part = as_vectors(examples.where(F.col(split_col) == "test"), "features", "vec")
+        logistic("l2", reg, everyone, everyone, "train", regParam=reg)
     for reg in (0.0, 0.001, 0.0025, 0.005, 0.01):
-        model = LogisticRegression(featuresCol="vec", labelCol="label", maxIter=10,
-                                   regParam=reg, fitIntercept=False).fit(fit_part)
-        add("logistic", "l2", reg, "test", model.transform(score_part)
-            .select("label", _probability_of_one().alias("score")))
+        logistic("l2", reg, train, test, "test", regParam=reg)
+    by_step = grids.margins(everyone, grids.descend_logistic(everyone, 10, steps))
+    add("logistic", "step", F.element_at(F.array(*map(F.lit, steps)), (F.col("model") + 1).cast("int")), "train",
+        by_step.withColumn("score", 1.0 / (1.0 + F.exp(-F.col("margin")))))
+    tree = DecisionTreeClassifier(featuresCol="vec", labelCol="label", maxDepth=max(depths), impurity="entropy", leafCol="leaf").fit(everyone)
+    by_depth = tree.transform(everyone).select("label", "leaf").join(grids.shallower_trees(tree, f"{folder}/tree", depths), "leaf")
+    add("tree", "depth", F.col("depth").cast("double"), "train", by_depth.withColumnRenamed("share", "score"))
     union = scored_all[0]
     for frame in scored_all[1:]:
         union = union.unionByName(frame)
@@ -218,21 +197,11 @@ def fit_linear(df: DataFrame, iterations: int = 10, reg: float = 0.0, reg_type:
     """Linear regression on ``vec``; ``step`` selects gradient descent with that step size.
     Returns ``(prediction_column_fn, model)`` where the function scores a frame."""
     if step is not None:
-        from pyspark.mllib.regression import LinearRegressionWithSGD
-
-        points = _training_points(df, label)
-        reg_name = None if reg == 0 else reg_type.lower()
-        model = LinearRegressionWithSGD.train(points, iterations=iterations, step=step,
-                                              regParam=reg, regType=reg_name,
-                                              intercept=intercept)
-        points.unpersist()
-        weights = list(model.weights.toArray())
-        b = float(model.intercept)
+        weights = grids.descend_linear(grids.moments(df.withColumn("label", F.col(label))), iterations, step, reg, reg_type, intercept)
 
         def score(frame: DataFrame) -> DataFrame:
-            x = frame.withColumn("__x", vector_to_array("vec"))
-            return x.withColumn("prediction", _dot(weights, "__x") + F.lit(b)).drop("__x")
-        return score, model
+            return grids.margins(frame, weights[None], frame.columns).drop("model").withColumnRenamed("margin", "prediction")
+        return score, weights
     model = LinearRegression(featuresCol="vec", labelCol=label, maxIter=iterations,
                              regParam=reg, elasticNetParam=1.0 if reg_type.upper() == "L1" else 0.0,
                              fitIntercept=intercept, standardization=False).fit(df)

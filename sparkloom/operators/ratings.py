@@ -8,10 +8,16 @@ aggregate combined map-side, so merging batches in any order gives the same tabl
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkloom.operators.relational import cumulative_sums
+from sparkloom.operators.relational import cumulative_sums, row_index
+from sparkloom.session import work_dir
+from sparkloom.sources.files import stage
 
 
 def latest_valid(feed: DataFrame) -> DataFrame:
@@ -68,17 +74,73 @@ def als_predictions(model, current: DataFrame) -> DataFrame:
         F.col("prediction").cast("double").alias("prediction"))
 
 
+#: Items whose factors every task holds at once: 200 bytes each at rank 50.
+ITEM_BLOCK = 1 << 17
+
+
+def best_items(users: np.ndarray, items: np.ndarray, ids: np.ndarray, scores: np.ndarray, chosen: np.ndarray,
+               chunk: int = 256) -> tuple[np.ndarray, np.ndarray, int]:
+    """Improve each user's k best ``scores`` and ``chosen`` ids by the items, which come longest vector first.
+
+    A product is at most the product of both lengths, so a user's search ends when the next item is too
+    short to beat the k-th best. Also returns the number of products that were made.
+    """
+    lengths, reach = np.linalg.norm(items, axis=1), np.linalg.norm(users, axis=1)
+    k, made = scores.shape[1], 0
+    for first in range(0, len(items), chunk):
+        going = np.flatnonzero(reach * lengths[first] * (1 + 1e-6) >= scores[:, -1])
+        if not len(going):
+            break
+        some = slice(first, first + chunk)
+        products = users[going] @ items[some].T
+        made += products.size
+        both = np.hstack((scores[going], products))
+        names = np.hstack((chosen[going], np.broadcast_to(ids[some], products.shape)))
+        order = np.lexsort((names, -both), axis=1)[:, :k]
+        scores[going], chosen[going] = np.take_along_axis(both, order, 1), np.take_along_axis(names, order, 1)
+    return scores, chosen, made
+
+
 def recommend_top_k(model, titles: DataFrame, k: int = 10,
                     users: DataFrame | None = None) -> DataFrame:
-    """Top ``k`` items per user by factor dot product, with real item ids and titles."""
-    recs = (model.recommendForUserSubset(users.select("user_id").distinct(), k)
-            if users is not None else model.recommendForAllUsers(k))
-    exploded = recs.select("user_id", F.posexplode("recommendations").alias("pos", "r"))
-    names = titles.select("item_id", "title")
-    return (exploded.select(F.col("user_id").cast("bigint"), (F.col("pos") + 1).cast("int").alias("rank"),
-                            F.col("r.item_id").cast("bigint").alias("item_id"),
-                            F.col("r.rating").cast("double").alias("score"))
-            .join(names, "item_id", "left")
+    """Top ``k`` items per user by factor dot product (ties by smaller id), with real item ids and titles.
+
+    Items are sorted by the length of their vectors and sent to all tasks in blocks of bounded size; most users are
+    done after the first few hundred items.
+    """
+    spark = titles.sparkSession
+    vectors = model.itemFactors.select("id", F.col("features").cast("array<double>").alias("features"))
+    length = F.aggregate("features", F.lit(0.0), lambda a, x: a + x * x)
+    items = row_index(vectors.withColumn("shortness", -length), ["shortness", "id"], "place")
+    found = model.userFactors.select(F.col("id").cast("bigint").alias("user_id"), F.col("features").cast("array<double>").alias("features"),
+                                     F.array().cast("array<double>").alias("scores"), F.array().cast("array<bigint>").alias("items"))
+    if users is not None:
+        found = found.join(users.select("user_id").distinct(), "user_id", "left_semi")
+    folder = work_dir(spark, "recommend_top_k")
+    for block in range(0, items.count(), ITEM_BLOCK):
+        rows = items.where(F.col("place").between(block, block + ITEM_BLOCK - 1)).orderBy("place").toArrow()
+        shared = spark.sparkContext.broadcast((np.array(rows["features"].to_pylist()), rows["id"].to_numpy().astype(np.int64)))
+
+        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            factors, ids = shared.value
+            for batch in batches:
+                if not batch.num_rows:
+                    continue
+                n = batch.num_rows
+                scores, chosen = np.full((n, k), -np.inf), np.full((n, k), np.iinfo(np.int64).max)
+                for out, column in ((scores, 2), (chosen, 3)):
+                    for i, known in enumerate(batch.column(column).to_pylist()):
+                        out[i, : len(known)] = known
+                scores, chosen, _ = best_items(np.array(batch.column(1).to_pylist()), factors, ids, scores, chosen)
+                kept = [int(x) for x in np.isfinite(scores).sum(axis=1)]
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns[:2], pa.array([s[:m].tolist() for s, m in zip(scores, kept, strict=True)], pa.list_(pa.float64())),
+                     pa.array([c[:m].tolist() for c, m in zip(chosen, kept, strict=True)], pa.list_(pa.int64()))], batch.schema.names)
+
+        found = stage(found.mapInArrow(search, found.schema), f"{folder}/after-{block}")
+    ranked = found.select("user_id", F.posexplode(F.arrays_zip("items", "scores")).alias("pos", "r"))
+    return (ranked.select("user_id", (F.col("pos") + 1).cast("int").alias("rank"), F.col("r.items").alias("item_id"), F.col("r.scores").alias("score"))
+            .join(titles.select("item_id", "title"), "item_id", "left")
             .select("user_id", "rank", "item_id", "score", "title"))
 
 

@@ -29,9 +29,9 @@ def approx_distinct_token_count(spark: SparkSession, base: str) -> DataFrame:
 
 def log_keyword_counts(spark: SparkSession, base: str,
                        keywords: tuple[str, ...] = ("error", "warn")) -> DataFrame:
-    """Token occurrences containing each keyword, from tokens staged once as Parquet."""
-    staged = stage(ops.tokens(_lines(spark, base)),
-                   work_dir(spark, "log_keyword_counts") + "/tokens")
+    """Token occurrences containing each keyword, from distinct tokens staged once as Parquet."""
+    counts = ops.tokens(_lines(spark, base)).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    staged = stage(counts, work_dir(spark, "log_keyword_counts") + "/tokens")
     return ops.keyword_token_counts(staged, keywords)
 
 
@@ -61,17 +61,15 @@ def log_anomalies(spark: SparkSession, base: str, threshold: float = -745.13,
                   k: int | None = None) -> DataFrame:
     """Least likely lines; also written as ``score<TAB>line`` text.
 
-    Tokens are counted once into the persisted long form; the line text is joined back
-    only for the flagged lines."""
-    lines = _lines(spark, base)
-    n = ops.document_count(lines)
-    weights = ops.tfidf_exact(ops.persisted_term_counts(lines), n)
-    flagged = ops.least_likely(ops.anomaly_scores(lines.select("log_id"), weights, n),
-                               threshold, k)
-    result = flagged.join(lines.select("log_id", "line"), "log_id") \
-        .select("log_id", "score", "line").persist()
+    Lines with the same terms are scored once; the log's text is read again only for flagged lines."""
+    raw, folder = read_table(spark, base, "netlog"), work_dir(spark, "log_anomalies")
+    lines, weights = ops.term_profiles(raw, folder)
+    scores = ops.anomaly_scores(weights).where("true" if k is not None else F.col("score") < threshold)
+    flagged = ops.least_likely(lines.join(scores, "profile").select("log_id", "score"), threshold, k)
+    found = ops.log_lines(raw.select("log_id", "line").join(flagged, "log_id")).select("log_id", "score", "line")
+    result = stage(found, f"{folder}/flagged")
     text = result.select(F.concat_ws("\t", F.col("score").cast("string"), "line").alias("t"))
-    write_lines(text, "t", work_dir(spark, "log_anomalies") + "/anomalies")
+    write_lines(text, "t", f"{folder}/anomalies")
     return result
 
 
@@ -79,22 +77,23 @@ def cluster_logs(spark: SparkSession, base: str, k: int = 3, max_iter: int = 30,
                  seed: int = 1) -> DataFrame:
     """K-means clusters of lines; each cluster's lines written to a folder of its own and
     the total cost reported."""
-    lines = _lines(spark, base)
-    assign, model = ops.cluster_lines(lines, k, max_iter, seed)
-    folder = work_dir(spark, "cluster_logs")
-    write_partitioned(lines.join(assign, "log_id").select("cluster", "log_id", "line"),
-                      "cluster", folder + "/clusters", fmt="parquet")
-    report(spark, folder, "cluster_logs", {"cost": model.summary.trainingCost, "k": k})
-    return assign
+    raw, folder = read_table(spark, base, "netlog"), work_dir(spark, "cluster_logs")
+    lines, weights = ops.term_profiles(raw, folder)
+    clusters, cost = ops.cluster_profiles(weights, folder, k, max_iter, seed)
+    assigned = stage(lines.join(clusters, "profile").select("log_id", "cluster", "sqdist"), f"{folder}/assigned")
+    text = ops.log_lines(raw.select("log_id", "line")).join(assigned, "log_id")
+    write_partitioned(text.select("cluster", "log_id", "line"), "cluster", f"{folder}/clusters", fmt="parquet")
+    report(spark, folder, "cluster_logs", {"cost": cost, "k": k})
+    return assigned
 
 
 def ip_edge_counts(spark: SparkSession, base: str, above: int = 1500) -> DataFrame:
-    return ops.edge_counts(_lines(spark, base)).where(F.col("n") > above)
+    return ops.edge_counts(read_table(spark, base, "netlog")).where(F.col("n") > above)
 
 
 def ip_edges_dot(spark: SparkSession, base: str, above: int = 1500) -> DataFrame:
     """Thresholded connection graph as DOT lines, written as a single text file."""
-    dot = ops.edges_to_dot(ops.edge_counts(_lines(spark, base)).where(F.col("n") > above))
+    dot = ops.edges_to_dot(ops.edge_counts(read_table(spark, base, "netlog")).where(F.col("n") > above))
     out = work_dir(spark, "ip_edges_dot") + "/graph"
     write_lines(dot, "line", out, single_file=True)
     return spark.read.text(out).withColumnRenamed("value", "line")

@@ -10,7 +10,7 @@ from sparkloom.operators import evaluate, features, models
 from sparkloom.operators.relational import random_split
 from sparkloom.reporting import report
 from sparkloom.session import work_dir
-from sparkloom.sources.files import read_delimited, write_lines
+from sparkloom.sources.files import read_delimited, stage, write_lines
 from sparkloom.sources.tables import read_table
 
 
@@ -29,6 +29,11 @@ def clean_page_features(spark: SparkSession, base: str, clip: bool = False) -> D
     return _examples(spark, base, clip)
 
 
+def clean_page_export(spark: SparkSession, path: str, clip: bool = False) -> DataFrame:
+    """Labels and features from the tab-separated page export."""
+    return features.clean_page_features(read_page_export(spark, path), clip)
+
+
 def page_column_summary(spark: SparkSession, base: str) -> DataFrame:
     return features.column_summary(_examples(spark, base))
 
@@ -106,12 +111,10 @@ def tree_classifier(spark: SparkSession, base: str, depth: int = 5,
 
 
 def classifier_sweep(spark: SparkSession, base: str) -> DataFrame:
-    examples = _examples(spark, base)
-    split = random_split(examples, {"train": 0.6, "test": 0.4}, 123, "urlid").cache()
-    result = models.classifier_sweep(split).cache()
-    result.count()
-    split.unpersist()
-    return result
+    """Areas under ROC over grids of iterations, steps, penalties and depths."""
+    folder = work_dir(spark, "classifier_sweep")
+    split = stage(random_split(_examples(spark, base), {"train": 0.6, "test": 0.4}, 123, "urlid"), f"{folder}/examples")
+    return stage(models.classifier_sweep(split, folder), f"{folder}/areas")
 
 
 _CLEAN = """clean AS (

@@ -3,14 +3,16 @@ splits and regressors."""
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkloom.operators import evaluate, models
+from sparkloom.operators import evaluate, grids, models
 from sparkloom.operators import rentals as ops
 from sparkloom.reporting import report
 from sparkloom.session import work_dir
+from sparkloom.sources.files import stage
 from sparkloom.sources.tables import read_table
 
 ALL_CODES = ops.CATEGORICAL + ops.NUMERIC
@@ -86,47 +88,33 @@ def log_target_regression(spark: SparkSession, base: str, model: str = "linear")
 
 def regressor_sweep(spark: SparkSession, base: str, fraction: float = 0.2,
                     seed: int = 42) -> DataFrame:
-    """Holdout RMSLE of linear and tree regressors as one parameter varies at a time."""
+    """Holdout RMSLE of linear and tree regressors as one parameter varies at a time.
+
+    All linear models come from one pass over the training hours, and all tree depths from one tree."""
+    folder = work_dir(spark, "regressor_sweep")
     hrs = _hours(spark, base)
-    split = ops.holdout_split(hrs, fraction, seed)
-    onehot, _ = models.one_hot_features(hrs, ops.CATEGORICAL, ops.NUMERIC)
-    onehot = onehot.join(split.select("instant", "split"), "instant").cache()
-    codes = models.code_features(hrs, ALL_CODES).join(split.select("instant", "split"),
-                                                      "instant").cache()
-    scored = []
-
-    def run(model, parameter, value, frame, fit):
-        score, _ = fit(frame.where(F.col("split") == "train"))
-        scored.append(score(frame.where(F.col("split") == "test")).select(
-            F.lit(model).alias("model"), F.lit(parameter).alias("parameter"),
-            F.lit(float(value)).alias("value"), "label", "prediction"))
-
-    for it in (1, 5, 10, 20, 50, 100):
-        run("linear", "iterations", it, onehot,
-            lambda f, it=it: models.fit_linear(f, iterations=it, step=0.01))
-    for step in (0.01, 0.025, 0.05, 0.1, 1.0):
-        run("linear", "step", step, onehot,
-            lambda f, step=step: models.fit_linear(f, iterations=10, step=step))
-    for reg in (0.0, 0.01, 0.1, 1.0, 5.0, 10.0, 20.0):
-        run("linear", "l2", reg, onehot, lambda f, reg=reg: models.fit_linear(f, reg=reg))
-    for reg in (0.0, 0.01, 0.1, 1.0, 10.0, 100.0, 1000.0):
-        run("linear", "l1", reg, onehot,
-            lambda f, reg=reg: models.fit_linear(f, reg=reg, reg_type="L1"))
-    for icpt in (0, 1):
-        run("linear", "intercept", icpt, onehot,
-            lambda f, icpt=icpt: models.fit_linear(f, intercept=bool(icpt)))
-    for depth in (1, 2, 3, 4, 5, 10, 20):
-        run("tree", "depth", depth, codes, lambda f, depth=depth: models.fit_tree(f, depth=depth))
+    split = ops.holdout_split(hrs, fraction, seed).select("instant", "split")
+    onehot = stage(models.one_hot_features(hrs, ops.CATEGORICAL, ops.NUMERIC)[0].join(split, "instant")
+                   .select("split", "vec", "label"), f"{folder}/indicators")
+    codes = stage(models.code_features(hrs, ALL_CODES).join(split, "instant").select("split", "vec", "label"), f"{folder}/codes")
+    train, test = (codes.where(F.col("split") == part) for part in ("train", "test"))
+    sums = grids.moments(onehot.where("split = 'train'"))
+    linear = {("iterations", it): grids.descend_linear(sums, it, 0.01) for it in (1, 5, 10, 20, 50, 100)}
+    linear |= {("step", step): grids.descend_linear(sums, 10, step) for step in (0.01, 0.025, 0.05, 0.1, 1.0)}
+    linear |= {("l2", reg): grids.solve_linear(sums, reg) for reg in (0.0, 0.01, 0.1, 1.0, 5.0, 10.0, 20.0)}
+    linear |= {("l1", reg): grids.solve_linear(sums, reg, "L1") for reg in (0.0, 0.01, 0.1, 1.0, 10.0, 100.0, 1000.0)}
+    linear |= {("intercept", i): grids.solve_linear(sums, intercept=bool(i)) for i in (0, 1)}
+    names = spark.createDataFrame([(i, p, float(v)) for i, (p, v) in enumerate(linear)], "model long, parameter string, value double")
+    scored = (grids.margins(onehot.where("split = 'test'"), np.array(list(linear.values()))).join(names, "model")
+              .select(F.lit("linear").alias("model"), "parameter", "value", "label", F.col("margin").alias("prediction")))
+    depths = (1, 2, 3, 4, 5, 10, 20)
+    deep = DecisionTreeRegressor(featuresCol="vec", labelCol="label", maxDepth=max(depths), leafCol="leaf").fit(train)
+    scored = scored.union(deep.transform(test).select("label", "leaf").join(grids.shallower_trees(deep, f"{folder}/tree", depths), "leaf")
+                          .select(F.lit("tree"), F.lit("depth"), F.col("depth").cast("double"), "label", "prediction"))
     for bins in (2, 4, 8, 16, 32, 64, 100):
-        run("tree", "bins", bins, codes, lambda f, bins=bins: models.fit_tree(f, bins=bins))
-    union = scored[0]
-    for frame in scored[1:]:
-        union = union.unionByName(frame)
-    result = evaluate.grouped_rmsle(union, ["model", "parameter", "value"]).cache()
-    result.count()
-    onehot.unpersist()
-    codes.unpersist()
-    return result
+        score, _ = models.fit_tree(train, bins=bins)
+        scored = scored.union(score(test).select(F.lit("tree"), F.lit("bins"), F.lit(float(bins)), "label", "prediction"))
+    return stage(evaluate.grouped_rmsle(scored, ["model", "parameter", "value"]), f"{folder}/errors")
 
 
 def l1_sparsity(spark: SparkSession, base: str, regs: tuple[float, ...] = (1.0, 10.0, 100.0),

@@ -46,11 +46,11 @@ def read_key_value(spark: SparkSession, path: str | list[str], sep: str = "\t")
                         F.coalesce(F.get(parts, 1), F.lit("")).alias("value"))
 
 
-def read_whole_files(spark: SparkSession, glob: str) -> DataFrame:
-    """One row per file: ``path`` (without a ``file:`` prefix) and its text ``content``."""
+def read_whole_files(spark: SparkSession, glob: str, text: bool = True) -> DataFrame:
+    """One row per file: ``path`` (without a ``file:`` prefix) and its ``content`` as text or bytes."""
     files = spark.read.format("binaryFile").load(glob)
     return files.select(F.regexp_replace("path", "^file:", "").alias("path"),
-                        F.decode("content", "UTF-8").alias("content"))
+                        F.decode("content", "UTF-8").alias("content") if text else "content")
 
 
 def read_tagged(spark: SparkSession, sources: Mapping[str, str]) -> DataFrame:
@@ -101,13 +101,16 @@ def replace_when_done(spark: SparkSession, target: str, write) -> str:
     return target
 
 
-def list_data_files(spark: SparkSession, folder: str) -> list[str]:
-    """Data files of a written folder (markers and hidden files left out)."""
+def list_data_files(spark: SparkSession, folder: str, empty_only: bool = False) -> list[str]:
+    """Data files of a written folder (markers and hidden files left out), or just the empty ones."""
     fs, jpath, _ = _fs(spark, folder)
     it = fs.listFiles(jpath, True)
     out = []
     while it.hasNext():
-        name = it.next().getPath().toString()
+        found = it.next()
+        if empty_only and found.getLen():
+            continue
+        name = found.getPath().toString()
         base = name.rsplit("/", 1)[-1]
         if not base.startswith(("_", ".")):
             out.append(name)
@@ -173,12 +176,42 @@ def compact_files(df: DataFrame, path: str, n_files: int) -> str:
                              .write.mode("overwrite").parquet(tmp))
 
 
+def _save_blocks(pairs, path: str, value_class: str) -> None:
+    """Text keys and their values as a SequenceFile that compresses many pairs together."""
+    output = "mapreduce.output.fileoutputformat"
+    pairs.saveAsNewAPIHadoopFile(
+        path, "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat", "org.apache.hadoop.io.Text", value_class,
+        conf={f"{output}.compress": "true", f"{output}.compress.type": "BLOCK",
+              f"{output}.compress.codec": "org.apache.hadoop.io.compress.DefaultCodec"})
+
+
 def write_sequence_file(df: DataFrame, key: str, value: str, path: str) -> str:
-    """Key/value pairs as a Hadoop SequenceFile of text keys and values."""
+    """Key/value pairs as a block-compressed Hadoop SequenceFile of text keys and values."""
     spark = df.sparkSession
     pairs = df.select(F.col(key).cast("string"), F.col(value).cast("string")).rdd \
         .map(lambda r: (r[0], r[1]))
-    return replace_when_done(spark, path, lambda tmp: pairs.saveAsSequenceFile(tmp))
+    return replace_when_done(spark, path, lambda tmp: _save_blocks(pairs, tmp, "org.apache.hadoop.io.Text"))
+
+
+def archive_files(spark: SparkSession, folder: str, path: str, file_bytes: int = 1 << 27) -> str:
+    """Pack all files of a folder into a few archives of name and content, about ``file_bytes`` each.
+
+    Small files cost a file system as much as large ones; the number of archives depends on
+    the folder's size alone.
+    """
+    total = spark.read.format("binaryFile").load(folder).agg(F.sum("length")).first()[0] or 0
+    # Spark's reader passes over empty files.
+    empty = spark.createDataFrame([(name, b"") for name in list_data_files(spark, folder, empty_only=True)], "path string, content binary")
+    whole = read_whole_files(spark, folder, text=False).where(F.octet_length("content") > 0).union(empty).select(
+        F.substring_index("path", "/", -1), "content")
+    pairs = whole.repartition(total // file_bytes + 1).rdd.map(lambda r: (r[0], bytearray(r[1])))
+    return replace_when_done(spark, path, lambda tmp: _save_blocks(pairs, tmp, "org.apache.hadoop.io.BytesWritable"))
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """``name`` and ``content`` of every file in archives written by :func:`archive_files`."""
+    pairs = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.Text", "org.apache.hadoop.io.BytesWritable")
+    return spark.createDataFrame(pairs.map(lambda r: (r[0], bytearray(r[1]))), "name string, content binary")
 
 
 def read_sequence_file(spark: SparkSession, path: str, key: str = "key",

@@ -1,14 +1,17 @@
 """Parallel fetch of a URL manifest into a target folder.
 
 The manifest is a DataFrame of URLs, spread over tasks; each task fetches its URLs and
-writes ``<dest>/<host>/<path>`` through a temporary name that is renamed once complete, so
-files of one name from different places stay apart and a lost task never leaves a partial file. Files already present are skipped, which makes a
-rerun resume where the last one stopped.
+writes a file named after the URL's hash through a temporary name that is renamed once complete, so
+URLs never share a file and a lost task never leaves a partial one. Files already present are
+skipped, which makes a rerun resume where the last one stopped.
 """
 
 from __future__ import annotations
 
+import hashlib
+import logging
 import os
+import re
 import shutil
 import urllib.parse
 import urllib.request
@@ -19,22 +22,20 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger("sparkloom")
 RESULT_SCHEMA = "url string, path string, bytes bigint, status string"
 
 
 def _place(url: str) -> str:
-    """Where a URL's file goes below the target folder; a query is part of the file's name."""
-    parts = urllib.parse.urlsplit(url)
-    folders = [p for p in urllib.parse.unquote(parts.path).split("/") if p not in ("", ".", "..")] or ["index"]
-    if parts.query:
-        folders[-1] += "?" + parts.query.replace("/", "%2F")
-    return os.path.join(parts.netloc or "local", *folders)
+    """A file name of its own for every URL, even if one continues another: a hash and the URL's last part."""
+    last = re.sub(r"[^A-Za-z0-9._-]", "_", urllib.parse.urlsplit(url).path.rsplit("/", 1)[-1])[-100:]
+    return f"{hashlib.sha256(url.encode()).hexdigest()[:32]}-{last}"
 
 
 def _fetch_one(url: str, dest: str, timeout: float) -> tuple[str, str, int | None, str]:
     target = os.path.join(dest, _place(url))
     if os.path.exists(target):
-        return url, target, os.path.getsize(target), "skipped"
+        return url, target, os.path.getsize(target), "present"
     tmp = f"{target}.part-{uuid.uuid4().hex}"
     try:
         os.makedirs(os.path.dirname(target), exist_ok=True)
@@ -45,13 +46,14 @@ def _fetch_one(url: str, dest: str, timeout: float) -> tuple[str, str, int | Non
     except Exception as exc:
         if os.path.exists(tmp):
             os.remove(tmp)
-        return url, target, None, f"failed: {type(exc).__name__}"
+        log.warning("%s: %s", url, exc)
+        return url, target, None, "failed"
 
 
 def ingest_manifest(manifest: DataFrame, dest: str, url_col: str = "url",
                     partitions: int | None = None, timeout: float = 10.0) -> DataFrame:
     """Fetch every URL of ``manifest`` into the folder ``dest`` (a path every executor
-    can write, such as a mounted shared file system); returns one status row per URL."""
+    can write, such as a mounted shared file system); returns one row per URL, whose status is fetched, present (from an earlier run) or failed."""
     local_dest = dest[len("file:"):] if dest.startswith("file:") else dest
     n = partitions or manifest.sparkSession.sparkContext.defaultParallelism
     urls = manifest.select(F.col(url_col).alias("url")).where(F.col("url").isNotNull()) \

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from sparkloom.functions.tokens import space_tokens
 from sparkloom.operators import logs, mail, models
 from sparkloom.operators.evaluate import areas_under_curves
+from sparkloom.session import work_dir
 from sparkloom.sources.tables import read_table, with_row_key
 from sparkloom.streaming.netlog import event_date
 
@@ -24,9 +25,9 @@ def test_words_per_million_are_truncated(spark):
 
 
 def test_one_line_log_has_an_ordinary_line(spark):
-    lines = spark.createDataFrame([(1, "some words")], "log_id long, line string")
-    weights = logs.tfidf_exact(logs.term_counts(lines), 1)
-    assert logs.anomaly_scores(lines, weights, 1).first()["score"] == 0
+    raw = spark.createDataFrame([(1, "some words")], "log_id long, line string")
+    _, weights = logs.term_profiles(raw, work_dir(spark, "test"))
+    assert logs.anomaly_scores(weights).first()["score"] == 0
 
 
 def test_blanks_before_a_final_newline_stay(spark):

@@ -49,7 +49,7 @@ def test_sequence_file_and_tagged_sources(spark):
                                        "ham": os.path.join(d, "ham.txt")})
     assert sorted(tuple(r) for r in tagged.collect())[0] == ("ham", "ham one")
     whole = files.read_whole_files(spark, os.path.join(d, "*.txt")).collect()
-    assert {os.path.basename(r["path"]) for r in whole} == {"spam.txt", "ham.txt"}
+    assert {r.path: r.content for r in whole} == {os.path.join(d, f"{n}.txt"): f"{n} one\n{n} two\n" for n in ("spam", "ham")}
 
 
 def test_xml_and_month_exports(spark, odd):

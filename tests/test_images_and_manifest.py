@@ -1,13 +1,15 @@
 """Image decoding and manifest fetching on files the test writes itself."""
 
+import glob
+import hashlib
 import os
 import struct
 import tempfile
 
 import pytest
 
-from sparkloom.operators.images import image_features
-from sparkloom.sources.manifest import ingest_manifest
+from sparkloom.operators.images import archive_pictures, image_features
+from sparkloom.sources.manifest import _place, ingest_manifest
 
 
 def _bmp(rows):
@@ -48,8 +50,26 @@ def test_manifest_fetch_skips_existing_and_reports_failures(spark):
     urls = [(f"file://{src}/f{i}.txt",) for i in range(4)] + [("file:///nonexistent/zz.txt",)]
     manifest = spark.createDataFrame(urls, "url string")
     dest = os.path.join(tempfile.mkdtemp(prefix="manifest-dst-"), "out")
-    first = {os.path.basename(r["path"]): (r["bytes"], r["status"])
-             for r in ingest_manifest(manifest, dest).collect()}
-    assert first["f3.txt"] == (3, "fetched") and first["zz.txt"][1].startswith("failed")
-    again = [r["status"] for r in ingest_manifest(manifest, dest).collect()]
-    assert sorted(again)[:1][0].startswith("failed") and again.count("skipped") == 4
+    first = {r.url: (r.bytes, r.status) for r in ingest_manifest(manifest, dest).collect()}
+    assert first[urls[3][0]] == (3, "fetched") and first[urls[4][0]] == (None, "failed")
+    again = [r.status for r in ingest_manifest(manifest, dest).collect()]
+    assert sorted(again) == ["failed", *["present"] * 4]
+
+
+def test_urls_that_continue_each_other_get_files_of_their_own():
+    names = [_place(f"http://host/{path}") for path in ("a", "a/b", "b/a", "a?b", "a/", "é x" * 200)]
+    assert len(set(names)) == 6 and all(len(n) < 200 and "/" not in n for n in names)
+
+
+def test_archive_holds_every_file(spark):
+    folder = tempfile.mkdtemp(prefix="archive-test-")
+    contents = {7: b"", 8: b"same", 9: b"same", 10: bytes(range(256)) * 50}
+    for name, content in contents.items():
+        with open(os.path.join(folder, f"{name}.png"), "wb") as file:
+            file.write(content)
+    target = os.path.join(tempfile.mkdtemp(prefix="archive-test-"), "archive")
+    rows = archive_pictures(spark, folder, target).collect()
+    assert sorted(map(tuple, rows)) == [(k, len(v), hashlib.sha256(v).hexdigest()) for k, v in contents.items()]
+    (part,) = glob.glob(f"{target}/part-*")
+    with open(part, "rb") as file:
+        assert file.read(3) == b"SEQ" and os.path.getsize(part) < 3000

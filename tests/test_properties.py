@@ -189,6 +189,32 @@ def test_als_beats_mean_and_recommendations_obey_laws(spark, tiny):
         assert all(a["score"] >= b["score"] for a, b in zip(rs, rs[1:]))
 
 
+def test_recommendations_are_the_best_products(spark, monkeypatch):
+    from sparkloom.operators import ratings as ops
+    rng = np.random.default_rng(6)
+    users, items = rng.normal(size=(50, 6)), rng.normal(size=(3000, 6)) * rng.exponential(size=(3000, 1))
+    items = items[np.argsort(-np.linalg.norm(items, axis=1))]
+    start = np.full((50, 5), -np.inf), np.zeros((50, 5), int)
+    scores, chosen, made = ops.best_items(users, items, np.arange(3000), *start)
+    assert np.allclose(scores, -np.sort(-(users @ items.T), axis=1)[:, :5]) and made < 50 * 3000 / 3
+    assert np.allclose(scores, np.take_along_axis(users @ items.T, chosen, 1))
+    rows = [(u, i, int(rng.integers(1, 6))) for u in range(20) for i in range(40) if (u + i) % 3]
+    model = ops.fit_als(spark.createDataFrame(rows, "user_id long, item_id long, rating int"), 4, 3)
+    titles = spark.createDataFrame([(1, "one")], "item_id long, title string")
+    monkeypatch.setattr(ops, "ITEM_BLOCK", 7)
+    found = {(r.user_id, r.rank): r.score for r in ops.recommend_top_k(model, titles, 4).collect()}
+    best = model.recommendForAllUsers(4).collect()
+    assert len(found) == 80
+    assert all(found[r.user_id, i + 1] == pytest.approx(x.rating, rel=1e-4) for r in best for i, x in enumerate(r.recommendations))
+
+
+def test_programs_get_whole_lines_in_key_order(spark):
+    from sparkloom.operators.citations import pipe_through
+    lines = spark.createDataFrame([("b\t1",), ("a\t'x'",), (None,), ("b\t0",)], "text string")
+    assert sorted(r.line for r in pipe_through(lines, "text", r"sed 's/\(x\)/\1\1/'").collect()) == ["", "a\t'xx'", "b\t0", "b\t1"]
+    assert [r.line for r in pipe_through(lines, "text", "cat", "cat -n", 1).collect()] == ["     1\t", "     2\ta\t'x'", "     3\tb\t0", "     4\tb\t1"]
+
+
 def _baskets(spark, base):
     rows = spark.read.parquet(f"{base}/baskets.parquet").collect()
     return [set(x for x in r["line"].split(" ") if x) for r in rows]
