@@ -30,6 +30,11 @@ def lowered(text: str | Column) -> Column:
     return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, _LETTERS, _LETTERS.lower()))
 
 
+def folded(text: str | Column) -> Column:
+    """Lower case that doesn't depend on what follows: a sigma at a word's end is like any other."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def item_windows(benchmark: DataFrame, size: int) -> DataFrame:
     """Each distinct window of (item_id, text) with its items; an item of fewer words is one window."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), words(lowered(F.col("text"))).alias("all"))
@@ -47,10 +52,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Data
     commas) and contaminated (n_hit > 0). Null texts have no words, and items without words or
     id match nothing.
     """
-    loose = docs.select("doc_id", words(F.lower("text")).alias("all"))
+    loose = docs.select("doc_id", words(folded("text")).alias("all"))
     windows = staged(item_windows(benchmark, size).withColumn("key", F.xxhash64("window")), "windows")
     places = windows.select("key", F.size("window").alias("length"),
-                            F.posexplode(F.transform("window", F.lower)).alias("at", "word"))
+                            F.posexplode(F.transform("window", folded)).alias("at", "word"))
     wanted = staged(places.select("word").distinct(), "wanted-words")
     common = loose.select(F.explode("all").alias("word")).join(wanted, "word", "left_semi").groupBy("word").count()
     rarest = (places.join(common, "word").groupBy("key", "length")

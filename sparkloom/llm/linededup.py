@@ -59,8 +59,8 @@ def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[first], hashes, counts, broken[first + counts - 1], np.searchsorted(first, by_document)
 
 
-def line_windows(docs: DataFrame) -> DataFrame:
-    """hash, doc_id and position of every three consecutive lines of a document."""
+def line_windows(docs: DataFrame, *keep: str) -> DataFrame:
+    """hash, doc_id, position and the columns ``keep`` of every three consecutive lines of a document."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,12 +72,15 @@ def line_windows(docs: DataFrame) -> DataFrame:
                 for i in range(WINDOW):
                     hashes = mix(hashes * np.uint64(31) + lines[i : n + i])
                 whole = np.flatnonzero(document[:n] == document[WINDOW - 1 :][:n])
+                rows = pa.array(first + document[whole])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[whole].view(np.int64)), batch.column(0).take(pa.array(first + document[whole])),
-                     pa.array((whole - by_document[document[whole]]).astype(np.int32))], ["hash", "doc_id", "position"])
+                    [pa.array(hashes[whole].view(np.int64)), batch.column(0).take(rows),
+                     pa.array((whole - by_document[document[whole]]).astype(np.int32)), *(c.take(rows) for c in batch.columns[2:])],
+                    schema.names)
 
     schema = T.StructType().add("hash", "long").add("doc_id", docs.schema["doc_id"].dataType).add("position", "integer")
-    return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(windows, schema)
+    schema = T.StructType([*schema, *[docs.schema[c] for c in keep]])
+    return docs.select("doc_id", "text", *keep).where("doc_id is not null").mapInArrow(windows, schema)
 
 
 def covered_lines(positions: np.ndarray, words: np.ndarray, broken: np.ndarray) -> np.ndarray:
@@ -96,21 +99,26 @@ def covered_lines(positions: np.ndarray, words: np.ndarray, broken: np.ndarray)
     return covered | always
 
 
-def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, group: str | None = None) -> DataFrame:
     """``docs`` with each repeated passage of ``text`` removed but for its first occurrence.
 
     Adds n_lines and n_removed. The other columns stay. Documents are ordered by doc_id, then
     lines by position. Texts of fewer than three lines, null texts and rows without a doc_id
     are unchanged, and so are repeated stretches of fewer than ten words, unless three lines in a
     row end in newlines. Of rows with the same doc_id each loses the lines that repeat in any.
+
+    ``group`` names a column of the smallest doc_id among near copies. Such documents keep what they share,
+    so that none is left in pieces, and lose what the documents of earlier groups have.
     """
-    windows = line_windows(docs)
-    firsts = (windows.groupBy("hash").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "position")).alias("first"))
+    order = [*[group] * bool(group), "doc_id", "position"]
+    windows = line_windows(docs, *order[:-2])
+    firsts = (windows.groupBy("hash").agg(F.count("*").alias("times"), F.min(F.struct(*order)).alias("first"))
               .where("times > 1").select("hash", "first"))
+    apart = (F.col(group) != F.col(f"first.{group}")) | (F.col("doc_id") == F.col("first.doc_id")) if group else F.lit(True)
     later = (windows.join(staged(firsts, "repeated-lines"), "hash")
-             .where(F.struct("doc_id", "position") > F.col("first"))
+             .where((F.struct(*order) > F.col("first")) & apart)
              .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("position").alias("_repeated")))
-    plain = docs.drop("n_lines", "n_removed")
+    plain = docs.drop("n_lines", "n_removed", *order[:-2])
     names, at = [*plain.columns, "n_lines", "n_removed"], plain.columns.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,6 @@
 """Document quality from supervised subword embeddings.
 
-Words, character sequences and repeated neighbours are hashed into rows of an embedding
+Words and character sequences are hashed into rows of an embedding
 table. A document is the mean of its rows, and a softmax layer turns it into a probability.
 Both are trained by stochastic gradient descent in numpy. As a document's value is linear in
 its rows, scoring needs one number for each row of the table, so whole texts of any length
@@ -33,13 +33,11 @@ class QualityModel:
 
 
 def features(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(document, table row) of the words, the repeats of the word before, and the byte sequences."""
+    """(document, table row) of the words and the byte sequences."""
     starts, ends, by_document = spans(~WHITESPACE[data], offsets)
     words = span_hashes(data, starts, ends)
     document = np.repeat(np.arange(len(offsets) - 1), np.diff(by_document))
     yield document, (words >> np.uint64(64 - BITS)).astype(np.int64)
-    again = (words[1:] == words[:-1]) & (document[1:] == document[:-1])
-    yield document[1:], again.astype(np.int64)
     for size in GRAM_SIZES:
         yield gram_buckets(data, offsets, size, BITS)
 

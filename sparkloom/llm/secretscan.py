@@ -24,10 +24,11 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-_URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
+#: An escape whose mark was escaped again, however often, is one escape: it would take a layer each time.
+_URL = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 LEAST_BASE64 = 16
-_BASE64 = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{LEAST_BASE64},}}={{0,2}}")
+_BASE64 = re.compile(rf"(?<![A-Za-z0-9+/_-])(?:(?:[A-Za-z0-9+/_-]{{60,}}\r?\n)+[A-Za-z0-9+/_-]+|[A-Za-z0-9+/_-]{{{LEAST_BASE64},}})={{0,2}}")
 _STANDARD = str.maketrans("-_", "+/")
 
 #: Decoded texts and the characters that each came from; None for characters that stay.
@@ -66,9 +67,17 @@ def _readable(raw: bytes) -> str | None:
 
 
 def _url(run: str) -> Pieces | None:
-    raw = bytes.fromhex(run.replace("%", ""))
+    escapes = run.split("%")[1:]
+    raw = bytes.fromhex("".join([e[-2:] for e in escapes]))
     text = raw.decode("utf-8", "ignore")
-    return [(c, 3 * len(c.encode())) for c in text] if text.encode() == raw else None
+    if text.encode() != raw:
+        return None
+    pieces, at = [], 0
+    for c in text:
+        end = at + len(c.encode())
+        pieces.append((c, sum(len(e) + 1 for e in escapes[at:end])))
+        at = end
+    return pieces
 
 
 def _unicode(run: str) -> Pieces | None:
@@ -116,6 +125,14 @@ def _part(run: str, start: int, ends: list[int]) -> tuple[str, int] | None:
 
 def _base64(run: str) -> Pieces | None:
     """Decode a run, or those parts of it that hold text, as "+", "/", "-" and "_" also join base64 to other text."""
+    if "\n" in run:  # wrapped, as in mail and key files
+        joined = re.sub(r"\s", "", run).rstrip("=").translate(_STANDARD)
+        part = _part(joined, 0, [len(joined)])
+        if part:
+            return [(part[0], len(run))]
+        lines = re.split(r"(\r?\n)", run)
+        found = [_base64(line) if len(line) >= LEAST_BASE64 else None for line in lines]
+        return [p for line, pieces in zip(lines, found, strict=True) for p in pieces or [(None, len(line))]] if any(found) else None
     plain = run.rstrip("=").translate(_STANDARD)
     ends = [*(m.start() for m in re.finditer("[+/]", plain)), len(plain)]
     pieces: Pieces = []

@@ -38,7 +38,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     tokens = places.select("host", "path", F.explode(F.array_distinct(F.split(
         F.concat("host", "path"), "[./]"))).alias("token"))
     table = pages.sparkSession.createDataFrame(
-        [(h + p, v, rf"^([^/]*\.)?{re.escape(h + p)}", [t for t in (*h.split("."), *p.split("/")[:-1]) if t])
+        [(h + p, v, rf"^([^/]*\.)?{re.escape(h + p)}", [t for t in re.split("[./]", h + p.rpartition("/")[0]) if t])
          for h, p, v in rules], "rule string, verdict string, pattern string, tokens array<string>")
     wanted = table.select("rule", F.explode("tokens").alias("token"))
     common = tokens.join(wanted.select("token").distinct(), "token").groupBy("token").count()

@@ -1,5 +1,7 @@
 """The stages of the corpus pipeline, one after the other."""
 
+import numpy as np
+
 import corpus_pipeline
 from sparkloom.llm.staging import staged
 from sparkloom.sources.tables import read_table
@@ -24,3 +26,18 @@ def test_rows_that_share_or_lack_a_doc_id(spark, small):
     found = lambda stage: sorted(map(tuple, stage(spark, docs, small).collect()), key=str)
     assert found(corpus_pipeline.without_near_duplicates) == sorted(rows[1:], key=str)
     assert found(corpus_pipeline.without_benchmarks) == sorted((r for r in rows if r[1] != leak), key=str)
+
+
+def test_near_copies_leave_no_pieces_and_columns_stay(spark, small):
+    rng = np.random.default_rng(3)
+    prose = lambda n: [f"word{i}" for i in rng.integers(0, 9000, n)]
+    shared, body = " ".join(prose(60)) + ". ", prose(400)
+    edited = [*body[:200], "changed", *body[201:]]
+    rows = [(1, shared + " ".join(prose(80))), (2, " ".join(body[:300]) + ". " + shared + " ".join(body[300:])),
+            (3, " ".join(edited[:300]) + ". " + shared + " ".join(edited[300:])), (4, " ".join(prose(90)))]
+    docs = spark.createDataFrame([(*r, r[0] / 8, -1, "x") for r in rows], "doc_id long, text string, score double, n_removed int, lang_pred string")
+    cut = staged(corpus_pipeline.unrepeated_lines(spark, docs, small), "test-stage")
+    texts = {r.doc_id: r.text for r in cut.collect()}
+    assert texts[1] == rows[0][1] and all(350 < len(texts[i].split()) < 460 for i in (2, 3))
+    kept = corpus_pipeline.without_near_duplicates(spark, cut, small).collect()
+    assert sorted((r.doc_id, r.score, r.n_removed, r.lang_pred) for r in kept) == [(i, i / 8, -1, "x") for i in (1, 2, 4)]

@@ -71,6 +71,20 @@ def test_long_runs_with_many_joints_are_read_quickly():
     assert time.process_time() - began < 20
 
 
+def test_secrets_in_wrapped_base64():
+    lines = base64.encodebytes(b"nothing here, nothing there, and then after some more words " + PLAIN.encode()).decode().strip()
+    packed = base64.encodebytes(gzip.compress(np.random.default_rng(1).integers(97, 123, 200, np.uint8).tobytes() + b" " + PLAIN.encode(), mtime=0)).decode().strip()
+    for run in (lines, packed, packed.replace("\n", "\r\n")):
+        assert "\n" in run and found(f"see\n{run}\n\nok")[1] == [run]
+
+
+def test_escapes_escaped_many_times():
+    assert found("token%25252525253Dabcdefgh ok") == ([], ["token%25252525253Dabcdefgh"])
+    began = time.process_time()
+    find_secrets("%" + "25" * 500_000)
+    assert time.process_time() - began < 20
+
+
 def test_secret_rows(spark):
     docs = spark.createDataFrame([(1, None, 0), (None, "token=abcdef", 0), (1, "", 0)], "doc_id long, text string, spans int")
     rows = sorted(map(tuple, scan_documents(docs).collect()), key=str)
@@ -126,6 +140,19 @@ def test_url_rules(spark):
         ("a.net", "/de/", None, "allow"), ("x.com", "/", "com/", "allow"), ("x.com", "/", "com/", "allow")]
 
 
+def test_random_url_rules_match_trying_each(spark):
+    rng = np.random.default_rng(8)
+    pick = lambda n: [str(x) for x in rng.choice(["com", "a", "v1", "2", "net"], n)]
+    rules = {(".".join(pick(rng.integers(1, 3))), "/" + "".join(rng.choice(["a/", "v1.2/", "v1", "."]) for _ in range(rng.integers(0, 3)))) for _ in range(12)}
+    rules = [(h, p, ["allow", "block"][i % 2]) for i, (h, p) in enumerate(sorted(rules))]
+    urls = [f"http://{'.'.join(pick(rng.integers(1, 4)))}/{'/'.join(rng.choice(['a', 'v1.2', 'v1', '.'], 2))}/" for _ in range(300)]
+    found = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules, "none").collect()
+    for r in found:
+        fits = [(len(h + p), h + p, v) for h, p, v in rules if (r.host == h or r.host.endswith("." + h)) and r.path.startswith(p)]
+        assert (r.rule, r.verdict) == (max(fits)[1:] if fits else (None, "none"))
+    assert judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
+
+
 def brute_contamination(text, items, size):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     own, hit, names = split(text), set(), set()
@@ -143,8 +170,9 @@ def brute_contamination(text, items, size):
 def test_contamination_matches_comparing_every_window(spark):
     rng = np.random.default_rng(1)
     prose = lambda n: " ".join(rng.choice(["the", "of", "Été", "été", "is", "x1", "Is", "cat", "dog", "é"], n))
-    items = [(i, prose(n)) for i, n in enumerate((3, 10, 14, 40, 12, 11))] + [(10, None), (11, " ."), (None, "the of"), (2, "cat dog")]
-    texts = [None, "", "...", items[1][1], items[3][1].upper(), items[3][1], *(
+    greek = "ΟΔΟΣ.ΑΒΓ one two three four five six seven eight nine ten"
+    items = [(12, greek), *[(i, prose(n)) for i, n in enumerate((3, 10, 14, 40, 12, 11))]] + [(10, None), (11, " ."), (None, "the of"), (2, "cat dog")]
+    texts = [greek, None, "", "...", items[1][1], items[3][1].upper(), items[3][1], *(
         f"{prose(40)}, {items[rng.integers(6)][1].replace(' ', '-')}! {prose(n)}" for n in range(60))]
     docs = [(None if i == 7 else i, t, 0) for i, t in enumerate(texts)]
     found = contamination(spark.createDataFrame(docs, "doc_id long, text string, window int"),
