@@ -16,27 +16,45 @@ from sparkloom.llm.staging import staged
 from sparkloom.sources.tables import read_table
 
 
+def _renamed(docs: DataFrame) -> DataFrame:
+    """The documents with neutral names for all columns but doc_id and text, which no stage overwrites."""
+    return docs.withColumnsRenamed({c: f"column_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")})
+
+
+def _restored(kept: DataFrame, docs: DataFrame) -> DataFrame:
+    """``kept`` with the columns of ``docs`` alone, under their own names."""
+    return kept.select(*_renamed(docs).columns).toDF(*docs.columns)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language a model of the labelled ones recognises; texts without letters go."""
-    model = language.train(docs)
-    return language.identify(docs, model).where(language.is_known()).select(*docs.columns)
+    """Documents whose language a model of the labelled ones recognises; null texts and those without letters go.
+
+    Rows without a doc_id and repeated rows are judged like any other.
+    """
+    return _restored(language.identify(_renamed(docs), language.train(docs)).where(language.is_known()), docs)
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that an earlier one has; those with nothing else go."""
-    cut = linededup.remove_repeated_lines(docs).where("n_removed = 0 or n_removed < n_lines")
-    return cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    """Documents without passages that an earlier one has; those with nothing else go.
+
+    Near copies keep what they have in common, as the next stage removes them whole. Null texts and rows
+    without a doc_id stay as they are. A column ``n_chars`` follows the text.
+    """
+    groups = neardup.near_duplicates(docs).where("doc_id is not null").select("doc_id", F.col("component_id").alias("group")).distinct()
+    cut = linededup.remove_repeated_lines(_renamed(docs).join(groups, "doc_id", "left"), "group")
+    kept = _restored(cut.where("n_removed = 0 or n_removed < n_lines"), docs)
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that of the smallest doc_id, of each group that shares most of its five-word runs.
 
-    Of rows with the same doc_id the one with the least text in sort order stays; rows without one all stay.
+    Of rows with the same doc_id and text one stays; rows without a doc_id all stay.
     """
     copies = neardup.near_duplicates(docs).where("not kept").select("doc_id")
     kept = docs.join(copies, "doc_id", "left_anti").select("doc_id", F.struct(*docs.columns).alias("row"))
     unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    one = kept.groupBy("doc_id", unnamed.alias("unnamed")).agg(F.min_by("row", F.coalesce("row.text", F.lit(""))).alias("row"))
+    one = kept.groupBy("doc_id", unnamed.alias("unnamed"), F.xxhash64("row.text").alias("hash")).agg(F.first("row").alias("row"))
     return one.select("row.*")
 
 
