@@ -200,7 +200,8 @@ def fit_linear(df: DataFrame, iterations: int = 10, reg: float = 0.0, reg_type:
         weights = grids.descend_linear(grids.moments(df.withColumn("label", F.col(label))), iterations, step, reg, reg_type, intercept)
 
         def score(frame: DataFrame) -> DataFrame:
-            return grids.margins(frame, weights[None], frame.columns).drop("model").withColumnRenamed("margin", "prediction")
+            products = F.zip_with(vector_to_array("vec"), F.array(*[F.lit(float(w)) for w in weights[:-1]]), lambda x, w: x * w)
+            return frame.withColumn("prediction", F.aggregate(products, F.lit(float(weights[-1])), lambda a, x: a + x))
         return score, weights
     model = LinearRegression(featuresCol="vec", labelCol=label, maxIter=iterations,
                              regParam=reg, elasticNetParam=1.0 if reg_type.upper() == "L1" else 0.0,
