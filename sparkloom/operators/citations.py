@@ -9,9 +9,10 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkloom.operators.graphs import connected_components
 from sparkloom.operators.relational import hash_uniform
 
 from sparkloom.functions.parsing import DIGITS_PATTERN
@@ -179,3 +180,37 @@ def co_cited(edges: DataFrame, at_least: int = 3) -> DataFrame:
     counted = pairs.groupBy("a", "b", "ca", "cb").agg(F.count(F.lit(1)).alias("n"))
     return counted.where(F.col("n") >= at_least).select(
         "a", "b", "n", (F.col("n") / F.sqrt(F.col("ca").cast("double") * F.col("cb"))).alias("similarity"))
+
+
+def research_fronts(edges: DataFrame, at_least: int = 3, min_similarity: float = 0.1) -> DataFrame:
+    """Groups of patents held together by being cited together: ``patent, front, size``.
+
+    Patents are linked when at least ``at_least`` patents cite both and the cosine of their
+    sets of citing patents reaches ``min_similarity``. A front is everything that links
+    connect, named by its smallest patent number.
+    """
+    links = co_cited(edges, at_least).where(F.col("similarity") >= min_similarity).select("a", "b")
+    members = connected_components(links).select(F.col("node").alias("patent"), F.col("component").alias("front"))
+    sizes = members.groupBy("front").agg(F.count(F.lit(1)).alias("size"))
+    return members.join(sizes, "front").select("patent", "front", "size")
+
+
+def patent_impact(citations: DataFrame, patents: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` patents cited most often compared with patents of their grant year and category.
+
+    ``citations`` holds (citing, cited); repeated rows and self-citations don't count.
+    ``expected`` is the mean number of citations over all patents of the year and category,
+    uncited ones included, and ``impact`` the patent's own number divided by it. The counts
+    are summed by group before they meet the patents again, and only the ranked rows are
+    numbered in one task.
+    """
+    received = (citations.where("citing != cited").select("citing", "cited").distinct()
+                .groupBy(F.col("cited").alias("patent")).agg(F.count(F.lit(1)).alias("citations")))
+    counted = patents.select("patent", "gyear", "cat").join(received, "patent", "left").fillna(0, ["citations"])
+    groups = counted.groupBy("gyear", "cat").agg(F.avg("citations").alias("expected"))
+    cited = counted.where("citations > 0").alias("p").join(
+        groups.alias("g"), F.expr("p.gyear <=> g.gyear AND p.cat <=> g.cat"))
+    order = [F.col("impact").desc(), F.col("patent")]
+    top = cited.select("patent", "p.gyear", "p.cat", "citations", "expected",
+                       F.round(F.col("citations") / F.col("expected"), 6).alias("impact")).orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")

@@ -7,7 +7,7 @@ Inputs are raw legs with text fields as delivered; a leg redelivered under the s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkloom.functions.parsing import (
@@ -237,3 +237,37 @@ def carrier_delay_ranking(raw: DataFrame, carriers: DataFrame, n: int = 10) -> D
              .where("name != ''").groupBy("carrier").agg(F.max("name").alias("name")))
     return ranked.join(names, "carrier", "left").select(
         "rank", "carrier", F.coalesce("name", F.lit("UNKNOWN")).alias("name"), "legs", "mean_delay")
+
+
+def missed_connections(raw: DataFrame, min_wait: int = 30, max_wait: int = 180) -> DataFrame:
+    """Per airport, the possible connections between two legs and how many of them delays broke.
+
+    A connection leads on to a third airport ``min_wait`` to ``max_wait`` minutes after the
+    scheduled arrival. It is missed if the second leg, with its delay, leaves before the first
+    arrives. Legs meet by airport and stretch of time, never all legs of an airport, so the
+    work grows with the days covered.
+    """
+    def minute(time: str) -> Column:
+        return F.expr(f"unix_date(flight_date) * 1440 + {time} div 100 * 60 + {time} % 100")
+
+    def delay(name: str) -> Column:
+        return F.when(F.col(name).rlike(INTEGER_PATTERN), F.col(name).cast("double"))
+
+    valid = " AND ".join(f"{t} BETWEEN 0 AND 2400 AND {t} % 100 < 60" for t in ("crs_dep_time", "crs_arr_time"))
+    one = (raw.where(valid).select(
+        "record_id", "origin", "dest", "crs_dep_time", "crs_arr_time", delay("dep_delay").alias("dep_delay"),
+        delay("arr_delay").alias("arr_delay"), safe_date("year", "month", "day_of_month").alias("flight_date"))
+        .where("flight_date IS NOT NULL").distinct())
+    next_day = F.when(F.col("crs_arr_time") < F.col("crs_dep_time"), 1440).otherwise(0)
+    block = max_wait - min_wait + 1
+    arriving = one.where("arr_delay IS NOT NULL").select(
+        F.col("dest").alias("airport"), F.col("origin").alias("came_from"), (minute("crs_arr_time") + next_day).alias("arrives"),
+        "arr_delay").withColumn("block", F.explode(F.expr(
+            f"sequence(floor((arrives + {min_wait}) / {block}), floor((arrives + {max_wait}) / {block}))")))
+    leaving = one.where("dep_delay IS NOT NULL").select(
+        F.col("origin").alias("airport"), F.col("dest").alias("goes_to"), minute("crs_dep_time").alias("leaves"),
+        "dep_delay").withColumn("block", F.expr(f"floor(leaves / {block})"))
+    met = arriving.join(leaving, ["airport", "block"]).where(
+        f"goes_to != came_from AND leaves - arrives BETWEEN {min_wait} AND {max_wait}")
+    return met.groupBy("airport").agg(F.count(F.lit(1)).alias("connections"),
+                                      F.count_if(F.expr("leaves + dep_delay < arrives + arr_delay")).alias("missed"))

@@ -5,11 +5,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkloom.operators import models
 from sparkloom.operators.relational import hash_uniform, row_index
+from sparkloom.sources.files import stage
 from sparkloom.sources.tables import one_per_key
 
 # Categorical calendar and weather codes, in feature order.
@@ -82,3 +85,33 @@ def holdout_split(hrs: DataFrame, fraction: float = 0.2, seed: int = 42) -> Data
     train = indexed.join(test.select("instant"), "instant", "left_anti")
     return (test.select("instant", "idx", F.lit("test").alias("split"))
             .unionByName(train.select("instant", "idx", F.lit("train").alias("split"))))
+
+
+def _forecast_features(hrs: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=CATEGORICAL + NUMERIC, outputCol="vec", handleInvalid="keep").transform(hrs)
+
+
+def train_forecast(past: DataFrame, folder: str) -> None:
+    """Learn hourly rentals from ``past`` hours and store the model in ``folder``.
+
+    Boosted trees learn the logarithm of the rentals from calendar and weather. Then each
+    station's mean error corrects them, drawn towards none for stations with few hours.
+    """
+    frame = stage(_forecast_features(past).select("station", "vec", F.log1p("label").alias("log_label")), f"{folder}/training")
+    trees = GBTRegressor(featuresCol="vec", labelCol="log_label", maxIter=20, maxDepth=4, seed=1).fit(frame)
+    error = F.col("log_label") - F.col("prediction")
+    stations = trees.transform(frame).groupBy("station").agg((F.sum(error) / (F.count(F.lit(1)) + 10)).alias("usual_error"))
+    stage(stations, f"{folder}/stations")
+    trees.write().save(f"{folder}/trees")
+
+
+def forecast(hrs: DataFrame, folder: str) -> DataFrame:
+    """``instant, label, prediction`` of ``hrs`` by the model stored in ``folder``: at least 0 rentals.
+
+    Each row's forecast depends on that row and the model alone. A new station gets the
+    forecast of calendar and weather.
+    """
+    stations = hrs.sparkSession.read.parquet(f"{folder}/stations")
+    scored = GBTRegressionModel.load(f"{folder}/trees").transform(_forecast_features(hrs)).join(stations, "station", "left")
+    rentals = F.expm1(F.col("prediction") + F.coalesce("usual_error", F.lit(0.0)))
+    return scored.select("instant", "label", F.greatest(rentals, F.lit(0.0)).alias("prediction"))

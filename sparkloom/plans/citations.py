@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkloom.operators import citations as ops
 from sparkloom.operators import relational
 from sparkloom.session import work_dir
-from sparkloom.sources.files import write_key_value
+from sparkloom.sources.files import read_text, write_key_value
 from sparkloom.sources.tables import read_table, with_row_key
 
 
@@ -161,3 +161,31 @@ SELECT patent, gyear, country, cites, cited_by
 FROM p FULL JOIN m USING (patent) FULL JOIN r USING (patent)
 WHERE coalesce(in_p, 0) + coalesce(in_m, 0) + coalesce(in_r, 0) >= 2
 """
+
+
+def research_fronts(spark: SparkSession, base: str, at_least: int = 3, min_similarity: float = 0.1) -> DataFrame:
+    """Research fronts: patents grouped by being cited together."""
+    return ops.research_fronts(read_table(spark, base, "patent_citations"), at_least, min_similarity)
+
+
+def patent_impact(spark: SparkSession, citation_files: str, base: str, n: int = 100) -> DataFrame:
+    """The patents cited unusually often for their year and category, by raw ``citing,cited``
+    text files. Lines with a double quote are headers."""
+    lines = relational.drop_marker_lines(read_text(spark, citation_files), markers=('"',))
+    number = lambda i: F.get(F.split("line", ","), F.lit(i)).try_cast("bigint")
+    citations = lines.select(number(0).alias("citing"), number(1).alias("cited"))
+    return ops.patent_impact(citations, read_table(spark, base, "patents"), n)
+
+
+RESEARCH_FRONTS_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT citing, cited FROM patent_citations WHERE citing IS NOT NULL AND cited IS NOT NULL),
+c AS (SELECT cited, count(*) AS c FROM e GROUP BY cited),
+p AS (SELECT x.cited AS a, y.cited AS b, count(*) AS n
+      FROM e x JOIN e y ON x.citing = y.citing AND x.cited < y.cited GROUP BY ALL HAVING count(*) >= 3),
+l AS (SELECT a, b FROM p JOIN c ca ON ca.cited = a JOIN c cb ON cb.cited = b WHERE n / sqrt(ca.c::DOUBLE * cb.c) >= 0.1),
+both_ways AS (SELECT a, b FROM l UNION ALL SELECT b, a FROM l),
+reached AS (SELECT a AS patent, a AS other FROM both_ways
+            UNION SELECT r.patent, w.b FROM reached r JOIN both_ways w ON w.a = r.other),
+f AS (SELECT patent, min(other) AS front FROM reached GROUP BY patent)
+SELECT patent, front, count(*) OVER (PARTITION BY front) AS size FROM f
+"""

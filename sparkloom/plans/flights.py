@@ -227,3 +227,25 @@ SELECT month, CAST(count(*) AS BIGINT) AS n_rows FROM flight_legs GROUP BY month
 FLIGHTS_XML_EXPORT_SQL = """
 SELECT DISTINCT record_id AS key, year FROM flight_legs
 """
+
+
+def missed_connections(spark: SparkSession, base: str, min_wait: int = 30, max_wait: int = 180) -> DataFrame:
+    """Possible connections at each airport, and how many of them delays broke."""
+    return ops.missed_connections(read_table(spark, base, "flight_legs"), min_wait, max_wait)
+
+
+MISSED_CONNECTIONS_SQL = """
+WITH legs AS (
+  SELECT DISTINCT record_id, origin, dest, crs_dep_time AS d, crs_arr_time AS a,
+         TRY_CAST(printf('%04d-%02d-%02d', year, month, day_of_month) AS DATE) AS day,
+         CASE WHEN regexp_full_match(dep_delay, '[+-]?[0-9]+') THEN CAST(dep_delay AS DOUBLE) END AS dep_delay,
+         CASE WHEN regexp_full_match(arr_delay, '[+-]?[0-9]+') THEN CAST(arr_delay AS DOUBLE) END AS arr_delay
+  FROM flight_legs),
+t AS (SELECT *, (day - DATE '1970-01-01') * 1440 + d // 100 * 60 + d % 100 AS leaves,
+             (day - DATE '1970-01-01') * 1440 + a // 100 * 60 + a % 100 + CASE WHEN a < d THEN 1440 ELSE 0 END AS arrives
+      FROM legs WHERE day IS NOT NULL AND d BETWEEN 0 AND 2400 AND d % 100 < 60 AND a BETWEEN 0 AND 2400 AND a % 100 < 60)
+SELECT x.dest AS airport, count(*) AS connections,
+       count_if(y.leaves + y.dep_delay < x.arrives + x.arr_delay)::BIGINT AS missed
+FROM t x JOIN t y ON y.origin = x.dest AND y.dest != x.origin AND y.leaves - x.arrives BETWEEN 30 AND 180
+WHERE x.arr_delay IS NOT NULL AND y.dep_delay IS NOT NULL GROUP BY x.dest
+"""

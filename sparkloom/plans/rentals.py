@@ -12,7 +12,7 @@ from sparkloom.operators import evaluate, grids, models
 from sparkloom.operators import rentals as ops
 from sparkloom.reporting import report
 from sparkloom.session import work_dir
-from sparkloom.sources.files import stage
+from sparkloom.sources.files import path_exists, stage
 from sparkloom.sources.tables import read_table
 
 ALL_CODES = ops.CATEGORICAL + ops.NUMERIC
@@ -154,3 +154,18 @@ SELECT CAST(r.i AS INTEGER) AS bin, lo + r.i * ((hi - lo) / 40) AS bin_start,
        coalesce(c.n, 0) / (s.n * ((hi - lo) / 40)) AS density
 FROM (SELECT range AS i FROM range(40)) r CROSS JOIN s LEFT JOIN c ON c.bin = r.i
 """
+
+
+def rental_forecast(spark: SparkSession, base: str, cutoff: str = "2012-07-01", model_path: str | None = None) -> DataFrame:
+    """Forecast the rentals of every hour from ``cutoff`` on, by a model of the hours before it.
+
+    A model that ``model_path`` already holds is used as it is; otherwise one is trained and
+    stored there. The root mean squared log error is reported.
+    """
+    hours = _hours(spark, base)
+    model_path = model_path or work_dir(spark, "rental-model") + "/model"
+    if not path_exists(spark, f"{model_path}/trees"):
+        ops.train_forecast(hours.where(F.col("dteday") < cutoff), model_path)
+    scored = ops.forecast(hours.where(F.col("dteday") >= cutoff), model_path)
+    _report_regression(spark, "rental_forecast", scored)
+    return scored.select("instant", "prediction")

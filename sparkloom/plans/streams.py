@@ -121,3 +121,25 @@ SELECT ws AS window_start, ws + INTERVAL '1 day' AS window_end, src, count(DISTI
 FROM f WHERE src IS NOT NULL AND address IS NOT NULL AND port IS NOT NULL
 GROUP BY ws, src HAVING count(DISTINCT (address, port)) >= 20
 """
+
+
+def stream_break_ins(spark: SparkSession, base: str, width: str = "1 day", at_least: int = 2,
+                     delay: str = "1 hour", folder: str | None = None) -> DataFrame:
+    """Connections that a target accepted after refusing the same source at least ``at_least`` times."""
+    folder = folder or work_dir(spark, "stream_break_ins")
+    _run(ns.start_break_ins(_source(spark, base), folder + "/out", folder + "/checkpoint", width, delay,
+                            available_now=True))
+    return ns.read_break_ins(spark, folder + "/out", at_least)
+
+
+STREAM_BREAK_INS_SQL = """
+WITH f AS (
+  SELECT DISTINCT log_id, event_ts,
+         list_filter(string_split(line, ','), lambda x: starts_with(x, 'srcip='))[1][7:] AS src,
+         list_filter(string_split(line, ','), lambda x: starts_with(x, 'dstip='))[1][7:] AS dst,
+         replace(list_filter(string_split(line, ','), lambda x: starts_with(x, 'action='))[1][8:], '"', '') AS action
+  FROM netlog WHERE event_ts IS NOT NULL AND ingest_ts <= event_ts + INTERVAL 1 HOUR)
+SELECT a.log_id, a.event_ts, a.src, a.dst, count(*) AS denials
+FROM f a JOIN f d ON a.src = d.src AND a.dst = d.dst AND d.event_ts < a.event_ts AND d.event_ts >= a.event_ts - INTERVAL 1 DAY
+WHERE a.action = 'accept' AND d.action = 'deny' GROUP BY ALL HAVING count(*) >= 2
+"""

@@ -200,3 +200,42 @@ def start_dedup_ingest(stream: DataFrame, table_path: str, checkpoint: str,
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(
         "log_id", "collector", "event_ts", "ingest_ts", "line", "event_date")
+
+
+# ------------------------------------------------------------------ accepted after refusals
+
+def refused_then_accepted(stream: DataFrame, width: str = "1 day", delay: str = "1 hour") -> DataFrame:
+    """Each accepted connection with every refusal of the same source by the same target that
+    came before it, by ``width`` at most: log_id, event_ts, src, dst and denied_id.
+
+    Both sides wait for each other, so a refusal that arrives late still counts. A refusal is
+    forgotten after ``width`` and an accepted line as soon as no earlier one can arrive.
+    """
+    def field(key: str):
+        found = F.filter(F.split("line", ","), lambda f: f.startswith(f"{key}="))
+        return F.substring(F.get(found, F.lit(0)), len(key) + 2, 1 << 30)
+
+    lines = (on_time(stream, delay).withWatermark("event_ts", f"{delay} 1 second")
+             .select("log_id", "event_ts", field("srcip").alias("src"), field("dstip").alias("dst"),
+                     F.replace(field("action"), F.lit('"'), F.lit("")).alias("action")))
+    denied = lines.where("action = 'deny'").select(
+        F.col("log_id").alias("denied_id"), F.col("event_ts").alias("denied_ts"),
+        F.col("src").alias("denied_src"), F.col("dst").alias("denied_dst"))
+    return lines.where("action = 'accept'").join(denied, F.expr(
+        f"src = denied_src AND dst = denied_dst AND denied_ts < event_ts AND denied_ts >= event_ts - INTERVAL '{width}'")
+    ).select("log_id", "event_ts", "src", "dst", "denied_id")
+
+
+def start_break_ins(stream: DataFrame, out_path: str, checkpoint: str, width: str = "1 day",
+                    delay: str = "1 hour", available_now: bool = False, interval: str = "1 second"):
+    """Write accepted connections and the refusals before them to a Parquet file sink."""
+    writer = refused_then_accepted(stream, width, delay).writeStream.format("parquet") \
+        .option("checkpointLocation", checkpoint).outputMode("append")
+    return _trigger(writer, available_now, interval).start(out_path)
+
+
+def read_break_ins(spark: SparkSession, out_path: str, at_least: int = 2) -> DataFrame:
+    """Accepted connections after at least ``at_least`` refusals; repeated lines count once."""
+    pairs = spark.read.schema("log_id bigint, event_ts timestamp, src string, dst string, denied_id bigint").parquet(out_path)
+    return (pairs.distinct().groupBy("log_id", "event_ts", "src", "dst").agg(F.count(F.lit(1)).alias("denials"))
+            .where(F.col("denials") >= at_least))
