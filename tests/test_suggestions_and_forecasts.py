@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from sparkloom.operators import citations, flights, images, mining, rentals
+from sparkloom.operators.graphs import connected_components
 from sparkloom.plans import rentals as rental_plans
 from sparkloom.streaming import netlog
 
@@ -100,3 +101,17 @@ def test_late_refusals_count_over_restarts(spark, tmp_path):
                                str(tmp_path / "checkpoint"), available_now=True).awaitTermination()
     found = netlog.read_break_ins(spark, str(tmp_path / "out")).collect()
     assert [(r.log_id, r.denials) for r in found] == [(3, 2)]
+
+
+def test_equal_pictures_are_alike(spark):
+    for rows in ([("a", [5.0, 1.0, 2.0]), ("b", [5.0, 1.0, 2.0])], [("a", [5.0, 1.0, 2.0]), ("b", [5.0, 1.0, 2.0]), ("c", [0.0, 1.0, 9.0])]):
+        points, _ = images.principal_coordinates(spark.createDataFrame(rows, "path string, pixels array<double>"), 2)
+        found = {r.path: (r.match, r.distance) for r in images.nearest_points(points, "path").collect()}
+        assert found["a"] == ("b", 0.0) and found["b"] == ("a", 0.0) and len(found) == len(rows)
+
+
+def test_components_of_a_long_chain(spark):
+    ids = np.random.default_rng(1).permutation(200).tolist()
+    links = spark.createDataFrame([*zip(ids, ids[1:]), (500, 400), (600, 600), (None, 1)], "a long, b long")
+    assert {r.node: r.component for r in connected_components(links).collect()} == {
+        **dict.fromkeys(ids, 0), 500: 400, 400: 400, 600: 600}
