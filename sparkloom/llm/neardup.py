@@ -4,7 +4,8 @@ Documents with equal shingle sets form one class, and only classes are compared.
 share a band of their signatures meet in a bucket. A bucket of near copies isn't expanded into
 pairs: each member is compared with the bucket's centre, the member that meets most others.
 Two members can be similar without either being similar to the centre only if they share
-differences from it, so the rest of the links are found by joining on such differences.
+differences from it. So members that share differences get a centre of their own among them, and
+then only those that are still unconnected are compared.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 
 from sparkloom.llm.staging import staged
 from sparkloom.llm.textarrays import mix, shingle_hashes, text_chunks, word_hashes
+from sparkloom.operators.graphs import connected_components
 
 #: Two sets of similarity 0.8 share no band in 5 of 100 million cases, and of 0.9 in practice never.
 BANDS, BAND_ROWS = 32, 4
@@ -109,30 +111,6 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(collect, schema.add("shingles", T.ArrayType(T.LongType())))
 
 
-def components(links: DataFrame) -> DataFrame:
-    """node and component, its smallest reachable node, for all nodes in ``links`` (a, b).
-
-    Union-find on tables: every node points to a smaller one; each round hangs a node's other
-    neighbours below its smallest and lets every pointer skip a step, until nothing changes.
-    Rounds are written to the shared folder, and no group is ever gathered in one task.
-    """
-    edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).where("node > to").distinct()
-    before = None
-    while True:
-        edges = staged(edges, "components")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select("node", F.col("to").alias("component")).union(
-                edges.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct())
-        before = state
-        least = edges.groupBy("node").agg(F.min("to").alias("least"))
-        hung = edges.join(least, "node").select(F.explode(F.array(
-            F.struct("node", F.col("least").alias("to")), F.struct(F.col("to").alias("node"), F.col("least").alias("to"))
-        )).alias("e")).select("e.*").where("node > to").distinct()
-        least = hung.groupBy("node").agg(F.min("to").alias("least")).withColumnRenamed("node", "to")
-        edges = hung.join(least, "to", "left").select("node", F.coalesce("least", "to").alias("to")).distinct()
-
-
 def _linked(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """``pairs`` (a, b) with both sets and whether they are similar."""
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
@@ -142,13 +120,13 @@ def _linked(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
                            >= percent * (F.size("set_a") + F.size("set_b") - F.col("common")))
 
 
-def _beyond_centre(checked: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of members of one centre that may be similar though a is unlike the centre.
+def _shared_differences(checked: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles in which members differ from their centre b, where another member shares them.
 
     Let d(x) be the shingles in which x and the centre c differ. If a and b are similar and a
     and c are not, d(a) and d(b) share more elements than half of d(b), give or take the sizes
-    of b and c. So the rarest elements of both, all but that many, have one in common, and
-    after the first such element enough of both must be left.
+    of b and c. So the rarest elements of both, all but that many, have one in common: a is
+    ``probed`` and b ``indexed`` up to these ranks.
     """
     near, far = 100 - percent, 100 + percent
     differing, size_a, size_b = F.size("differences"), F.size("set_a"), F.size("set_b")
@@ -162,16 +140,40 @@ def _beyond_centre(checked: DataFrame, percent: int) -> DataFrame:
                 (differing - F.greatest(shared_at_least, F.lit(1)) + 1).alias("probed")))
     members = differences.groupBy("b", "shingle").agg(F.count("*").alias("members"))
     rarest = Window.partitionBy("b", "a").orderBy("members", "shingle")
-    ranked = staged(differences.join(members.where("members > 1"), ["b", "shingle"], "left")
-                    .withColumn("rank", F.row_number().over(rarest)).where("members > 1"), "differences")
-    probes = ranked.where("not linked and rank <= probed")
-    index = ranked.where("rank <= indexed").select("b", "shingle", *[
-        F.col(c).alias(f"other_{c}") for c in ("a", "rank", "differing", "size")])
+    ranked = (differences.join(members.where("members > 1"), ["b", "shingle"], "left")
+              .withColumn("rank", F.row_number().over(rarest)).where("members > 1"))
+    return staged(ranked.withColumn("probe", F.expr("not linked and rank <= probed"))
+                  .withColumn("index", F.expr("rank <= indexed")).where("probe or index"), "differences")
+
+
+def _with_own_centre(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each member and one that is unlike the old centre and shares a difference from it."""
+    centres = (shared.where("probe").groupBy("b", "shingle").agg(F.min("a").alias("centre")))
+    return (shared.join(centres, ["b", "shingle"]).where("a != centre")
+            .select(F.greatest("a", "centre").alias("a"), F.least("a", "centre").alias("b")).distinct())
+
+
+def _between_components(shared: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of members that may be similar but aren't connected yet.
+
+    A shared difference whose members are all connected makes no pairs. Otherwise those outside
+    its largest component meet the others: of two members in different components, at least
+    one is outside the largest.
+    """
+    near, far = 100 - percent, 100 + percent
+    known = shared.join(grouped.select(F.col("node").alias("a"), "component"), "a", "left").withColumn(
+        "component", F.coalesce("component", "a"))
+    largest = (known.groupBy("b", "shingle", "component").agg(F.count("*").alias("n"))
+               .groupBy("b", "shingle").agg(F.count("*").alias("components"), F.max_by("component", "n").alias("largest")))
+    apart = staged(known.join(largest.where("components > 1"), ["b", "shingle"]), "apart")
+    others = apart.select("b", "shingle", *[
+        F.col(c).alias(f"other_{c}") for c in ("a", "rank", "differing", "size", "component", "probe", "index")])
     common_at_most = 1 + F.least(F.expr("differing - rank"), F.expr("other_differing - other_rank"))
     possible = 2 * far * common_at_most >= F.expr(
         f"{far} * (differing + other_differing) - {near} * (size + other_size)")
-    alike = probes.alias("p").join(index.alias("i"), F.expr("p.b = i.b and p.shingle = i.shingle and a != other_a") & possible)
-    return alike.select(F.greatest("a", "other_a").alias("a"), F.least("a", "other_a").alias("b")).distinct()
+    met = apart.where("component != largest").join(others, ["b", "shingle"]).where(
+        F.expr("component != other_component and (probe and other_index or index and other_probe)") & possible)
+    return met.select(F.greatest("a", "other_a").alias("a"), F.least("a", "other_a").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -198,9 +200,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     needed = met.select(F.col("node").alias("doc_id")).distinct()
     sets = staged(_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi"), words), "sets")
     checked = _linked(sets, pairs, percent)
-    links = checked.where("linked").select("a", "b")
-    rest = _linked(sets, _beyond_centre(checked, percent), percent).where("linked").select("a", "b")
-    grouped = components(links.union(rest))
+    shared = _shared_differences(checked, percent)
+    own = _linked(sets, _with_own_centre(shared), percent)
+    links = staged(checked.where("linked").select("a", "b").union(own.where("linked").select("a", "b")), "links")
+    rest = _linked(sets, _between_components(shared, connected_components(links), percent), percent)
+    grouped = connected_components(links.union(rest.where("linked").select("a", "b")))
     members = (linkable.select("doc_id", "set_id").join(classes.select("set_id", "node"), "set_id")
                .join(grouped, "node", "left").groupBy("doc_id")
                .agg(F.min(F.coalesce("component", "node")).alias("component_id")))

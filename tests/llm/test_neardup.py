@@ -4,7 +4,9 @@ import re
 
 import numpy as np
 
-from sparkloom.llm.neardup import components, near_duplicates, superminhash
+from sparkloom.llm import neardup
+from sparkloom.llm.neardup import near_duplicates, superminhash
+from sparkloom.operators.graphs import connected_components
 
 SCHEMA = "doc_id long, text string, set_id int, key int"
 
@@ -56,10 +58,17 @@ def test_odd_rows(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_components_of_a_long_chain(spark):
-    ids = np.random.default_rng(1).permutation(200).tolist()
-    links = spark.createDataFrame([*zip(ids, ids[1:]), (500, 400)], "a long, b long")
-    assert {r.node: r.component for r in components(links).collect()} == {**dict.fromkeys(ids, 0), 500: 400, 400: 400}
+def test_pairs_grow_with_a_second_group_not_its_square(spark):
+    """Members of a group that is unlike its bucket's centre are compared with one of their own."""
+    for size in (50, 100, 200):
+        centre = list(range(100))
+        second = [list(range(40)) + list(range(1000, 1060)) + [5000 + i] for i in range(size)]
+        checked = spark.createDataFrame([(i, -1, s, centre, False) for i, s in enumerate(second)],
+                                        "a long, b long, set_a array<long>, set_b array<long>, linked boolean")
+        shared = neardup._shared_differences(checked, 80)
+        own = neardup._with_own_centre(shared)
+        assert own.count() == size - 1
+        assert neardup._between_components(shared, connected_components(own), 80).count() == 0
 
 
 def test_signatures_estimate_similarity():
