@@ -30,8 +30,8 @@ def areas_under_curves(scored: DataFrame, label: str = "label", score: str = "sc
         cum = cum.join(totals, groups)
     else:
         t = totals.first()
-        cum = (cum.withColumn("tot_p", F.lit(t["tot_p"] if t else 0))
-               .withColumn("tot_n", F.lit(t["tot_n"] if t else 0)))
+        cum = (cum.withColumn("tot_p", F.lit(t["tot_p"] if t else 0).cast("bigint"))
+               .withColumn("tot_n", F.lit(t["tot_n"] if t else 0).cast("bigint")))
     tp, fp = F.col("cum_p"), F.col("cum_n")
     prev_tp, prev_fp = tp - F.col("p"), fp - F.col("n")
     prec = F.try_divide(tp, tp + fp)
@@ -45,7 +45,7 @@ def areas_under_curves(scored: DataFrame, label: str = "label", score: str = "sc
                                      F.sum("roc").alias("roc"), F.sum("pr").alias("pr"))
     valid = (F.col("tot_p") > 0) & (F.col("tot_n") > 0)
     return agg.select(*groups,
-                      F.when(valid, F.col("roc") / (F.col("tot_p") * F.col("tot_n")))
+                      F.when(valid, F.col("roc") / (F.col("tot_p").cast("double") * F.col("tot_n")))
                       .alias("auc_roc"),
                       F.when(valid, F.col("pr")).alias("auc_pr"))
 
