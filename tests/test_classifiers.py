@@ -18,7 +18,7 @@ def many_pages(spark, tmp_path_factory):
     return base
 
 
-@pytest.mark.parametrize("job", [pages.logistic_classifier, pages.naive_bayes_classifier, pages.svm_classifier])
+@pytest.mark.parametrize("job", [pages.logistic_classifier, pages.naive_bayes_classifier, pages.svm_classifier, pages.tree_classifier])
 def test_classifiers_report_on_many_pages(spark, many_pages, job):
     right = job(spark, many_pages).where("label = prediction").count()
     assert 50_000 < right <= 100_000
