@@ -16,17 +16,28 @@ from pyspark.ml.classification import (
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkloom.operators import grids
 from sparkloom.operators.evaluate import areas_under_curves
+from sparkloom.session import work_dir
 
 
 def as_vectors(df: DataFrame, col: str = "features", out: str = "vec") -> DataFrame:
     return df.withColumn(out, array_to_vector(col))
 
 
+def without_summary(model):
+    """The fitted model as stored and read back, without its training summary.
+
+    The summary holds the session, which can't be sent to tasks once the session has observed a query.
+    """
+    path = work_dir(SparkSession.active(), "models") + "/model"
+    model.write().save(path)
+    return type(model).load(path)
+
+
 def _probability_of_one(col: str = "probability") -> Column:
     return vector_to_array(col)[1]
 
@@ -72,8 +83,8 @@ def logistic_classifier(examples: DataFrame, iterations: int = 10, reg: float =
     df = prepare_classification(examples, variant, category)
     if step is not None:
         return _sgd_logistic(df, iterations, step, reg, keep)
-    model = LogisticRegression(featuresCol="vec", labelCol="label", maxIter=iterations,
-                               regParam=reg, fitIntercept=False).fit(df)
+    model = without_summary(LogisticRegression(featuresCol="vec", labelCol="label", maxIter=iterations,
+                                               regParam=reg, fitIntercept=False).fit(df))
     out = model.transform(df).select(*keep, "label", _probability_of_one().alias("score"))
     return out.withColumn("prediction", (F.col("score") > 0.5).cast("double")), model
 
@@ -90,8 +101,8 @@ def svm_classifier(examples: DataFrame, iterations: int = 10, reg: float = 0.0,
                    keep: tuple[str, ...] = ("urlid",)):
     """Linear SVM (hinge loss) without intercept; ``score`` is the signed margin."""
     df = as_vectors(examples, "features", "vec")
-    model = LinearSVC(featuresCol="vec", labelCol="label", maxIter=iterations, regParam=reg,
-                      fitIntercept=False).fit(df)
+    model = without_summary(LinearSVC(featuresCol="vec", labelCol="label", maxIter=iterations, regParam=reg,
+                                      fitIntercept=False).fit(df))
     out = model.transform(df).select(*keep, "label",
                                      vector_to_array("rawPrediction")[1].alias("score"))
     return out.withColumn("prediction", (F.col("score") > 0).cast("double")), model

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,9 +162,9 @@ def spam_classifier(spark: SparkSession, base: str, width: int = 10000,
     mail = _mail(spark, base)
     train = ops.labelled_union(mail.where(F.col("folder") == "spam"),
                                mail.where(F.col("folder") == "ham"))
-    model = ops.spam_pipeline(width).fit(train)
-    model.write().overwrite().save(model_path or work_dir(spark, "spam_classifier") + "/model")
-    return model.transform(train).select("msg_id", "label", "prediction")
+    path = model_path or work_dir(spark, "spam_classifier") + "/model"
+    ops.spam_pipeline(width).fit(train).write().overwrite().save(path)
+    return PipelineModel.load(path).transform(train).select("msg_id", "label", "prediction")
 
 
 def load_mail_files(spark: SparkSession, path: str) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Page classifiers on many pages."""
+"""Page and mail classifiers on many pages, and in sessions that have observed a query."""
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from sparkloom.operators.features import FEATURE_COLUMNS
-from sparkloom.plans import pages
+from sparkloom.plans import mail, pages
 
 
 @pytest.fixture(scope="module")
@@ -22,3 +23,11 @@ def many_pages(spark, tmp_path_factory):
 def test_classifiers_report_on_many_pages(spark, many_pages, job):
     right = job(spark, many_pages).where("label = prediction").count()
     assert 50_000 < right <= 100_000
+
+
+@pytest.mark.parametrize("job", [mail.spam_classifier, pages.logistic_classifier, pages.svm_classifier])
+def test_classifiers_after_an_observed_query(spark, tiny, job):
+    observed = Observation()
+    spark.range(3).observe(observed, F.count(F.lit(1)).alias("n")).collect()
+    assert observed.get["n"] == 3
+    assert job(spark, tiny).count() > 0
