@@ -151,8 +151,8 @@ def classifier_sweep(examples: DataFrame, folder: str, split_col: str = "split")
             F.lit(scored_on).alias("scored_on"), "label", "score"))
 
     def logistic(parameter, value, fit_on, score_on, scored_on, **params):
-        model = LogisticRegression(featuresCol="vec", labelCol="label", fitIntercept=False,
-                                   **{"maxIter": 10, **params}).fit(fit_on)
+        model = without_summary(LogisticRegression(featuresCol="vec", labelCol="label", fitIntercept=False,
+                                                   **{"maxIter": 10, **params}).fit(fit_on))
         add("logistic", parameter, value, scored_on, model.transform(score_on)
             .select("label", _probability_of_one().alias("score")))
 

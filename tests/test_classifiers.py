@@ -25,7 +25,7 @@ def test_classifiers_report_on_many_pages(spark, many_pages, job):
     assert 50_000 < right <= 100_000
 
 
-@pytest.mark.parametrize("job", [mail.spam_classifier, pages.logistic_classifier, pages.svm_classifier])
+@pytest.mark.parametrize("job", [mail.spam_classifier, pages.logistic_classifier, pages.svm_classifier, pages.classifier_sweep])
 def test_classifiers_after_an_observed_query(spark, tiny, job):
     observed = Observation()
     spark.range(3).observe(observed, F.count(F.lit(1)).alias("n")).collect()
