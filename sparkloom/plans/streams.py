@@ -127,9 +127,9 @@ def stream_break_ins(spark: SparkSession, base: str, width: str = "1 day", at_le
                      delay: str = "1 hour", folder: str | None = None) -> DataFrame:
     """Connections that a target accepted after refusing the same source at least ``at_least`` times."""
     folder = folder or work_dir(spark, "stream_break_ins")
-    _run(ns.start_break_ins(_source(spark, base), folder + "/out", folder + "/checkpoint", width, delay,
+    _run(ns.start_break_ins(_source(spark, base), folder + "/out", folder + "/checkpoint", delay,
                             available_now=True))
-    return ns.read_break_ins(spark, folder + "/out", at_least)
+    return ns.read_break_ins(spark, folder + "/out", at_least, width)
 
 
 STREAM_BREAK_INS_SQL = """

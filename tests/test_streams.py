@@ -100,3 +100,13 @@ def test_snapshot_sink_counts_every_row_once(spark, odd, chunked):
     assert summed.exceptAll(want).count() == 0 and want.exceptAll(summed).count() == 0
     dots = spark.read.text(f"{out}/dot").count()
     assert dots == got.count()
+
+
+def test_connections_and_refusals_are_not_paired(spark, tmp_path):
+    """100,000 made-up refusals and as many connections of one pair of addresses would make billions of pairs."""
+    n = 100_000
+    (spark.range(2 * n).select(
+        F.col("id").alias("log_id"), F.timestamp_seconds("id").alias("event_ts"), F.lit("a").alias("src"), F.lit("b").alias("dst"),
+        F.expr("int(id % 2 = 0)").alias("refused")).write.parquet(str(tmp_path / "out")))
+    found = ns.read_break_ins(spark, str(tmp_path / "out"), 2, "10 seconds")
+    assert found.agg(F.count("*"), F.min("denials"), F.max("denials")).first()[:] == (n - 1, 2, 5)
