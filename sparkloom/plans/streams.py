@@ -45,9 +45,9 @@ def stream_recent_edges(spark: SparkSession, base: str, width: str = "10 minutes
                         slide: str = "1 minute", delay: str = "1 hour",
                         folder: str | None = None) -> DataFrame:
     folder = folder or work_dir(spark, "stream_recent_edges")
-    counts = ns.windowed_edge_counts(_source(spark, base), width, slide, delay)
+    counts = ns.windowed_edge_counts(_source(spark, base), ns.pane_width(spark, width, slide), None, delay)
     _run(ns.start_window_counts(counts, folder + "/out", folder + "/checkpoint", available_now=True))
-    return ns.read_window_counts(spark, folder + "/out")
+    return ns.read_sliding_counts(spark, folder + "/out", width, slide)
 
 
 def stream_snapshot_sink(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:

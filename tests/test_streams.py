@@ -102,6 +102,20 @@ def test_snapshot_sink_counts_every_row_once(spark, odd, chunked):
     assert dots == got.count()
 
 
+def test_sliding_counts_match_windows_counted_one_by_one(spark, tmp_path):
+    """Made-up lines; the slide doesn't divide the width, and one line is delivered twice."""
+    seconds = [6000 + s for s in (0, 59, 60, 61, 150, 599, 600, 601, 601)]
+    rows = [(i if i < 8 else 7, "c", s, s, "srcip=1.1.1.1,dstip=2.2.2.2") for i, s in enumerate(seconds)]
+    (spark.createDataFrame(rows, "log_id long, collector string, event_ts long, ingest_ts long, line string")
+     .withColumn("event_ts", F.timestamp_seconds("event_ts")).withColumn("ingest_ts", F.timestamp_seconds("ingest_ts"))
+     .write.parquet(str(tmp_path / "netlog.parquet")))
+    found = stream_plans.stream_recent_edges(spark, str(tmp_path), "150 seconds", "1 minute")
+    got = {r.at: r.n for r in found.select(F.unix_seconds("window_start").alias("at"), "n").collect()}
+    want = {start: sum(start <= s < start + 150 for s in seconds[:8]) for start in range(5880, 6660, 60)}
+    assert got == {start: n for start, n in want.items() if n}
+    assert found.columns == ["window_start", "window_end", "src", "dst", "n"]
+
+
 def test_connections_and_refusals_are_not_paired(spark, tmp_path):
     """100,000 made-up refusals and as many connections of one pair of addresses would make billions of pairs."""
     n = 100_000
