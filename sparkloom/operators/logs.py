@@ -159,16 +159,17 @@ def least_likely(scores: DataFrame, threshold: float | None = -745.13,
     return scores.where(F.col("score") < threshold)
 
 
-def edge_counts(raw: DataFrame) -> DataFrame:
-    """Connection count per (src, dst) over distinct ``log_id``; the (NULL, NULL) pair holds lines
-    lacking a field.
+def edge_counts(lines: DataFrame, key: str | None = None) -> DataFrame:
+    """Connection count per (src, dst); the (NULL, NULL) pair holds lines lacking a field.
 
-    Only ids and addresses are shuffled to drop repeated lines; hot sources and DNS
-    destinations are then combined map-side by the partial aggregate.
+    Rows that repeat ``key`` are one line; without it every row counts. Only keys and addresses
+    are shuffled to drop repeated lines; hot sources and DNS destinations are then combined
+    map-side by the partial aggregate.
     """
     src, dst = endpoints("line")
-    return (raw.select("log_id", src.alias("src"), dst.alias("dst")).distinct()
-            .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")))
+    ends = [src.alias("src"), dst.alias("dst")]
+    rows = lines.select(key, *ends).distinct() if key else lines.select(*ends)
+    return rows.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
 
 
 def edges_to_dot(edges: DataFrame) -> DataFrame:

@@ -88,12 +88,12 @@ def cluster_logs(spark: SparkSession, base: str, k: int = 3, max_iter: int = 30,
 
 
 def ip_edge_counts(spark: SparkSession, base: str, above: int = 1500) -> DataFrame:
-    return ops.edge_counts(read_table(spark, base, "netlog")).where(F.col("n") > above)
+    return ops.edge_counts(read_table(spark, base, "netlog"), "log_id").where(F.col("n") > above)
 
 
 def ip_edges_dot(spark: SparkSession, base: str, above: int = 1500) -> DataFrame:
     """Thresholded connection graph as DOT lines, written as a single text file."""
-    dot = ops.edges_to_dot(ops.edge_counts(read_table(spark, base, "netlog")).where(F.col("n") > above))
+    dot = ops.edges_to_dot(ops.edge_counts(read_table(spark, base, "netlog"), "log_id").where(F.col("n") > above))
     out = work_dir(spark, "ip_edges_dot") + "/graph"
     write_lines(dot, "line", out, single_file=True)
     return spark.read.text(out).withColumnRenamed("value", "line")
