@@ -56,13 +56,16 @@ def keyword_token_counts(token_counts: DataFrame, keywords: Sequence[str]) -> Da
 
 
 def term_counts(lines: DataFrame) -> DataFrame:
-    """``(log_id, term, tf)``: raw count of each alphabetic term in each line.
+    """``(log_id, term, tf)``: how often each term occurs in each line.
 
-    ``lines`` is already hash-partitioned by ``log_id`` after de-duplication, which
-    satisfies the grouping on ``(log_id, term)`` without another shuffle.
+    A line's sorted terms are counted within its row, so no task groups the terms of many lines.
     """
-    return (lines.select("log_id", F.explode(log_terms("line")).alias("term"))
-            .groupBy("log_id", "term").agg(F.count(F.lit(1)).alias("tf")))
+    terms = lines.select("log_id", F.sort_array(log_terms("line")).alias("terms")).where(F.size("terms") > 0)
+    firsts = F.filter(F.sequence(F.lit(0), F.size("terms") - 1),
+                      lambda i: (i == 0) | (F.get("terms", i) != F.get("terms", i - 1)))
+    counted = F.transform("firsts", lambda at, i: F.struct(
+        F.get("terms", at).alias("term"), (F.coalesce(F.get("firsts", i + 1), F.size("terms")) - at).cast("bigint").alias("tf")))
+    return terms.withColumn("firsts", firsts).select("log_id", F.inline(counted))
 
 
 def vocabulary(tf: DataFrame) -> DataFrame:
@@ -86,19 +89,29 @@ def persisted_term_counts(lines: DataFrame) -> DataFrame:
     return term_counts(lines).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def with_document_frequency(tf: DataFrame, n_docs: int) -> DataFrame:
+    """``tf`` with the number ``df`` of lines that hold the term.
+
+    Terms of more than one line in a thousand are few, so their numbers go to every task, and
+    no task has to take all lines that hold such a term.
+    """
+    dfs = document_frequency(tf)
+    frequent = F.broadcast(dfs.where(F.col("df") * 1000 > n_docs))
+    rare = tf.join(frequent.select("term"), "term", "left_anti").join(dfs.where(F.col("df") * 1000 <= n_docs), "term")
+    return tf.join(frequent, "term").unionByName(rare)
+
+
 def tfidf_exact(tf: DataFrame, n_docs: int) -> DataFrame:
     """``tf * ln(N / df)``: unsmoothed, unnormalised; a term in every line weighs 0."""
-    dfs = document_frequency(tf)
-    return tf.join(dfs, "term").select(
+    return with_document_frequency(tf, n_docs).select(
         "log_id", "term",
         (F.col("tf") * F.log(F.lit(float(n_docs)) / F.col("df"))).alias("weight"))
 
 
 def tfidf_smoothed(tf: DataFrame, n_docs: int, min_df: int = 0) -> DataFrame:
     """``tf * ln((N + 1) / (df + 1))``, and 0 for terms in fewer than ``min_df`` lines."""
-    dfs = document_frequency(tf)
     weight = F.col("tf") * F.log(F.lit(float(n_docs + 1)) / (F.col("df") + 1))
-    return tf.join(dfs, "term").select(
+    return with_document_frequency(tf, n_docs).select(
         "log_id", "term",
         F.when(F.col("df") < min_df, F.lit(0.0)).otherwise(weight).alias("weight"))
 

@@ -62,3 +62,11 @@ def test_draws_do_not_depend_on_how_files_are_split(spark, tiny):
         assert sorted(keys()) == whole
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_terms_are_counted_within_their_line(spark, capsys):
+    lines = spark.createDataFrame([(1, "b a=b,a1 b B"), (2, ""), (3, None), (4, "a")], "log_id long, line string")
+    counts = logs.term_counts(lines)
+    assert sorted(map(tuple, counts.collect())) == [(1, "B", 1), (1, "a", 1), (1, "b", 3), (4, "a", 1)]
+    counts.explain()
+    assert "Aggregate" not in capsys.readouterr().out
