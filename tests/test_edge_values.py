@@ -70,3 +70,11 @@ def test_terms_are_counted_within_their_line(spark, capsys):
     assert sorted(map(tuple, counts.collect())) == [(1, "B", 1), (1, "a", 1), (1, "b", 3), (4, "a", 1)]
     counts.explain()
     assert "Aggregate" not in capsys.readouterr().out
+
+
+def test_term_in_every_line_is_not_sent_to_one_task(spark, capsys):
+    tf = spark.range(3000).selectExpr("id AS log_id", "explode(array('all', concat('only', id))) AS term", "1L AS tf")
+    found = logs.with_document_frequency(tf, 3000)
+    assert {tuple(r) for r in found.groupBy("df").count().collect()} == {(3000, 3000), (1, 3000)}
+    found.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
