@@ -115,3 +115,13 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([*zip(ids, ids[1:]), (500, 400), (600, 600), (None, 1)], "a long, b long")
     assert {r.node: r.component for r in connected_components(links).collect()} == {
         **dict.fromkeys(ids, 0), 500: 400, 400: 400, 600: 600}
+
+
+def test_nearest_points_across_blocks_without_pairing_rows(spark, capsys):
+    """Points on a line, made up for the test: each is nearest to a neighbour, also where blocks of rows meet."""
+    points = spark.range(2500).select("id", F.array(F.pow("id", F.lit(1.5))).alias("point"))
+    found = images.nearest_points(points, "id")
+    assert {r.id: r.match for r in found.collect()} == {i: i - 1 if i else 1 for i in range(2500)}
+    found.explain("extended")
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimized.count("Join ") == 1
