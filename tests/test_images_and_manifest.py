@@ -5,10 +5,12 @@ import hashlib
 import os
 import struct
 import tempfile
+import time
 
 import pytest
 
 from sparkloom.operators.images import archive_pictures, image_features
+from sparkloom.sources.files import list_data_files
 from sparkloom.sources.manifest import _place, ingest_manifest
 
 
@@ -73,3 +75,15 @@ def test_archive_holds_every_file(spark):
     (part,) = glob.glob(f"{target}/part-*")
     with open(part, "rb") as file:
         assert file.read(3) == b"SEQ" and os.path.getsize(part) < 3000
+
+
+def test_listing_many_files_starts_no_process_for_each(spark):
+    folder = tempfile.mkdtemp(prefix="listing-test-")
+    os.mkdir(os.path.join(folder, "inner"))
+    for i in range(3000):
+        with open(os.path.join(folder, "inner" if i % 3 else "", f"{i}.png"), "w") as file:
+            file.write("x" * (i % 1000))
+    began = time.monotonic()
+    assert sorted(os.path.basename(f) for f in list_data_files(spark, folder, empty_only=True)) == ["0.png", "1000.png", "2000.png"]
+    assert len(list_data_files(spark, folder)) == 3000
+    assert time.monotonic() - began < 8
