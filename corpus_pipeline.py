@@ -41,7 +41,7 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     without a doc_id stay as they are. A column ``n_chars`` follows the text.
     """
     groups = neardup.near_duplicates(docs).where("doc_id is not null").select("doc_id", F.col("component_id").alias("group")).distinct()
-    cut = linededup.remove_repeated_lines(_renamed(docs).join(groups, "doc_id", "left"), "group")
+    cut = linededup.remove_repeated_lines(_renamed(docs).join(staged(groups, "copies"), "doc_id", "left"), "group")
     kept = _restored(cut.where("n_removed = 0 or n_removed < n_lines"), docs)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
 

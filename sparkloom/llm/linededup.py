@@ -118,6 +118,8 @@ def remove_repeated_lines(docs: DataFrame, group: str | None = None) -> DataFram
     later = (windows.join(staged(firsts, "repeated-lines"), "hash")
              .where((F.struct(*order) > F.col("first")) & apart)
              .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("position").alias("_repeated")))
+    # Written first, so that the shuffled lines are gone before whole texts are shuffled.
+    later = staged(later, "repeated-positions")
     plain = docs.drop("n_lines", "n_removed", *order[:-2])
     names, at = [*plain.columns, "n_lines", "n_removed"], plain.columns.index("text")
 

@@ -1,6 +1,11 @@
 """The stages of the corpus pipeline, one after the other."""
 
+import glob
+import os
+import time
+
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sparkloom.llm.staging import staged
@@ -41,3 +46,21 @@ def test_near_copies_leave_no_pieces_and_columns_stay(spark, small):
     assert texts[1] == rows[0][1] and all(350 < len(texts[i].split()) < 460 for i in (2, 3))
     kept = corpus_pipeline.without_near_duplicates(spark, cut, small).collect()
     assert sorted((r.doc_id, r.score, r.n_removed, r.lang_pred) for r in kept) == [(i, i / 8, -1, "x") for i in (1, 2, 4)]
+
+
+def test_staged_rows_leave_no_shuffled_files(spark):
+    def shuffled():
+        folder = spark.conf.get("spark.local.dir", os.environ.get("SPARK_LOCAL_DIRS", "/tmp"))
+        return set(glob.glob(f"{folder}/**/blockmgr-*/*/shuffle_*.data", recursive=True))
+
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count()
+    before = shuffled()
+    counts.write.format("noop").mode("overwrite").save()
+    plain = shuffled()
+    assert plain - before
+    assert staged(counts, "test-stage").count() == 7
+    for _ in range(50):
+        if not (left := shuffled() - plain):
+            break
+        time.sleep(0.1)
+    assert not left
