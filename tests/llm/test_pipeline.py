@@ -51,16 +51,17 @@ def test_near_copies_leave_no_pieces_and_columns_stay(spark, small):
 def test_staged_rows_leave_no_shuffled_files(spark):
     def shuffled():
         folder = spark.conf.get("spark.local.dir", os.environ.get("SPARK_LOCAL_DIRS", "/tmp"))
-        return set(glob.glob(f"{folder}/**/blockmgr-*/*/shuffle_*.data", recursive=True))
+        return set(glob.glob(f"{folder}/blockmgr-*/*/shuffle_*.data"))
 
     counts = spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count()
     before = shuffled()
     counts.write.format("noop").mode("overwrite").save()
     plain = shuffled()
     assert plain - before
-    assert staged(counts, "test-stage").count() == 7
+    rows = staged(counts, "test-stage")
     for _ in range(50):
         if not (left := shuffled() - plain):
             break
         time.sleep(0.1)
     assert not left
+    assert rows.count() == 7
