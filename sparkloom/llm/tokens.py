@@ -2,20 +2,22 @@
 
 Web-scale text repeats most of its words, and encoding a word costs far more than looking
 it up. When a tokenizer drops white space, a text's ids are those of its words in order, so
-each Python worker encodes a word once and keeps its ids across tasks. Other tokenizers get
-every text whole.
+each Python worker encodes a word once and keeps its ids across tasks. If the tokenizer allows
+it, a word counts as the same with a capital, or with a comma or full stop behind it. Other
+tokenizers get every text whole.
 """
 
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 
-from sparkloom.llm.textarrays import text_chunks
+from sparkloom.llm.textarrays import WHITESPACE, text_chunks
 
 if TYPE_CHECKING:
     from tokenizers import Tokenizer
@@ -23,6 +25,8 @@ if TYPE_CHECKING:
 #: Words a worker remembers before it drops the rare ones: some 100 MB.
 REMEMBERED_WORDS = 500_000
 _encoders: dict[tuple[str, int], Encoder] = {}
+_CAPITAL, _STOP, _LETTER_OR_DIGIT = (np.isin(np.arange(256), list(x.encode())) for x in (
+    string.ascii_uppercase, ".,", string.ascii_letters + string.digits))
 
 
 class Remembered(dict):
@@ -66,6 +70,22 @@ def gathered(values: np.ndarray, starts: np.ndarray, numbers: np.ndarray) -> tup
     return values[np.repeat(starts[numbers] - total[:-1], sizes) + np.arange(total[-1])], total
 
 
+def plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Documents with first letters of words in lower case, and a space before a comma or full stop that ends a word.
+
+    A letter keeps its case before other than ASCII, as an accent that follows may merge with it.
+    """
+    padded = np.append(data, np.uint8(ord(" ")))
+    edge = np.zeros(len(padded), bool)
+    edge[offsets] = True
+    first = np.flatnonzero(_CAPITAL[data])
+    first = first[(WHITESPACE[padded[first - 1]] | edge[first]) & (padded[first + 1] < 128)]
+    stops = np.flatnonzero(_STOP[data])
+    stops = stops[_LETTER_OR_DIGIT[padded[stops - 1]] & (WHITESPACE[padded[stops + 1]] | edge[stops + 1])]
+    padded[first] += 32
+    return np.insert(padded[:-1], stops, ord(" ")), offsets + np.searchsorted(stops, offsets)
+
+
 def load_tokenizer(path: str) -> Tokenizer:
     """A tokenizer of the ``tokenizers`` library that uses one thread, as Spark gives each task one core."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -81,6 +101,7 @@ class Encoder:
         self.tokenizer, self.end_id = load_tokenizer(path), end_id
         both, one, two = self._ids([" \n a b,\tc ", "a", "b,"])
         self.by_word = both == one + two + self._ids(["c"])[0] and self._ids(["\n \t"]) == [[]]
+        self.plain = self.by_word and self._takes_plain_words()
         self.words = Remembered()
         self.ids = np.array([end_id], np.uint32)
         self.starts = np.array([0, 1], np.int64)
@@ -88,6 +109,16 @@ class Encoder:
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _takes_plain_words(self) -> bool:
+        """Whether ``plain_words`` leaves the ids as they are, tried with every letter and digit."""
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        if any(t[:1].isalpha() or t[-1:] in (".", ",") for t in added):
+            return False
+        text = "".join(f" {x}nd, {x}. the{x}, " for x in string.ascii_letters + string.digits)
+        plain, _ = plain_words(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
+        whole, apart = self._ids([text, plain.tobytes().decode()])
+        return whole == apart
+
     def _learn(self) -> None:
         """Encode the waiting words and append their ids."""
         waiting, self.words.waiting = self.words.waiting, []
@@ -99,6 +130,8 @@ class Encoder:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of consecutive documents given as bytes, and id offsets by document."""
+        if self.plain:
+            data, offsets = plain_words(data, offsets)
         texts = [data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         if not self.by_word:
             found = [ids + [self.end_id] for ids in self._ids([t.decode("utf-8", "replace") for t in texts])]

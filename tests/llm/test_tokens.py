@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from sparkloom.llm.packing import pack_documents, pack_patterns
 from sparkloom.llm.tokenfile import BLOCK, decode_segments, encode_segment, read_token_files, write_token_files
+from sparkloom.llm.tokens import Encoder
 from sparkloom.session import work_dir
 
 SCHEMA = "doc_id long, text string, length int, offset int"
@@ -26,6 +27,24 @@ def expected(tokenizer, rows=ROWS):
     return [(r[0], np.array([*t.encode(r[1] or "", add_special_tokens=False).ids, 1], "<u4")) for r in rows]
 
 
+def test_words_are_encoded_once_whatever_stands_around_them():
+    made = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1)
+    text = b"River, a River. A river , River, a river."
+    made.encode(np.frombuffer(text * 2, np.uint8), np.array([0, len(text), 2 * len(text)]))
+    assert sorted(made.words) == [b",", b".", b"a", b"river"]
+
+
+def test_plain_words_keep_all_ids(tokenizer):
+    # Made-up texts: letters that merge with accents, runs of marks, look-alikes of special tokens.
+    texts = ["x J\u030car, T\u0308. H\u0331", " It's, 5. a.b, c., d,. (E), F", ", . A", "A", "", ".", " <|EndOfText|>, <|endoftext|>. ",
+             ", b", "\u0130x, I\u0307. \u03a3\u0391\u03a3, A\u03a3. K", " Ab,\u00a0c.\u2003D,\tE.\nF,\x0bG.\x1cH", "1,000. 2.5, 'S. x'S, y'll. "]
+    data = [t.encode() for t in texts]
+    ids, offsets = Encoder(tokenizer, 1).encode(
+        np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+    found = [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+    assert found == [x.tolist() for _, x in expected(tokenizer, [(0, t) for t in texts])]
+
+
 def test_every_id_is_packed_once(spark, tokenizer):
     rows = pack_documents(spark.createDataFrame(ROWS, SCHEMA), tokenizer, 64, keep_ids=True).collect()
     whole = expected(tokenizer)
