@@ -2,8 +2,9 @@
 
 Offsets where tokens of both end are shared cuts. They are found by divide and conquer: a cut
 near the middle of an interval splits it, and an interval without one is a group of tokens
-that correspond only as a whole. Both tokenizers cut a text before every single space between
-words, so each worker aligns a word once and remembers it.
+that correspond only as a whole. All intervals are split at once, with a few vector operations for
+each depth. Both tokenizers cut a text before every single space between words, so each worker
+aligns a word once and remembers it.
 
 Where tokens end together, one is the end of the other. The two vocabularies thus bound the
 pairs of ids that can ever be linked, and a table of such pairs is small enough for every task.
@@ -13,11 +14,12 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,26 +33,30 @@ _between_words = re.compile(r"(?<=\S) (?=\S)")
 _aligners: dict[tuple[str, str], Aligner] = {}
 
 
-def shared_cuts(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
-    """Places (i, j) with ``a[i] == b[j]`` in two rising sequences that have the same last value."""
-    cuts = []
-    waiting = [(0, len(a) - 1, 0, len(b) - 1)] if len(a) else []
-    while waiting:
-        first_a, last_a, first_b, last_b = waiting.pop()
-        middle = (first_a + last_a) // 2
-        for step in range(last_a - middle + 1):
-            for i in (middle + step, middle - step - 1):
-                if first_a <= i < last_a:
-                    j = bisect_left(b, a[i], first_b, last_b)
-                    if j < last_b and b[j] == a[i]:
-                        break
-            else:
-                continue
-            waiting += [(i + 1, last_a, j + 1, last_b), (first_a, i, first_b, j)]
-            break
-        else:
-            cuts.append((last_a, last_b))
-    return cuts
+def shared_cuts(a: Sequence[int], b: Sequence[int]) -> np.ndarray:
+    """Rows (i, j) with ``a[i] == b[j]``, in order, of two rising sequences that have the same last value."""
+    a, b = np.asarray(a, np.int64), np.asarray(b, np.int64)
+    if not len(a):
+        return np.zeros((0, 2), np.int64)
+    cuts = [np.array([[len(a) - 1, len(b) - 1]])]
+    first, last, tried = np.array([0]), np.array([len(a) - 1]), np.array([0])
+    while (left := tried < last - first).any():
+        first, last, tried = first[left], last[left], tried[left]
+        # Each interval tries places around its middle (0, -1, 1, -2, 2 and so on), each time twice as many.
+        wide = np.minimum(tried + 1, last - first - tried)
+        of = np.repeat(np.arange(len(wide)), wide)
+        step = np.arange(len(of)) + (tried + wide - np.cumsum(wide))[of]
+        i = ((first + last) // 2)[of] + np.where(step % 2, -(step + 1) // 2, step // 2)
+        j = np.searchsorted(b, a[i])
+        shared = np.flatnonzero(b[j] == a[i])
+        split, nearest = np.unique(of[shared], return_index=True)
+        i, j = i[shared[nearest]], j[shared[nearest]]
+        cuts.append(np.column_stack((i, j)))
+        whole = np.delete(np.arange(len(first)), split)
+        first, last, tried = (np.concatenate(x) for x in (
+            (first[whole], first[split], i + 1), (last[whole], i, last[split]), ((tried + wide)[whole], np.zeros(2 * len(i), np.int64))))
+    found = np.concatenate(cuts)
+    return found[np.argsort(found[:, 0])]
 
 
 def possible_pairs(a: Sequence[bytes], b: Sequence[bytes]) -> np.ndarray:
@@ -66,6 +72,11 @@ def possible_pairs(a: Sequence[bytes], b: Sequence[bytes]) -> np.ndarray:
     return np.array(sorted(keys), np.int64)
 
 
+def _joined(texts: pa.Array, ends: np.ndarray, between: str) -> pa.Array:
+    """Consecutive runs of texts, of which each ends before the given place, as one text each."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), texts), between)
+
+
 def _byte_level_characters() -> dict[str, int]:
     """The printable character by which a byte-level vocabulary names each byte."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -90,39 +101,58 @@ class Aligner:
             piece = self.b.id_to_piece(i)
             plain = b"" if self.b.is_control(i) or self.b.is_unknown(i) else piece.replace("▁", " ").encode()
             self.bytes_b.append(bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else plain)
+        self.lengths_a, self.lengths_b = (np.array(list(map(len, known))) for known in (self.bytes_a, self.bytes_b))
         self.pairs = possible_pairs(self.bytes_a, self.bytes_b)
         self.words = Remembered()
         self.links, self.starts = np.zeros(0, np.uint32), np.zeros(2, np.int64)
         self.sizes = np.zeros((1, 2), np.int64)
         self.groups = [""]
 
+    def _encode_a(self, waiting: list[str], words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """A's tokens of all words in a row, and how many each has.
+
+        Words go in runs, as an encoding costs more than its tokens. One with white space at an edge stands alone.
+        """
+        loose = [i for i, w in enumerate(waiting) if w != w.strip()]
+        starts = sorted({*range(0, len(waiting), 64), *loose, *[i + 1 for i in loose], len(waiting)})
+        runs = [f" {' '.join(waiting[x:y])}" for x, y in pairwise(starts)]
+        ids = np.array([*chain.from_iterable(e.ids for e in self.a.encode_batch_fast(runs, add_special_tokens=False))], np.int64)
+        made, ends = np.cumsum(self.lengths_a[ids]), np.cumsum(list(map(len, words)))
+        last = np.searchsorted(made, ends)
+        if made[-1:] == ends[-1] and np.array_equal(made[last], ends):
+            return ids, np.diff(last, prepend=-1)
+        found = [e.ids for e in self.a.encode_batch_fast([f" {w}" for w in waiting], add_special_tokens=False)]
+        return np.array([*chain.from_iterable(found)], np.int64), np.array(list(map(len, found)))
+
+    def _kept(self, ids: np.ndarray, sizes: np.ndarray, known: list[bytes], words: list[bytes]) -> np.ndarray:
+        """Which words a tokenizer keeps byte for byte, given their tokens in a row and how many each has."""
+        made = [known[t] for t in ids.tolist()]
+        if b"".join(made) == b"".join(words):
+            lengths = np.concatenate(([0], np.cumsum(np.fromiter(map(len, made), np.int64, len(made)))))
+            if np.array_equal(lengths[np.cumsum(sizes)], np.cumsum([len(w) for w in words])):
+                return np.ones(len(words), bool)
+        ends = np.cumsum(sizes).tolist()
+        return np.array([b"".join(made[x:y]) == w for x, y, w in zip([0, *ends[:-1]], ends, words, strict=True)])
+
     def _learn(self) -> None:
         """Align the waiting words, all at once, as each ends at a shared cut.
 
         A word that either tokenizer doesn't keep byte for byte has no tokens.
         """
         waiting, self.words.waiting = self.words.waiting, []
-        ids_a = [e.ids for e in self.a.encode_batch_fast([f" {w}" for w in waiting], add_special_tokens=False)]
-        ids_b = self.b.encode(waiting, num_threads=1)
-        for i, word in enumerate(waiting):
-            whole = f" {word}".encode()
-            if not (b"".join([self.bytes_a[t] for t in ids_a[i]]) == whole == b"".join([self.bytes_b[t] for t in ids_b[i]])):
-                ids_a[i], ids_b[i] = [], []
-        flat_a, flat_b = ([t for ids in found for t in ids] for found in (ids_a, ids_b))
-        ends_a, ends_b = (np.cumsum([len(known[t]) for t in flat]).tolist()
-                          for flat, known in ((flat_a, self.bytes_a), (flat_b, self.bytes_b)))
-        cuts = shared_cuts(ends_a, ends_b)
-        keys = np.array([flat_a[i] * len(self.bytes_b) + flat_b[j] for i, j in cuts], np.int64)
-        sizes = np.array([[len(x), len(y)] for x, y in zip(ids_a, ids_b, strict=True)])
-        ends = np.cumsum(sizes[:, 0])
-        links = np.searchsorted(np.array([i for i, _ in cuts], np.int64), ends)
-        texts = []
-        names_a, names_b = list(map(str, flat_a)), list(map(str, flat_b))
-        i = j = 0
-        for last_i, last_j in cuts:
-            texts.append(f"{','.join(names_a[i : last_i + 1])}|{','.join(names_b[j : last_j + 1])}")
-            i, j = last_i + 1, last_j + 1
-        self.groups += [";".join(texts[x:y]) for x, y in zip([0, *links[:-1].tolist()], links.tolist(), strict=True)]
+        words = [f" {w}".encode() for w in waiting]
+        flat_a, sizes_a = self._encode_a(waiting, words)
+        found_b = self.b.encode(waiting, num_threads=1)
+        flat_b, sizes_b = np.array([*chain.from_iterable(found_b)], np.int64), np.array(list(map(len, found_b)))
+        kept = self._kept(flat_a, sizes_a, self.bytes_a, words) & self._kept(flat_b, sizes_b, self.bytes_b, words)
+        flat_a, flat_b = flat_a[np.repeat(kept, sizes_a)], flat_b[np.repeat(kept, sizes_b)]
+        sizes = np.column_stack((sizes_a, sizes_b))
+        sizes[~kept] = 0
+        cuts = shared_cuts(np.cumsum(self.lengths_a[flat_a]), np.cumsum(self.lengths_b[flat_b]))
+        keys = flat_a[cuts[:, 0]] * len(self.bytes_b) + flat_b[cuts[:, 1]]
+        links = np.searchsorted(cuts[:, 0], np.cumsum(sizes[:, 0]))
+        ids_a, ids_b = (_joined(pa.array(ids).cast(pa.string()), ends + 1, ",") for ids, ends in zip((flat_a, flat_b), cuts.T, strict=True))
+        self.groups += _joined(pc.binary_join_element_wise(ids_a, ids_b, "|"), links, ";").to_pylist()
         self.links = np.concatenate((self.links, np.searchsorted(self.pairs, keys).astype(np.uint32)))
         self.starts = np.concatenate((self.starts, self.starts[-1] + links))
         self.sizes = np.concatenate((self.sizes, sizes))

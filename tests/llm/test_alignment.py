@@ -64,6 +64,22 @@ def test_alignment_when_rare_words_are_dropped(paths, monkeypatch):
             assert found[:3] == (a, b, ";".join(groups))
 
 
+def test_new_words_share_encodings(paths):
+    aligner = alignment.Aligner(*paths)
+    tokenizer, encoded = aligner.a, []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    aligner.a = Recorder()
+    text = " ".join(f"word{i}," for i in range(1000))
+    ((a, b, groups, _),) = aligner.align([text])
+    assert len(encoded) < 20
+    assert (a, b, groups.split(";")) == expected(paths, [text])[0][:3]
+
+
 def test_shared_cuts():
     rng = np.random.default_rng(5)
     for _ in range(300):
