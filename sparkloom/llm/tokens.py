@@ -3,15 +3,18 @@
 Web-scale text repeats most of its words, and encoding a word costs far more than looking
 it up. When a tokenizer drops white space, a text's ids are those of its words in order, so
 each Python worker encodes a word once and keeps its ids across tasks. If the tokenizer allows
-it, a word counts as the same with a capital, or with a comma or full stop behind it. Other
-tokenizers get every text whole.
+it, a word counts as the same in capitals or with punctuation behind it, and one of plain letters
+goes straight to the tokenizer's model, as nothing is left to normalise or split. Other tokenizers
+get every text whole.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import string
 from collections.abc import Iterator
+from itertools import chain
 from typing import TYPE_CHECKING
 
 import numpy as np
@@ -25,8 +28,8 @@ if TYPE_CHECKING:
 #: Words a worker remembers before it drops the rare ones: some 100 MB.
 REMEMBERED_WORDS = 500_000
 _encoders: dict[tuple[str, int], Encoder] = {}
-_CAPITAL, _STOP, _LETTER_OR_DIGIT = (np.isin(np.arange(256), list(x.encode())) for x in (
-    string.ascii_uppercase, ".,", string.ascii_letters + string.digits))
+_CAPITAL, _MARK, _LETTER_OR_DIGIT = (np.isin(np.arange(256), list(x.encode())) for x in (
+    string.ascii_uppercase, string.punctuation, string.ascii_letters + string.digits))
 
 
 class Remembered(dict):
@@ -71,19 +74,17 @@ def gathered(values: np.ndarray, starts: np.ndarray, numbers: np.ndarray) -> tup
 
 
 def plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Documents with first letters of words in lower case, and a space before a comma or full stop that ends a word.
+    """Documents in lower case, with a space before each punctuation mark that follows a letter or digit.
 
-    A letter keeps its case before other than ASCII, as an accent that follows may merge with it.
+    Only ASCII changes, and a letter keeps its case before other characters, as an accent that follows may
+    merge with it.
     """
+    letters = np.flatnonzero(_CAPITAL[data])
     padded = np.append(data, np.uint8(ord(" ")))
-    edge = np.zeros(len(padded), bool)
-    edge[offsets] = True
-    first = np.flatnonzero(_CAPITAL[data])
-    first = first[(WHITESPACE[padded[first - 1]] | edge[first]) & (padded[first + 1] < 128)]
-    stops = np.flatnonzero(_STOP[data])
-    stops = stops[_LETTER_OR_DIGIT[padded[stops - 1]] & (WHITESPACE[padded[stops + 1]] | edge[stops + 1])]
-    padded[first] += 32
-    return np.insert(padded[:-1], stops, ord(" ")), offsets + np.searchsorted(stops, offsets)
+    letters = letters[padded[letters + 1] < 128]
+    marks = np.flatnonzero(_MARK[data[1:]] & _LETTER_OR_DIGIT[data[:-1]]) + 1
+    padded[letters] += 32
+    return np.insert(padded[:-1], marks, ord(" ")), offsets + np.searchsorted(marks, offsets)
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -101,7 +102,11 @@ class Encoder:
         self.tokenizer, self.end_id = load_tokenizer(path), end_id
         both, one, two = self._ids([" \n a b,\tc ", "a", "b,"])
         self.by_word = both == one + two + self._ids(["c"])[0] and self._ids(["\n \t"]) == [[]]
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.plain = self.by_word and self._takes_plain_words()
+        self.model = self.tokenizer.model
+        tried = [a + b + c for a in string.ascii_lowercase for b in string.ascii_lowercase for c in ("", "ing")]
+        self.direct = self.by_word and self._ids(tried) == [self._model_ids(w) for w in tried]
         self.words = Remembered()
         self.ids = np.array([end_id], np.uint32)
         self.starts = np.array([0, 1], np.int64)
@@ -109,12 +114,14 @@ class Encoder:
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _model_ids(self, word: str) -> list[int]:
+        return [t.id for t in self.model.tokenize(word)]
+
     def _takes_plain_words(self) -> bool:
-        """Whether ``plain_words`` leaves the ids as they are, tried with every letter and digit."""
-        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        if any(t[:1].isalpha() or t[-1:] in (".", ",") for t in added):
-            return False
-        text = "".join(f" {x}nd, {x}. the{x}, " for x in string.ascii_letters + string.digits)
+        """Whether ``plain_words`` leaves the ids as they are, tried with every letter, digit and mark."""
+        if not all(re.search(r"[A-Za-z0-9][!-/:-@\[-`{-~]", t) for t in self.added):
+            return False  # Plain text could hold an added token that the text doesn't.
+        text = " ".join(f"{x}n{x}{m}{x}{m}{m} {m}{x}" for x in string.ascii_letters + string.digits for m in string.punctuation)
         plain, _ = plain_words(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
         whole, apart = self._ids([text, plain.tobytes().decode()])
         return whole == apart
@@ -122,15 +129,17 @@ class Encoder:
     def _learn(self) -> None:
         """Encode the waiting words and append their ids."""
         waiting, self.words.waiting = self.words.waiting, []
-        found = self._ids([w.decode("utf-8", "replace") for w in waiting])
+        direct = [self.direct and w.isalpha() and w.islower() for w in waiting]
+        others = iter(self._ids([w.decode("utf-8", "replace") for w, d in zip(waiting, direct, strict=True) if not d]))
+        found = [self._model_ids(w.decode()) if d else next(others) for w, d in zip(waiting, direct, strict=True)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
+        flat = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
         self.ids = np.concatenate((self.ids, flat))
         self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(lengths)))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of consecutive documents given as bytes, and id offsets by document."""
-        if self.plain:
+        if self.plain and not any(t.encode() in data.tobytes() for t in self.added):
             data, offsets = plain_words(data, offsets)
         texts = [data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         if not self.by_word:

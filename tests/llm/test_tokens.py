@@ -34,14 +34,25 @@ def test_words_are_encoded_once_whatever_stands_around_them():
     assert sorted(made.words) == [b",", b".", b"a", b"river"]
 
 
+def test_capitals_and_punctuation_make_no_new_words():
+    made = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1)
+    text = b"RIVER river### River!! rIver,*** river"
+    made.encode(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    assert sorted(made.words) == [b"!!", b"###", b",***", b"river"]
+
+
 def test_plain_words_keep_all_ids(tokenizer):
     # Made-up texts: letters that merge with accents, runs of marks, look-alikes of special tokens.
     texts = ["x J\u030car, T\u0308. H\u0331", " It's, 5. a.b, c., d,. (E), F", ", . A", "A", "", ".", " <|EndOfText|>, <|endoftext|>. ",
-             ", b", "\u0130x, I\u0307. \u03a3\u0391\u03a3, A\u03a3. K", " Ab,\u00a0c.\u2003D,\tE.\nF,\x0bG.\x1cH", "1,000. 2.5, 'S. x'S, y'll. "]
-    data = [t.encode() for t in texts]
-    ids, offsets = Encoder(tokenizer, 1).encode(
-        np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
-    found = [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+             ", b", "\u0130x, I\u0307. \u03a3\u0391\u03a3, A\u03a3. K", " Ab,\u00a0c.\u2003D,\tE.\nF,\x0bG.\x1cH", "1,000. 2.5, 'S. x'S, y'll. ",
+             "DON'T!! I'LL'VE a'b 'sabc x''s R2-D2###", "xJ\u030cY\u0301 OK\u2026, \u03a3A \u03a3, A=\u0338b", "x<|ENDOFTEXT|>Y"]
+    made = Encoder(tokenizer, 1)
+    found = []
+    for some in texts, ["A special<|endoftext|>TOKEN, x", "B"], texts:
+        data = [t.encode() for t in some]
+        ids, offsets = made.encode(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+        found += [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+    texts = [*texts, "A special<|endoftext|>TOKEN, x", "B", *texts]
     assert found == [x.tolist() for _, x in expected(tokenizer, [(0, t) for t in texts])]
 
 
